@@ -58,3 +58,36 @@ def positions_within(
     return joined.withColumn(
         position_col, (F.coalesce(F.col("_before"), F.lit(0)) + F.col(_LOCAL)).cast("bigint")
     ).drop(_SLICE, _LOCAL, "_before")
+
+
+def running_totals(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str | Column],
+    value_cols: Sequence[str],
+    prefix: str = "cum_",
+) -> DataFrame:
+    """Inclusive running sums of ``value_cols`` within each group in the given order.
+
+    Same slicing scheme as ``positions_within``: balanced range slices, local
+    running sums, and per-slice offsets from a small aggregate.
+    """
+    group = [F.col(c) for c in group_cols]
+    order = _as_cols(order_cols)
+    sliced = df.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
+    local_w = Window.partitionBy(_SLICE, *group_cols).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, 0)
+    local = sliced.select(
+        "*", *(F.sum(v).over(local_w).alias(f"_l_{v}") for v in value_cols))
+    totals = local.groupBy(_SLICE, *group_cols).agg(*(F.sum(v).alias(f"_t_{v}") for v in value_cols))
+    whole = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
+    before = whole.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        _SLICE, *group_cols, *(F.sum(f"_t_{v}").over(before).alias(f"_o_{v}") for v in value_cols))
+    joined = local.join(offsets, [_SLICE, *group_cols], "inner")
+    out = joined.select(
+        *df.columns,
+        *((F.coalesce(F.col(f"_o_{v}"), F.lit(0)) + F.col(f"_l_{v}")).alias(f"{prefix}{v}")
+          for v in value_cols),
+    )
+    return out
