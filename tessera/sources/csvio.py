@@ -61,5 +61,7 @@ def load_typed_csv(spark: SparkSession, path: str, schema: StructType, sep: str
            .csv(path))
     names = [f.name for f in schema.fields]
     rows = raw.where(F.col(corrupt).isNull()).select(*names)
-    rejects = raw.where(F.col(corrupt).isNotNull()).select(F.col(corrupt).alias("line"))
+    # The parsed fields are kept beside the raw line: Spark refuses plans that
+    # read nothing but the corrupt-record column of a raw CSV scan.
+    rejects = raw.where(F.col(corrupt).isNotNull()).select(F.col(corrupt).alias("line"), *names)
     return rows, rejects
