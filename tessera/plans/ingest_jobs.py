@@ -14,16 +14,16 @@ from tessera.operators.ratings import ITEM, RATING, TS, USER, latest_per_pair, q
 from tessera.session import new_work_folder
 from tessera.sources import catalog, csvio
 from tessera.sources.snapshots import write_snapshot
-from tessera.sources.tables import read_table, table_path
+from tessera.sources.tables import read_table, simple_schema, table_path
 
-MOVIES_SCHEMA = StructType.fromDDL("movieId bigint, title string, genres string")
-RATINGS_SOURCE_SCHEMA = StructType.fromDDL(
+MOVIES_SCHEMA = simple_schema("movieId bigint, title string, genres string")
+RATINGS_SOURCE_SCHEMA = simple_schema(
     "userId bigint, movieId bigint, rating decimal(2,1), timestamp bigint")
-RATINGS_SNAPSHOT_SCHEMA = StructType.fromDDL(
+RATINGS_SNAPSHOT_SCHEMA = simple_schema(
     "userId bigint, movieId bigint, rating double, timestamp bigint")
-INSTRUCTIONS_SCHEMA = StructType.fromDDL(
+INSTRUCTIONS_SCHEMA = simple_schema(
     "instruction string, input string, output string, text string")
-SPELLS_SCHEMA = StructType.fromDDL(
+SPELLS_SCHEMA = simple_schema(
     "id bigint, description string, image_url string, mana_cost int, name string, "
     "sound_url string, animation_url string, play_effect_url string, damage int")
 

@@ -16,13 +16,12 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tessera.operators.ratings import ITEM, RATING, TS, USER, latest_per_pair, quarantine_reason
 from tessera.session import new_work_folder
-from tessera.sources.tables import read_table, table_path
+from tessera.sources.tables import read_table, simple_schema, table_path
 
-RATINGS_STREAM_SCHEMA = StructType.fromDDL(
+RATINGS_STREAM_SCHEMA = simple_schema(
     "userId bigint, movieId bigint, rating decimal(2,1), timestamp bigint")
 
 
