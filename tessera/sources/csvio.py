@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def _options(sep: str, encoding: str) -> dict[str, str]:
     return {
         "header": "true", "sep": sep, "encoding": encoding, "quote": '"', "escape": '"',
@@ -32,8 +35,12 @@ def read_csv_strings(spark: SparkSession, path: str, columns: list[str], sep: st
     """Read an exported CSV folder back with every column as a string."""
     schema = StructType([StructField(c, StringType()) for c in columns])
     opts = _options(sep, encoding)
-    opts["emptyValue"] = ""
-    return spark.read.schema(schema).options(**opts).csv(path)
+    # A quoted empty field ("") is an empty string and an unquoted one is NULL;
+    # the parser reports the first as this marker so the two stay apart.
+    opts["emptyValue"] = _EMPTY_MARK
+    raw = spark.read.schema(schema).options(**opts).csv(path)
+    return raw.select(*(F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+                        for c in columns))
 
 
 def export_table(spark: SparkSession, source: str, target: str, sep: str = ",",
