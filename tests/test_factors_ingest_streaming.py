@@ -1,4 +1,3 @@
-import json
 import os
 
 import pytest
@@ -92,4 +91,3 @@ def test_upsert_survives_restart(spark, tmp_path):
     got = upsert.current_table(spark, target)
     con = duck(folder)
     assert_same(got, con, upsert.RATINGS_INCREMENTAL_UPSERT_SQL)
-    assert json is not None

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.functions.replies import generated_text_of
 from tessera.functions.textmetrics import chrf_stats, rouge_l_f1
@@ -119,4 +118,3 @@ def test_retry_keeps_every_reply(spark):
     rows = out.collect()
     assert len(rows) == spark.read.parquet(f"{data_folder('sf0.001')}/replies.parquet").count()
     assert {r["attempts"] for r in rows} <= {1, 2}
-    assert F is not None
