@@ -8,6 +8,11 @@ contiguous slices of about equal size.  Each slice numbers its rows locally,
 the per-slice counts (one small row per slice and group) are turned into
 offsets with a running sum, and the offsets are joined back.  Every step is a
 shuffle over balanced keys; no task ever holds a whole hot group.
+
+The locally numbered rows are checkpointed before the counts are taken: the
+slice of a row comes from a sampled range partitioner, and a second, separate
+evaluation could sample other bounds.  Reading one reliable copy keeps the
+counts and the rows consistent, also when executors are lost.
 """
 
 from __future__ import annotations
@@ -17,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 _SLICE = "_slice"
 _LOCAL = "_local_pos"
 
@@ -42,9 +49,9 @@ def positions_within(
     group = [F.col(c) for c in group_cols]
     order = _as_cols(order_cols)
     sliced = df.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
-    local = sliced.withColumn(
+    local = cut_lineage(sliced.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(_SLICE, *group_cols).orderBy(*order))
-    )
+    ))
     counts = local.groupBy(_SLICE, *group_cols).agg(F.count(F.lit(1)).alias("_n"))
     whole = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
     running = whole.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -77,8 +84,8 @@ def running_totals(
     sliced = df.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
     local_w = Window.partitionBy(_SLICE, *group_cols).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0)
-    local = sliced.select(
-        "*", *(F.sum(v).over(local_w).alias(f"_l_{v}") for v in value_cols))
+    local = cut_lineage(sliced.select(
+        "*", *(F.sum(v).over(local_w).alias(f"_l_{v}") for v in value_cols)))
     totals = local.groupBy(_SLICE, *group_cols).agg(*(F.sum(v).alias(f"_t_{v}") for v in value_cols))
     whole = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
     before = whole.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
