@@ -80,7 +80,7 @@ def render_chat(spark: SparkSession, folder: str, bos: str = "",
     return prompts.render_chat(chat_messages(spark, folder), bos, add_generation_header)
 
 
-# --- Reference SQL (DuckDB dialect) ----------------------------------------------------
+# --- Equivalent SQL (DuckDB dialect) ----------------------------------------------------
 
 _WS6 = "[ \\t\\n\\x0B\\f\\r]+"
 

@@ -98,7 +98,7 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.regression_metrics(recommend.film_mean_predictions(split))
 
 
-# --- Reference SQL (DuckDB dialect) over the raw tables ------------------------------
+# --- Equivalent SQL (DuckDB dialect) over the raw tables ------------------------------
 
 VALID_RATINGS_SQL = """
 vr AS (
