@@ -53,12 +53,14 @@ def export_table(spark: SparkSession, source: str, target: str, sep: str = ",",
     return df
 
 
-def load_typed_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
-                   encoding: str = "UTF-8") -> tuple[DataFrame, DataFrame]:
+def load_typed_csv(spark: SparkSession, path: str, schema: StructType, staging: str,
+                   sep: str = ",", encoding: str = "UTF-8") -> tuple[DataFrame, DataFrame]:
     """(rows, rejects): lines that parse to ``schema``, and the raw lines that do not.
 
     Malformed lines never become silent NULLs: Spark's permissive mode keeps
     the raw text in a corrupt-record column, which routes them to ``rejects``.
+    The parse is written once to ``staging`` (Parquet) and both outputs read
+    that copy, so every later query, counts included, sees one parse.
     """
     corrupt = "_malformed"
     full = StructType(list(schema.fields) + [StructField(corrupt, StringType())])
@@ -66,9 +68,9 @@ def load_typed_csv(spark: SparkSession, path: str, schema: StructType, sep: str
            .options(header="true", sep=sep, encoding=encoding, mode="PERMISSIVE",
                     columnNameOfCorruptRecord=corrupt, nullValue="")
            .csv(path))
+    raw.write.mode("overwrite").parquet(staging)
+    parsed = spark.read.parquet(staging)
     names = [f.name for f in schema.fields]
-    rows = raw.where(F.col(corrupt).isNull()).select(*names)
-    # The parsed fields are kept beside the raw line: Spark refuses plans that
-    # read nothing but the corrupt-record column of a raw CSV scan.
-    rejects = raw.where(F.col(corrupt).isNotNull()).select(F.col(corrupt).alias("line"), *names)
+    rows = parsed.where(F.col(corrupt).isNull()).select(*names)
+    rejects = parsed.where(F.col(corrupt).isNotNull()).select(F.col(corrupt).alias("line"), *names)
     return rows, rejects

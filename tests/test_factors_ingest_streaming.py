@@ -91,3 +91,17 @@ def test_upsert_survives_restart(spark, tmp_path):
     got = upsert.current_table(spark, target)
     con = duck(folder)
     assert_same(got, con, upsert.RATINGS_INCREMENTAL_UPSERT_SQL)
+
+
+def test_typed_csv_routes_malformed_lines_to_rejects(spark, tmp_path):
+    from tessera.plans.ingest_jobs import RATINGS_SOURCE_SCHEMA
+    from tessera.sources import csvio
+    path = tmp_path / "ratings.csv"
+    # Made-up lines: one good, one with a NULL rating, one malformed id.
+    path.write_text("userId,movieId,rating,timestamp\n1,2,4.5,100\n3,4,,200\nx,5,1.0,300\n")
+    rows, rejects = csvio.load_typed_csv(spark, str(path), RATINGS_SOURCE_SCHEMA,
+                                         staging=str(tmp_path / "parsed"))
+    got = sorted((r["userId"], r["movieId"], None if r["rating"] is None else float(r["rating"]))
+                 for r in rows.collect())
+    assert got == [(1, 2, 4.5), (3, 4, None)]
+    assert [r["line"] for r in rejects.collect()] == ["x,5,1.0,300"]
