@@ -139,34 +139,36 @@ def ranking_metrics(
             Window.partitionBy(USER).orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
         ) / F.col("rank"),
     )
-    per_k = []
+    # One pass over the ranked lists serves every K: conditional sums per user.
+    per_user = with_prec.groupBy(USER).agg(
+        F.first("n_relevant").alias("_rel"),
+        *(F.count_if(F.col("hit") & (F.col("rank") <= k)).alias(f"_hits{k}") for k in ks),
+        *(F.sum(F.when(F.col("hit") & (F.col("rank") <= k), F.col("_prec")).otherwise(0.0))
+          .alias(f"_psum{k}") for k in ks),
+    )
+    aggs = [F.count(F.lit(1)).alias("n_users")]
     for k in ks:
-        cut = with_prec.where(F.col("rank") <= k)
-        per_user = cut.groupBy(USER).agg(
-            F.count_if("hit").alias("_hits"),
-            F.sum(F.when(F.col("hit"), F.col("_prec")).otherwise(0.0)).alias("_psum"),
-            F.first("n_relevant").alias("_rel"),
-        )
-        users_agg = per_user.agg(
-            F.count(F.lit(1)).alias("n_users"),
-            F.avg(F.col("_hits") / F.lit(float(k))).alias("precision_at_k"),
-            F.avg(F.col("_hits") / F.col("_rel")).alias("recall_at_k"),
-            F.avg(F.when(F.col("_hits") > 0, F.col("_psum") / F.col("_hits"))).alias("map_at_k"),
-            F.avg(F.col("_psum") / F.least(F.lit(k), F.col("_rel"))).alias("map_standard"),
-            F.avg((F.col("_hits") > 0).cast("double")).alias("hit_rate"),
-        )
-        covered = cut.agg(F.count_distinct(ITEM)).scalar()
-        per_k.append(
-            users_agg.select(
-                F.lit(k).cast("int").alias("k"), "*",
-                F.coalesce(F.try_divide(covered.cast("double"), F.lit(catalog_items)), F.lit(0.0)
-                           ).alias("coverage"),
-            )
-        )
-    out = per_k[0]
-    for extra in per_k[1:]:
-        out = out.unionByName(extra)
-    return out
+        hits, psum, rel = F.col(f"_hits{k}"), F.col(f"_psum{k}"), F.col("_rel")
+        aggs += [
+            F.avg(hits / F.lit(float(k))).alias(f"precision_at_k{k}"),
+            F.avg(hits / rel).alias(f"recall_at_k{k}"),
+            F.avg(F.when(hits > 0, psum / hits)).alias(f"map_at_k{k}"),
+            F.avg(psum / F.least(F.lit(k), rel)).alias(f"map_standard{k}"),
+            F.avg((hits > 0).cast("double")).alias(f"hit_rate{k}"),
+        ]
+    users_agg = per_user.agg(*aggs)
+    covered = with_prec.agg(F.struct(*(
+        F.count_distinct(F.when(F.col("rank") <= k, F.col(ITEM))).alias(f"c{k}") for k in ks))
+    ).scalar()
+    rows = F.array(*(
+        F.struct(
+            F.lit(k).cast("int").alias("k"), F.col("n_users").alias("n_users"),
+            *(F.col(f"{m}{k}").alias(m) for m in
+              ("precision_at_k", "recall_at_k", "map_at_k", "map_standard", "hit_rate")),
+            F.coalesce(F.try_divide(covered[f"c{k}"].cast("double"), F.lit(catalog_items)),
+                       F.lit(0.0)).alias("coverage"),
+        ) for k in ks))
+    return users_agg.select(F.inline(rows))
 
 
 def regression_metrics(pairs: DataFrame, actual: str = RATING, predicted: str = "prediction"
