@@ -40,7 +40,9 @@ def class_profile(spark: SparkSession, folder: str, bins: int = 15) -> DataFrame
     ranges = long.groupBy("label", "feature").agg(
         F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n_class"))
     width = (F.col("hi") - F.col("lo")) / bins
-    binned = long.join(ranges, ["label", "feature"]).select(
+    # ranges has one row per (label, feature): at most 2 x 2 rows, so it is
+    # broadcast; a shuffle join on four keys would funnel the table into four tasks.
+    binned = long.join(F.broadcast(ranges), ["label", "feature"]).select(
         "label", "feature",
         F.when(F.col("hi") == F.col("lo"), F.lit(1))
         .otherwise(F.least(F.floor((F.col("v") - F.col("lo")) / width) + 1, F.lit(bins)))
