@@ -56,13 +56,28 @@ def popular_films(rows: DataFrame, n: int) -> DataFrame:
     )
 
 
-def fan_out(users: DataFrame, films: DataFrame) -> DataFrame:
-    """Pair every user with each film of a short, fixed-length list.
+def short_list(films: DataFrame, max_len: int) -> list[tuple[int, int]]:
+    """Collect a ranked film list of at most ``max_len`` rows as (pos, movieId) pairs.
 
-    The list is folded into one array held by a scalar subquery, so each user
-    row expands locally into at most ``len(list)`` rows without a join.
+    The bound is checked, so the list is safe to embed in a plan as a literal.
     """
-    listed = films.agg(F.array_sort(F.collect_list(F.struct("pos", ITEM))).alias("l")).scalar()
+    rows = films.select("pos", ITEM).limit(max_len + 1).collect()
+    if len(rows) > max_len:
+        raise ValueError(f"film list longer than {max_len} rows")
+    return sorted((int(r["pos"]), int(r[ITEM])) for r in rows)
+
+
+def fan_out(users: DataFrame, films: list[tuple[int, int]]) -> DataFrame:
+    """Pair every user with each film of a short (pos, movieId) list.
+
+    The list is a literal array, so each user row expands locally into at most
+    ``len(films)`` rows: no join and no shuffle.
+    """
+    if not films:
+        return users.select(USER, F.lit(None).cast("bigint").alias("pos"),
+                            F.lit(None).cast("bigint").alias(ITEM)).where(F.lit(False))
+    listed = F.array(*(F.struct(F.lit(p).cast("bigint").alias("pos"),
+                                F.lit(m).cast("bigint").alias(ITEM)) for p, m in films))
     return users.select(USER, F.inline(listed))
 
 
@@ -91,23 +106,37 @@ def popularity_hits(split: DataFrame, k: int = 10, depth: int = 100) -> DataFram
     The popularity list is the ``depth`` films with most train rows.  A user's
     candidates are that list minus the films they have in train, in list order;
     ``hit`` is true when the user has a test row for the film.
+
+    The list is collected (at most ``depth`` rows) and embedded as literals.
+    Per user only the positions of listed films seen in train are gathered
+    (at most ``depth`` small integers), and the first k unseen positions are
+    picked with array functions, so no user expands to ``depth`` rows.
     """
     train = split.where(F.col("split") == TRAIN).select(USER, ITEM)
     test = split.where(F.col("split") == TEST).select(USER, ITEM)
-    popular = popular_films(train, depth)
+    popular = short_list(popular_films(train, depth), depth)
     users = split_users(split)
-    # The popularity list has at most ``depth`` rows, a proven bound for a broadcast.
-    seen = train.join(F.broadcast(popular), ITEM, "inner").select(USER, ITEM)
-    candidates = fan_out(users, popular).join(seen, [USER, ITEM], "left_anti")
-    w = Window.partitionBy(USER).orderBy("pos")
-    ranked = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    flagged = ranked.join(
-        test.withColumn("_hit", F.lit(True)), [USER, ITEM], "left"
-    ).join(users, USER, "inner")
+    if not popular:
+        return users.select(USER, F.lit(None).cast("int").alias("rank"),
+                            F.lit(None).cast("bigint").alias(ITEM), F.lit(None).cast("boolean")
+                            .alias("hit"), "n_relevant").where(F.lit(False))
+    ids = [m for _, m in popular]
+    position = F.create_map(*(x for p, m in popular for x in (F.lit(m).cast("bigint"), F.lit(p))))
+    seen = (train.where(F.col(ITEM).isin(ids))
+            .groupBy(USER).agg(F.collect_list(F.element_at(position, F.col(ITEM))).alias("_seen")))
+    listed = F.array(*(F.lit(m).cast("bigint") for m in ids))
+    free = F.filter(F.sequence(F.lit(1), F.lit(len(ids))),
+                    lambda p: ~F.array_contains(F.col("_seen"), p))
+    picks = users.join(seen, USER, "left").select(
+        USER, "n_relevant",
+        F.slice(F.coalesce(F.when(F.col("_seen").isNull(), F.sequence(F.lit(1), F.lit(len(ids))))
+                           .otherwise(free)), 1, k).alias("_picks"))
+    ranked = picks.select(USER, "n_relevant", F.posexplode("_picks").alias("_i", "_p")).select(
+        USER, "n_relevant", (F.col("_i") + 1).cast("int").alias("rank"),
+        F.element_at(listed, F.col("_p")).alias(ITEM))
+    flagged = ranked.join(test.withColumn("_hit", F.lit(True)), [USER, ITEM], "left")
     return flagged.select(
-        USER,
-        F.col("rank").cast("int").alias("rank"),
-        ITEM,
+        USER, "rank", ITEM,
         F.coalesce(F.col("_hit"), F.lit(False)).alias("hit"),
         F.col("n_relevant").cast("bigint").alias("n_relevant"),
     )

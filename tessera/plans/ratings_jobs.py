@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import profile, recommend
 from tessera.operators.ratings import valid_ratings
+from tessera.session import persist_for_reuse
 from tessera.sources.tables import read_table
 
 RATING_COLS = ["userId", "movieId", "rating", "timestamp"]
@@ -64,7 +65,7 @@ def exclude_seen(spark: SparkSession, folder: str, depth: int = 100) -> DataFram
     """Popularity candidates (top ``depth`` films) of the requesting users, minus seen films."""
     vr = load_valid_ratings(spark, folder)
     users = recommend.requested_users(read_table(spark, folder, "topk_requests", ["userId"]))
-    popular = recommend.popular_films(vr, depth)
+    popular = recommend.short_list(recommend.popular_films(vr, depth), depth)
     candidates = recommend.fan_out(users, popular).select("userId", "movieId")
     return recommend.exclude_seen(candidates, vr)
 
@@ -77,9 +78,17 @@ def top_k_per_user(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     return recommend.top_k_per_user(load_valid_ratings(spark, folder), k)
 
 
+def split_for_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    """The time split, kept for the several branches that read it.
+
+    Safe to persist: its row numbers come from a checkpointed copy, so a lost
+    cached partition recomputes to the same rows.
+    """
+    return persist_for_reuse(recommend.temporal_split(load_valid_ratings(spark, folder)))
+
+
 def flag_hits(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    split = recommend.temporal_split(load_valid_ratings(spark, folder))
-    return recommend.popularity_hits(split, k=k)
+    return recommend.popularity_hits(split_for_reuse(spark, folder), k=k)
 
 
 def precision_at_hits(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,14 +96,13 @@ def precision_at_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ranking_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    split = recommend.temporal_split(load_valid_ratings(spark, folder))
-    flags = recommend.popularity_hits(split, k=10)
+    flags = recommend.popularity_hits(split_for_reuse(spark, folder), k=10)
     catalog = read_table(spark, folder, "movies", ["movieId"]).agg(F.count(F.lit(1))).scalar()
     return recommend.ranking_metrics(flags, catalog, ks=(5, 10))
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    split = recommend.temporal_split(load_valid_ratings(spark, folder))
+    split = split_for_reuse(spark, folder)
     return recommend.regression_metrics(recommend.film_mean_predictions(split))
 
 
