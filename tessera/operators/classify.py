@@ -220,11 +220,16 @@ def score_rbf_svm(model: dict, df: DataFrame) -> DataFrame:
 
 # --- Exact k nearest neighbours ------------------------------------------------------------
 
+# Distances are compared after rounding to this many decimals, so distances that
+# are equal in exact arithmetic tie (then the smaller id wins) despite rounding noise.
+DISTANCE_DECIMALS = 9
+
+
 def knn_scores(z: DataFrame, k: int = 5, inputs=("z1", "z2"), cell: float = 0.25,
                max_rounds: int = 48) -> DataFrame:
     """Share of label 1 among the k train rows nearest to each holdout row.
 
-    Equal distances go to the smaller id.  Train points that share coordinates
+    Equal distances (compared at ``DISTANCE_DECIMALS``) go to the smaller id.  Train points that share coordinates
     are first collapsed to their k smallest ids, so a heavily repeated point
     costs k rows.  Round r buckets points on a grid of side ``cell * 2^r``; each
     unresolved query probes its own and the eight neighbouring cells (an
@@ -257,7 +262,8 @@ def knn_scores(z: DataFrame, k: int = 5, inputs=("z1", "z2"), cell: float = 0.25
         cand = probes.join(grid, ["cx", "cy"], "inner").withColumn(
             "_d", F.sqrt((F.col(a) - F.col("ta")) ** 2 + (F.col(b) - F.col("tb")) ** 2))
         top = cand.withColumn(
-            "_rk", F.row_number().over(Window.partitionBy("id").orderBy("_d", "tid"))
+            "_rk", F.row_number().over(Window.partitionBy("id").orderBy(
+                F.round("_d", DISTANCE_DECIMALS), "tid"))
         ).where(F.col("_rk") <= k)
         summary = top.groupBy("id", "label").agg(
             F.count(F.lit(1)).alias("_c"), F.max("_d").alias("_dmax"),

@@ -214,3 +214,40 @@ SELECT substr(t, 1, position({_MARK_SQL} IN t) - 1) || {_MARK_SQL} AS prompt, re
   FROM instructions WHERE text IS NOT NULL)
 WHERE length(t) > 0 AND length(reference) > 0 AND position({_MARK_SQL} IN t) > 0
 ORDER BY t LIMIT 20"""
+
+_WS_NO_NL_SQL = prompts.UNICODE_SPACE_NO_NEWLINE
+_FAR = "1000000000"
+
+
+def _after_header_sql(t: str, header: str) -> str:
+    """Text after the first ``header`` and its white space up to the line end; NULL if absent."""
+    pos = f"position('{header}' IN {t})"
+    return (f"CASE WHEN {pos} > 0 THEN regexp_replace(substr({t}, {pos} + {len(header)}), "
+            f"'^{_WS_NO_NL_SQL}*\\n?', '') END")
+
+
+def _section_body_sql(body: str, ends: tuple[str, ...]) -> str:
+    """Stripped section from ``body`` to the first of ``ends``; '' when it opens with one."""
+    cuts = [f"CASE WHEN position(chr(10) || '{e}' IN {body}) > 0 "
+            f"THEN position(chr(10) || '{e}' IN {body}) ELSE {_FAR} END" for e in ends]
+    end = f"LEAST({', '.join(cuts)})" if len(cuts) > 1 else cuts[0]
+    opens = " OR ".join(f"starts_with({body}, '{e}')" for e in ends)
+    cut = f"CASE WHEN {end} = {_FAR} THEN {body} ELSE substr({body}, 1, {end} - 1) END"
+    return f"CASE WHEN {body} IS NULL THEN '' WHEN {opens} THEN '' ELSE {_strip_sql(cut)} END"
+
+
+def _parse_sql(t: str, mode: str) -> tuple[str, str]:
+    ib = _after_header_sql(t, prompts.INSTRUCTION_HEADER)
+    pb = _after_header_sql(t, prompts.INPUT_HEADER)
+    instruction = _section_body_sql(f"({ib})", (prompts.INPUT_HEADER, prompts.RESPONSE_HEADER))
+    if mode == "serving":
+        instruction = (f"CASE WHEN position('{prompts.INSTRUCTION_HEADER}' IN {t}) = 0 "
+                       f"THEN {_strip_sql(t)} ELSE {instruction} END")
+    return instruction, _section_body_sql(f"({pb})", (prompts.RESPONSE_HEADER,))
+
+
+_PARSE_I, _PARSE_P = _parse_sql("t", "training")
+
+PARSE_PROMPTS_SQL = f"""
+SELECT t AS text, {_PARSE_I} AS instruction, {_PARSE_P} AS input
+FROM (SELECT COALESCE(text, '') AS t FROM instructions)"""

@@ -160,3 +160,28 @@ SELECT * FROM (VALUES (1, 'userId', 'bigint'), (2, 'movieId', 'bigint'),
                       (3, 'rating', 'decimal(2,1)'), (4, 'timestamp', 'bigint'))
   t(position, col_name, data_type)"""
 
+
+FILM_RATINGS_INGEST_SQL = """
+WITH known AS (SELECT DISTINCT movieId FROM movies),
+valid AS (
+  SELECT * FROM ratings WHERE rating IS NOT NULL AND rating >= 0.5 AND rating <= 5.0
+    AND movieId IN (SELECT movieId FROM known)
+)
+SELECT 'movies' AS table_name, (SELECT COUNT(*) FROM movies) AS rows_read,
+       (SELECT COUNT(*) FROM movies) AS rows_written, CAST(0 AS BIGINT) AS rows_quarantined
+UNION ALL
+SELECT 'ratings', (SELECT COUNT(*) FROM ratings),
+       (SELECT COUNT(*) FROM (SELECT DISTINCT userId, movieId FROM valid)),
+       (SELECT COUNT(*) FROM ratings) - (SELECT COUNT(*) FROM valid)"""
+
+INSTRUCTION_CORPUS_INGEST_SQL = """
+SELECT 'instructions' AS table_name, COUNT(*) AS rows_read,
+       COUNT(*) FILTER (WHERE instruction IS NOT NULL AND output IS NOT NULL AND text IS NOT NULL)
+         AS rows_written,
+       COUNT(*) FILTER (WHERE instruction IS NULL OR output IS NULL OR text IS NULL) AS rows_quarantined
+FROM instructions"""
+
+SPELL_TABLE_INGEST_SQL = """
+SELECT 'spells' AS table_name, (SELECT COUNT(*) FROM spells) AS rows_read,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM spells)) AS rows_written,
+       CAST(0 AS BIGINT) AS rows_quarantined"""

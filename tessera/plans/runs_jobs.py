@@ -61,3 +61,17 @@ SELECT r.experiment,
        w.test_f1, w.test_roc_auc, w.accuracy_real, w.holdout_f1
 FROM runs r LEFT JOIN w ON w.run_id = r.run_id
 WHERE r.status = 'FINISHED'"""
+
+BEST_CLASSIFIER_SELECTION_SQL = "WITH board AS (" + RUN_LEADERBOARD_SQL + """),
+long AS (
+  SELECT experiment, run_id, classifier, start_time, 0 AS priority, 'test_f1' AS metric, test_f1 AS value FROM board
+  UNION ALL SELECT experiment, run_id, classifier, start_time, 1, 'test_roc_auc', test_roc_auc FROM board
+  UNION ALL SELECT experiment, run_id, classifier, start_time, 2, 'accuracy_real', accuracy_real FROM board
+),
+usable AS (SELECT * FROM long WHERE value IS NOT NULL AND NOT isnan(value)),
+first AS (SELECT experiment, MIN(priority) AS priority FROM usable GROUP BY experiment)
+SELECT experiment, run_id, classifier, metric, value FROM (
+  SELECT u.*, row_number() OVER (PARTITION BY u.experiment
+                                 ORDER BY value DESC, start_time DESC, run_id) AS rk
+  FROM usable u JOIN first f ON f.experiment = u.experiment AND f.priority = u.priority)
+WHERE rk = 1"""

@@ -202,3 +202,145 @@ def spell_classifier_comparison(spark: SparkSession, folder: str, output: str |
     runs = spark.read.parquet(posixpath.join(root, "runs"))
     return runs.select("classifier", "test_accuracy", "test_precision", "test_recall", "test_f1",
                        "test_roc_auc", "accuracy_real")
+
+
+# --- Equivalent SQL (DuckDB dialect) ----------------------------------------------------
+
+def _strip_sql(x: str) -> str:
+    from tessera.functions.text import STRIP_PATTERN
+    return f"regexp_replace({x}, '{STRIP_PATTERN}', '', 'g')"
+
+
+_LABELS_SQL = f"""
+labels AS (
+  SELECT id,
+         CAST(COALESCE({_strip_sql('name')} = '{classify.POSITIVE_CLASS}', false) AS INTEGER) AS label,
+         CAST(mana_cost AS DOUBLE) AS x1, CAST(damage AS DOUBLE) AS x2
+  FROM (SELECT DISTINCT id, name, mana_cost, damage FROM spells)
+),
+sl AS (SELECT * FROM labels WHERE x1 IS NOT NULL AND x2 IS NOT NULL)"""
+
+_SPLIT_SQL = _LABELS_SQL + """,
+split AS (
+  SELECT id, label, x1, x2,
+         CASE WHEN row_number() OVER (PARTITION BY label ORDER BY md5(CAST(id AS VARCHAR)), id)
+                   <= CEIL(0.25 * COUNT(*) OVER (PARTITION BY label))
+              THEN 'holdout' ELSE 'train' END AS split
+  FROM sl
+)"""
+
+_Z_SQL = _SPLIT_SQL + """,
+m AS (
+  SELECT AVG(x1) AS m1, AVG(x2) AS m2,
+         CASE WHEN COALESCE(STDDEV_POP(x1), 0) = 0 THEN 1 ELSE STDDEV_POP(x1) END AS s1,
+         CASE WHEN COALESCE(STDDEV_POP(x2), 0) = 0 THEN 1 ELSE STDDEV_POP(x2) END AS s2
+  FROM split WHERE split = 'train'
+),
+z AS (SELECT id, split, label, (x1 - m1) / s1 AS z1, (x2 - m2) / s2 AS z2 FROM split, m)"""
+
+BINARY_LABEL_SQL = "WITH " + _LABELS_SQL + "\nSELECT id, label, x1, x2 FROM labels"
+
+STRATIFIED_SPLIT_SQL = "WITH " + _SPLIT_SQL + "\nSELECT id, label, split FROM split"
+
+STANDARDIZE_SQL = "WITH " + _Z_SQL + "\nSELECT id, split, label, z1, z2 FROM z"
+
+CLASS_PROFILE_SQL = "WITH " + _LABELS_SQL + """,
+long AS (
+  SELECT label, 'mana_cost' AS feature, x1 AS v FROM sl UNION ALL
+  SELECT label, 'damage', x2 FROM sl
+),
+r AS (SELECT label, feature, MIN(v) AS lo, MAX(v) AS hi, COUNT(*) AS n_class FROM long GROUP BY 1, 2),
+b AS (
+  SELECT l.label, l.feature,
+         CASE WHEN r.hi = r.lo THEN 1
+              ELSE LEAST(FLOOR((l.v - r.lo) / ((r.hi - r.lo) / 15)) + 1, 15) END AS bin
+  FROM long l JOIN r USING (label, feature)
+),
+c AS (SELECT label, feature, bin, COUNT(*) AS n FROM b GROUP BY 1, 2, 3)
+SELECT r.label, r.feature, CAST(g.bin AS INTEGER) AS bin,
+       r.lo + (g.bin - 1) * ((r.hi - r.lo) / 15) AS lower,
+       r.lo + g.bin * ((r.hi - r.lo) / 15) AS upper,
+       CAST(COALESCE(c.n, 0) AS BIGINT) AS n, CAST(r.n_class AS BIGINT) AS n_class
+FROM r CROSS JOIN range(1, 16) g(bin)
+LEFT JOIN c ON c.label = r.label AND c.feature = r.feature AND c.bin = g.bin"""
+
+CLASSIFICATION_METRICS_SQL = "WITH " + _LABELS_SQL + """,
+p AS (SELECT label, CASE WHEN x1 <= 3 THEN 1 ELSE 0 END AS prediction FROM sl),
+c AS (
+  SELECT COUNT(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+         COUNT(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+         COUNT(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn,
+         COUNT(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn FROM p
+),
+k AS (
+  SELECT *, COALESCE(tp / NULLIF(tp + fp, 0), 0) AS p1, COALESCE(tp / NULLIF(tp + fn, 0), 0) AS r1,
+         COALESCE(tn / NULLIF(tn + fn, 0), 0) AS p0, COALESCE(tn / NULLIF(tn + fp, 0), 0) AS r0,
+         tp + fn AS s1, tn + fp AS s0, tp + fp + fn + tn AS total FROM c
+),
+f AS (
+  SELECT *, COALESCE(2 * p1 * r1 / NULLIF(p1 + r1, 0), 0) AS f1,
+         COALESCE(2 * p0 * r0 / NULLIF(p0 + r0, 0), 0) AS f0,
+         COALESCE((tp + tn) / NULLIF(total, 0), 0) AS acc FROM k
+)
+SELECT '1' AS scope, p1 AS precision, r1 AS recall, f1, CAST(s1 AS BIGINT) AS support, acc AS accuracy FROM f
+UNION ALL SELECT '0', p0, r0, f0, CAST(s0 AS BIGINT), acc FROM f
+UNION ALL SELECT 'macro', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, CAST(total AS BIGINT), acc FROM f
+UNION ALL SELECT 'weighted', COALESCE((p0 * s0 + p1 * s1) / NULLIF(total, 0), 0),
+       COALESCE((r0 * s0 + r1 * s1) / NULLIF(total, 0), 0),
+       COALESCE((f0 * s0 + f1 * s1) / NULLIF(total, 0), 0), CAST(total AS BIGINT), acc FROM f"""
+
+ROC_AUC_SQL = "WITH " + _LABELS_SQL + """,
+s AS (SELECT -x1 AS threshold, COUNT(*) FILTER (WHERE label = 1) AS pos,
+             COUNT(*) FILTER (WHERE label = 0) AS neg FROM sl GROUP BY 1),
+t AS (SELECT SUM(pos) AS p, SUM(neg) AS n FROM s),
+c AS (
+  SELECT threshold, pos, neg,
+         SUM(pos) OVER (ORDER BY threshold DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cp,
+         SUM(neg) OVER (ORDER BY threshold DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cn
+  FROM s
+),
+a AS (SELECT SUM(neg * (2 * cp - pos) / 2.0) / ((SELECT p FROM t) * (SELECT n FROM t)) AS auc FROM c)
+SELECT threshold, cn / NULLIF((SELECT n FROM t), 0) AS fpr, cp / NULLIF((SELECT p FROM t), 0) AS tpr,
+       CASE WHEN (SELECT p FROM t) > 0 AND (SELECT n FROM t) > 0 THEN (SELECT auc FROM a) END AS auc
+FROM c"""
+
+KNN_CLASSIFY_SQL = "WITH " + _Z_SQL + f""",
+pairs AS (
+  SELECT q.id, q.label, t.label AS tlabel,
+         row_number() OVER (PARTITION BY q.id ORDER BY
+           round(sqrt((q.z1 - t.z1) ^ 2 + (q.z2 - t.z2) ^ 2), {classify.DISTANCE_DECIMALS}), t.id) AS rk
+  FROM z q CROSS JOIN z t WHERE q.split = 'holdout' AND t.split = 'train'
+)
+SELECT id, label, AVG(tlabel) AS score, CAST(AVG(tlabel) > 0.5 AS INTEGER) AS prediction
+FROM pairs WHERE rk <= 5 GROUP BY id, label"""
+
+LINEAR_DISCRIMINANT_SQL = "WITH " + _SPLIT_SQL + """,
+tr AS (SELECT * FROM split WHERE split = 'train'),
+cm AS (SELECT label, COUNT(*) AS n, AVG(x1) AS a, AVG(x2) AS b FROM tr GROUP BY label),
+sc AS (
+  SELECT SUM((x1 - a) * (x1 - a)) AS s11, SUM((x1 - a) * (x2 - b)) AS s12,
+         SUM((x2 - b) * (x2 - b)) AS s22
+  FROM tr JOIN cm USING (label)
+),
+cov AS (
+  SELECT s11 / (tot - 2) AS c11, s12 / (tot - 2) AS c12, s22 / (tot - 2) AS c22
+  FROM sc, (SELECT SUM(n) AS tot FROM cm)
+),
+inv AS (
+  SELECT c22 / (c11 * c22 - c12 * c12) AS i11, -c12 / (c11 * c22 - c12 * c12) AS i12,
+         c11 / (c11 * c22 - c12 * c12) AS i22 FROM cov
+),
+w AS (
+  SELECT label, i11 * a + i12 * b AS w1, i12 * a + i22 * b AS w2,
+         -0.5 * (a * (i11 * a + i12 * b) + b * (i12 * a + i22 * b))
+           + ln(n / (SELECT SUM(n) FROM cm)) AS c0
+  FROM cm, inv
+),
+d AS (
+  SELECT s.id, s.label,
+         (SELECT w1 * s.x1 + w2 * s.x2 + c0 FROM w WHERE w.label = 0) AS d0,
+         (SELECT w1 * s.x1 + w2 * s.x2 + c0 FROM w WHERE w.label = 1) AS d1
+  FROM split s WHERE s.split = 'holdout'
+)
+SELECT id, label, 1 / (1 + exp(d0 - d1)) AS prob, CAST(1 / (1 + exp(d0 - d1)) > 0.5 AS INTEGER) AS prediction
+FROM d"""
