@@ -251,3 +251,38 @@ _PARSE_I, _PARSE_P = _parse_sql("t", "training")
 PARSE_PROMPTS_SQL = f"""
 SELECT t AS text, {_PARSE_I} AS instruction, {_PARSE_P} AS input
 FROM (SELECT COALESCE(text, '') AS t FROM instructions)"""
+
+_SYS_SQL = prompts.CHAT_SYSTEM_PROMPT.replace("'", "''")
+_MARK_POS = f"position({_MARK_SQL} IN t)"
+_PREFIX_I, _PREFIX_P = _parse_sql("prefix", "training")
+
+_CHAT_SQL = f"""
+chats AS (
+  SELECT text,
+         CASE WHEN length(response) > 0 THEN
+              [{{'role': 'system', 'content': '{_SYS_SQL}'}}, {{'role': 'user', 'content': user_msg}},
+               {{'role': 'assistant', 'content': response}}]
+         ELSE [{{'role': 'system', 'content': '{_SYS_SQL}'}}, {{'role': 'user', 'content': user_msg}}]
+         END AS messages
+  FROM (
+    SELECT text, response,
+           instr || CASE WHEN length(inp) > 0 THEN chr(10) || chr(10) || '### Input:' || chr(10) || inp
+                         ELSE '' END AS user_msg
+    FROM (
+      SELECT text, response, {_PREFIX_I} AS instr, {_PREFIX_P} AS inp
+      FROM (
+        SELECT text,
+               CASE WHEN {_MARK_POS} > 0 THEN substr(t, 1, {_MARK_POS} - 1) ELSE t END AS prefix,
+               CASE WHEN {_MARK_POS} > 0 THEN {_strip_sql(f"substr(t, {_MARK_POS} + 14)")} ELSE '' END
+                 AS response
+        FROM (SELECT text, {_strip_sql('text')} AS t FROM instructions WHERE text IS NOT NULL)))))"""
+
+CHAT_MESSAGES_SQL = "WITH " + _CHAT_SQL + "\nSELECT text, messages FROM chats"
+
+RENDER_CHAT_SQL = "WITH " + _CHAT_SQL + f"""
+SELECT messages,
+       array_to_string(list_transform(messages, lambda m:
+         CASE m.role WHEN 'user' THEN '### Instruction:' || chr(10) || m.content
+                     WHEN 'assistant' THEN {_MARK_SQL} || m.content || chr(10) || '{prompts.END_OF_TURN}'
+                     ELSE m.content END), '') AS rendered
+FROM chats"""
