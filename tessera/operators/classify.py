@@ -84,11 +84,11 @@ def _assembled(df: DataFrame, inputs) -> DataFrame:
     return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(df)
 
 
-def _prob_of_one(scored: DataFrame) -> DataFrame:
+def prob_of_one(scored: DataFrame) -> DataFrame:
     return scored.withColumn("prob", vector_to_array("probability")[1])
 
 
-def _with_prediction(df: DataFrame, score: str = "prob") -> DataFrame:
+def with_prediction(df: DataFrame, score: str = "prob") -> DataFrame:
     return df.withColumn("prediction", (F.col(score) > 0.5).cast("int"))
 
 
@@ -122,7 +122,7 @@ def fit_forest(split: DataFrame, trees: int = 50):
 
 def score_model(model, df: DataFrame, inputs=FEATURES) -> DataFrame:
     scored = model.transform(_assembled(df, inputs))
-    return _prob_of_one(scored).drop("features", "rawPrediction", "probability", "prediction")
+    return prob_of_one(scored).drop("features", "rawPrediction", "probability", "prediction")
 
 
 # --- Linear discriminant ---------------------------------------------------------------
@@ -295,7 +295,7 @@ def confusion(pred: DataFrame, label: str = "label", prediction: str = "predicti
     )
 
 
-def _safe_div(a: Column, b: Column) -> Column:
+def safe_div(a: Column, b: Column) -> Column:
     return F.coalesce(F.try_divide(a.cast("double"), b), F.lit(0.0))
 
 
@@ -304,11 +304,11 @@ def classification_report(pred: DataFrame, label: str = "label", prediction: str
     """Per class '1' and '0', 'macro' and 'weighted': precision, recall, F1, support, accuracy."""
     c = pred.agg(confusion(pred, label, prediction).alias("c")).select("c.*")
     total = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
-    acc = _safe_div(F.col("tp") + F.col("tn"), total)
+    acc = safe_div(F.col("tp") + F.col("tn"), total)
 
     def cls(tp, fp, fn, support):
-        p, r = _safe_div(tp, tp + fp), _safe_div(tp, tp + fn)
-        return p, r, _safe_div(2 * p * r, p + r), support
+        p, r = safe_div(tp, tp + fp), safe_div(tp, tp + fn)
+        return p, r, safe_div(2 * p * r, p + r), support
 
     p1, r1, f1, s1 = cls(F.col("tp"), F.col("fp"), F.col("fn"), F.col("tp") + F.col("fn"))
     p0, r0, f0, s0 = cls(F.col("tn"), F.col("fn"), F.col("fp"), F.col("tn") + F.col("fp"))
@@ -320,8 +320,8 @@ def classification_report(pred: DataFrame, label: str = "label", prediction: str
         row("1", p1, r1, f1, s1),
         row("0", p0, r0, f0, s0),
         row("macro", (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, total),
-        row("weighted", _safe_div(p0 * s0 + p1 * s1, total), _safe_div(r0 * s0 + r1 * s1, total),
-            _safe_div(f0 * s0 + f1 * s1, total), total),
+        row("weighted", safe_div(p0 * s0 + p1 * s1, total), safe_div(r0 * s0 + r1 * s1, total),
+            safe_div(f0 * s0 + f1 * s1, total), total),
     )
     return c.select(F.inline(rows), acc.alias("accuracy")).select(
         "scope", "precision", "recall", "f1", F.col("support").cast("bigint"), "accuracy")

@@ -66,7 +66,7 @@ def standardize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _holdout_probs(scored: DataFrame) -> DataFrame:
-    return classify._with_prediction(scored.where(F.col("split") == "holdout")).select(
+    return classify.with_prediction(scored.where(F.col("split") == "holdout")).select(
         "id", "label", "prob", "prediction")
 
 
@@ -165,8 +165,8 @@ def _fit_and_score(name: str, split: DataFrame, z: DataFrame, model_dir: str):
         # The fitted model is its train set; every row is scored against it.
         train = z.where(F.col("split") == "train")
         train.write.mode("overwrite").parquet(model_dir)
-        as_queries = z.withColumn("_orig", F.col("split")).withColumn("split", F.lit("holdout"))
-        scored = classify.knn_scores(train.unionByName(as_queries.drop("_orig")))
+        as_queries = z.withColumn("split", F.lit("holdout"))
+        scored = classify.knn_scores(train.unionByName(as_queries))
         return scored.withColumnRenamed("score", "prob").drop("prediction").join(
             z.select("id", "split"), "id"), {"n_neighbors": 5}
     raise ValueError(f"unknown classifier {name}")
@@ -182,18 +182,18 @@ def spell_classifier_comparison(spark: SparkSession, folder: str, output: str |
     for name in CLASSIFIERS:
         run_id = uuid.uuid4().hex
         scored, params = _fit_and_score(name, split, z, posixpath.join(root, "models", name))
-        scored = classify._with_prediction(scored.select("id", "label", "split", "prob"))
+        scored = classify.with_prediction(scored.select("id", "label", "split", "prob"))
         holdout = scored.where(F.col("split") == "holdout")
         c = holdout.agg(classify.confusion(holdout).alias("c")).select("c.*")
-        prec = classify._safe_div(F.col("tp"), F.col("tp") + F.col("fp"))
-        rec = classify._safe_div(F.col("tp"), F.col("tp") + F.col("fn"))
+        prec = classify.safe_div(F.col("tp"), F.col("tp") + F.col("fp"))
+        rec = classify.safe_div(F.col("tp"), F.col("tp") + F.col("fn"))
         real = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).scalar()
         report = c.select(
             F.lit(name).alias("classifier"),
-            classify._safe_div(F.col("tp") + F.col("tn"),
+            classify.safe_div(F.col("tp") + F.col("tn"),
                                F.col("tp") + F.col("tn") + F.col("fp") + F.col("fn")).alias("test_accuracy"),
             prec.alias("test_precision"), rec.alias("test_recall"),
-            classify._safe_div(2 * prec * rec, prec + rec).alias("test_f1"),
+            classify.safe_div(2 * prec * rec, prec + rec).alias("test_f1"),
             classify.auc_of(holdout, "prob").alias("test_roc_auc"),
             real.alias("accuracy_real"),
         ).withColumn("run_id", F.lit(run_id)).withColumn("params", F.lit(json.dumps(params)))

@@ -44,9 +44,13 @@ def read_csv_strings(spark: SparkSession, path: str, columns: list[str], sep: st
 
 
 def export_table(spark: SparkSession, source: str, target: str, sep: str = ",",
-                 encoding: str = "UTF-8") -> DataFrame:
-    """Export the Parquet table at ``source``; an empty or missing input is an error."""
-    df = spark.read.parquet(source)
+                 encoding: str = "UTF-8", recursive: bool = False) -> DataFrame:
+    """Export the Parquet file or folder at ``source``; an empty or missing input is an error.
+
+    With ``recursive`` every Parquet file below ``source`` is included.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
+    df = reader.parquet(source)
     if df.isEmpty():
         raise ValueError(f"input table {source} is empty")
     export_csv(df, target, sep, encoding)
