@@ -2,9 +2,15 @@
 
 ``row_number().over(Window.partitionBy(g).orderBy(o))`` sends a whole group to
 one task, so a single user (or one of two class labels) holding a third of all
-rows would serialize the job.  ``positions_within`` instead range-partitions the
-rows on ``(g, o)``: Spark samples the keys, so a hot group is cut into several
-contiguous slices of about equal size.  Each slice numbers its rows locally,
+rows would serialize the job.  ``positions_within`` first measures the groups
+(an aggregate with map-side combine).  Groups of ordinary size are numbered
+with that plain window: one hash shuffle.  Groups above ``HOT_GROUP_ROWS`` rows
+(at most ``MAX_HOT_GROUPS`` of them, listed in a broadcast table of proven
+size) are numbered through range slices instead; with more hot groups than
+that, or with no grouping at all, every row takes the sliced path.
+
+The sliced path range-partitions the rows on ``(g, o)``: Spark samples the
+keys, so a hot group is cut into several contiguous slices of about equal size.  Each slice numbers its rows locally,
 the per-slice counts (one small row per slice and group) are turned into
 offsets with a running sum, and the offsets are joined back.  Every step is a
 shuffle over balanced keys; no task ever holds a whole hot group.
@@ -27,6 +33,11 @@ from tessera.session import cut_lineage
 _SLICE = "_slice"
 _LOCAL = "_local_pos"
 
+# Groups with more rows than this are numbered through range slices.
+HOT_GROUP_ROWS = 2_000_000
+# Most hot groups listed individually; with more, every group is sliced.
+MAX_HOT_GROUPS = 10_000
+
 
 def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -38,14 +49,56 @@ def positions_within(
     order_cols: Sequence[str | Column],
     position_col: str = "position",
     size_col: str | None = None,
+    hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add the 1-based position of each row within its group.
 
     ``order_cols`` are column names or sort expressions (``F.col(c).desc()``)
     and should order each group totally; ties are numbered arbitrarily.  An
     empty ``group_cols`` numbers the whole table.  With ``size_col`` the number
-    of rows in the row's group is added as well.
+    of rows in the row's group is added as well.  Groups above ``hot_rows``
+    rows are sliced; the others use one window.
     """
+    if not group_cols:
+        return sliced_positions(df, group_cols, order_cols, position_col, size_col)
+    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.where(F.col("_n") > hot_rows).select(*group_cols).limit(MAX_HOT_GROUPS + 1)
+    hot_keys = hot.collect()
+    if not hot_keys:
+        return window_positions(df, group_cols, order_cols, position_col, size_col)
+    if len(hot_keys) > MAX_HOT_GROUPS:
+        return sliced_positions(df, group_cols, order_cols, position_col, size_col)
+    listed = df.sparkSession.createDataFrame(hot_keys, hot.schema).withColumn("_hot", F.lit(True))
+    flagged = df.join(F.broadcast(listed), list(group_cols), "left")
+    cold = flagged.where(F.col("_hot").isNull()).drop("_hot")
+    hot_rows_df = flagged.where(F.col("_hot").isNotNull()).drop("_hot")
+    return window_positions(cold, group_cols, order_cols, position_col, size_col).unionByName(
+        sliced_positions(hot_rows_df, group_cols, order_cols, position_col, size_col))
+
+
+def window_positions(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str | Column],
+    position_col: str = "position",
+    size_col: str | None = None,
+) -> DataFrame:
+    """Positions with one window per group: right for groups of bounded size."""
+    ordered = Window.partitionBy(*group_cols).orderBy(*_as_cols(order_cols))
+    out = df.withColumn(position_col, F.row_number().over(ordered).cast("bigint"))
+    if size_col:
+        out = out.withColumn(size_col, F.count(F.lit(1)).over(Window.partitionBy(*group_cols)))
+    return out
+
+
+def sliced_positions(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str | Column],
+    position_col: str = "position",
+    size_col: str | None = None,
+) -> DataFrame:
+    """Positions through balanced range slices and per-slice offsets (any group size)."""
     group = [F.col(c) for c in group_cols]
     order = _as_cols(order_cols)
     sliced = df.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())

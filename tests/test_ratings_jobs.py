@@ -74,10 +74,20 @@ def test_positions_match_row_number_with_a_hot_group(spark):
     df = spark.range(0, 5000).select(
         F.when(F.col("id") % 10 < 7, F.lit(0)).otherwise(F.col("id") % 13).alias("g"),
         ((F.col("id") * 7919) % 5003).alias("o"), "id")
-    got = positions_within(df.repartition(5), ["g"], ["o", "id"], "p", "n")
+    got = positions_within(df.repartition(5), ["g"], ["o", "id"], "p", "n", hot_rows=1000)
     from pyspark.sql import Window
     want = df.withColumn("p", F.row_number().over(Window.partitionBy("g").orderBy("o", "id")))
     diff = got.select("id", "p").exceptAll(want.select("id", F.col("p").cast("bigint")))
     assert diff.count() == 0
     sizes = got.groupBy("g").agg(F.max("p").alias("mp"), F.first("n").alias("n")).collect()
     assert all(r["mp"] == r["n"] for r in sizes)
+
+
+def test_positions_of_ordinary_groups_use_one_window(spark, capsys):
+    df = spark.range(0, 300).select((F.col("id") % 7).alias("g"), (-F.col("id")).alias("o"))
+    got = positions_within(df, ["g"], ["o"], "p", "n")
+    got.explain()
+    assert "rangepartitioning" not in capsys.readouterr().out
+    first = got.where("p = 1").select("g", "o").collect()
+    assert sorted((r["g"], r["o"]) for r in first) == sorted(
+        (g, -max(i for i in range(300) if i % 7 == g)) for g in range(7))
