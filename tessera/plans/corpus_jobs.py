@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.functions.text import STRIP_PATTERN
 from tessera.operators import corpus, prompts
+from tessera.plans.sql_text import (
+    MARK_SQL, WORD_SEPARATOR_SQL, build_prompt_sql, len_sql, parse_sql, strip_sql, words_sql,
+)
 from tessera.sources.tables import read_table
 
 
@@ -82,24 +84,9 @@ def render_chat(spark: SparkSession, folder: str, bos: str = "",
 
 # --- Equivalent SQL (DuckDB dialect) ----------------------------------------------------
 
-_WS6 = "[ \\t\\n\\x0B\\f\\r]+"
-
-
-def _strip_sql(x: str) -> str:
-    return f"regexp_replace({x}, '{STRIP_PATTERN}', '', 'g')"
-
-
-def _words_sql(x: str) -> str:
-    return f"CAST(len(regexp_split_to_array(trim(COALESCE({x}, ''), ' '), '{_WS6}')) AS INTEGER)"
-
-
-def _len_sql(x: str) -> str:
-    return f"CAST(length(COALESCE({x}, '')) AS INTEGER)"
-
-
 TEXT_LENGTHS_SQL = (
     "SELECT instruction, input, output, text, "
-    + ", ".join(f"{_len_sql(c)} AS {c}_len, {_words_sql(c)} AS {c}_words"
+    + ", ".join(f"{len_sql(c)} AS {c}_len, {words_sql(c)} AS {c}_words"
                 for c in corpus.TEXT_COLUMNS)
     + ", length(trim(COALESCE(input, ''), ' ')) > 0 AS has_input FROM instructions"
 )
@@ -115,7 +102,7 @@ ranked AS (
 
 CORPUS_SUMMARY_SQL = f"""
 WITH base AS (
-  SELECT {_len_sql('instruction')} AS il, {_len_sql('output')} AS ol, {_len_sql('text')} AS tl,
+  SELECT {len_sql('instruction')} AS il, {len_sql('output')} AS ol, {len_sql('text')} AS tl,
          length(trim(COALESCE(input, ''), ' ')) > 0 AS hi
   FROM instructions
 ),
@@ -149,7 +136,7 @@ SELECT instruction, COUNT(*) AS n FROM instructions WHERE instruction IS NOT NUL
 GROUP BY instruction HAVING COUNT(*) > 1"""
 
 LENGTH_HISTOGRAM_SQL = f"""
-WITH lens AS (SELECT {_len_sql('output')} AS v FROM instructions),
+WITH lens AS (SELECT {len_sql('output')} AS v FROM instructions),
 {_RANKED_LENS.strip()},
 cut AS (SELECT v FROM ranked WHERE r = CEIL(0.99 * n))
 SELECT CAST(FLOOR(v / 50) * 50 AS INTEGER) AS bin_start, COUNT(*) AS n
@@ -158,7 +145,7 @@ FROM lens WHERE v <= (SELECT v FROM cut) GROUP BY 1 ORDER BY 1"""
 TOP_WORDS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n FROM (
   SELECT word, COUNT(*) AS n FROM (
-    SELECT unnest(regexp_split_to_array(lower(trim(COALESCE(instruction, ''), ' ')), '{_WS6}')) AS word
+    SELECT unnest(regexp_split_to_array(lower(trim(COALESCE(instruction, ''), ' ')), '{WORD_SEPARATOR_SQL}')) AS word
     FROM instructions)
   WHERE length(word) > 0 GROUP BY word ORDER BY n DESC, word LIMIT 25)
 ORDER BY rank"""
@@ -172,89 +159,43 @@ SELECT text, CASE WHEN CAST(('0x' || substr(md5('43:' || text), 1, 13)) AS BIGIN
                   THEN 'eval' ELSE 'train' END AS split
 FROM (""" + SEEDED_SAMPLE_SQL + ")"
 
-_PREAMBLE_SQL = prompts.DEFAULT_PREAMBLE.replace("\n", "' || chr(10) || '")
-_NL = "chr(10)"
-
-
-def _build_prompt_sql(instr: str, inp: str) -> str:
-    i, p = _strip_sql(f"COALESCE({instr}, '')"), _strip_sql(f"COALESCE({inp}, '')")
-    return (
-        f"('{_PREAMBLE_SQL}' || '### Instruction:' || {_NL} || {i} || {_NL} || {_NL} || "
-        f"CASE WHEN length({p}) > 0 THEN '### Input:' || {_NL} || {p} || {_NL} || {_NL} ELSE '' END"
-        f" || '### Response:' || {_NL})"
-    )
-
-
-_MARK_SQL = f"('### Response:' || {_NL})"
-
-BUILD_PROMPTS_SQL = f"SELECT instruction, input, {_build_prompt_sql('instruction', 'input')} AS prompt FROM instructions"
+BUILD_PROMPTS_SQL = f"SELECT instruction, input, {build_prompt_sql('instruction', 'input')} AS prompt FROM instructions"
 
 EXTRACT_RESPONSES_SQL = f"""
 SELECT COALESCE(text, '') AS text,
-       CASE WHEN position({_MARK_SQL} IN COALESCE(text, '')) > 0
-            THEN {_strip_sql(f"substr(COALESCE(text, ''), position({_MARK_SQL} IN COALESCE(text, '')) + 14)")}
+       CASE WHEN position({MARK_SQL} IN COALESCE(text, '')) > 0
+            THEN {strip_sql(f"substr(COALESCE(text, ''), position({MARK_SQL} IN COALESCE(text, '')) + 14)")}
             ELSE '' END AS response
 FROM instructions"""
 
-_T_SQL = _strip_sql("COALESCE(text, '')")
+_T_SQL = strip_sql("COALESCE(text, '')")
 
 GENERATION_PROMPTS_SQL = f"""
 SELECT instruction, input, text,
-       CASE WHEN position({_MARK_SQL} IN {_T_SQL}) > 0
-            THEN substr({_T_SQL}, 1, position({_MARK_SQL} IN {_T_SQL}) - 1) || {_MARK_SQL}
-            ELSE {_build_prompt_sql('instruction', 'input')} END AS prompt
+       CASE WHEN position({MARK_SQL} IN {_T_SQL}) > 0
+            THEN substr({_T_SQL}, 1, position({MARK_SQL} IN {_T_SQL}) - 1) || {MARK_SQL}
+            ELSE {build_prompt_sql('instruction', 'input')} END AS prompt
 FROM instructions"""
 
 EVAL_PAIRS_SQL = f"""
-SELECT substr(t, 1, position({_MARK_SQL} IN t) - 1) || {_MARK_SQL} AS prompt, reference FROM (
+SELECT substr(t, 1, position({MARK_SQL} IN t) - 1) || {MARK_SQL} AS prompt, reference FROM (
   SELECT {_T_SQL} AS t,
-         CASE WHEN position({_MARK_SQL} IN text) > 0
-              THEN {_strip_sql(f"substr(text, position({_MARK_SQL} IN text) + 14)")} ELSE '' END
+         CASE WHEN position({MARK_SQL} IN text) > 0
+              THEN {strip_sql(f"substr(text, position({MARK_SQL} IN text) + 14)")} ELSE '' END
            AS reference
   FROM instructions WHERE text IS NOT NULL)
-WHERE length(t) > 0 AND length(reference) > 0 AND position({_MARK_SQL} IN t) > 0
+WHERE length(t) > 0 AND length(reference) > 0 AND position({MARK_SQL} IN t) > 0
 ORDER BY t LIMIT 20"""
 
-_WS_NO_NL_SQL = prompts.UNICODE_SPACE_NO_NEWLINE
-_FAR = "1000000000"
-
-
-def _after_header_sql(t: str, header: str) -> str:
-    """Text after the first ``header`` and its white space up to the line end; NULL if absent."""
-    pos = f"position('{header}' IN {t})"
-    return (f"CASE WHEN {pos} > 0 THEN regexp_replace(substr({t}, {pos} + {len(header)}), "
-            f"'^{_WS_NO_NL_SQL}*\\n?', '') END")
-
-
-def _section_body_sql(body: str, ends: tuple[str, ...]) -> str:
-    """Stripped section from ``body`` to the first of ``ends``; '' when it opens with one."""
-    cuts = [f"CASE WHEN position(chr(10) || '{e}' IN {body}) > 0 "
-            f"THEN position(chr(10) || '{e}' IN {body}) ELSE {_FAR} END" for e in ends]
-    end = f"LEAST({', '.join(cuts)})" if len(cuts) > 1 else cuts[0]
-    opens = " OR ".join(f"starts_with({body}, '{e}')" for e in ends)
-    cut = f"CASE WHEN {end} = {_FAR} THEN {body} ELSE substr({body}, 1, {end} - 1) END"
-    return f"CASE WHEN {body} IS NULL THEN '' WHEN {opens} THEN '' ELSE {_strip_sql(cut)} END"
-
-
-def _parse_sql(t: str, mode: str) -> tuple[str, str]:
-    ib = _after_header_sql(t, prompts.INSTRUCTION_HEADER)
-    pb = _after_header_sql(t, prompts.INPUT_HEADER)
-    instruction = _section_body_sql(f"({ib})", (prompts.INPUT_HEADER, prompts.RESPONSE_HEADER))
-    if mode == "serving":
-        instruction = (f"CASE WHEN position('{prompts.INSTRUCTION_HEADER}' IN {t}) = 0 "
-                       f"THEN {_strip_sql(t)} ELSE {instruction} END")
-    return instruction, _section_body_sql(f"({pb})", (prompts.RESPONSE_HEADER,))
-
-
-_PARSE_I, _PARSE_P = _parse_sql("t", "training")
+_PARSE_I, _PARSE_P = parse_sql("t", "training")
 
 PARSE_PROMPTS_SQL = f"""
 SELECT t AS text, {_PARSE_I} AS instruction, {_PARSE_P} AS input
 FROM (SELECT COALESCE(text, '') AS t FROM instructions)"""
 
 _SYS_SQL = prompts.CHAT_SYSTEM_PROMPT.replace("'", "''")
-_MARK_POS = f"position({_MARK_SQL} IN t)"
-_PREFIX_I, _PREFIX_P = _parse_sql("prefix", "training")
+_MARK_POS = f"position({MARK_SQL} IN t)"
+_PREFIX_I, _PREFIX_P = parse_sql("prefix", "training")
 
 _CHAT_SQL = f"""
 chats AS (
@@ -273,9 +214,9 @@ chats AS (
       FROM (
         SELECT text,
                CASE WHEN {_MARK_POS} > 0 THEN substr(t, 1, {_MARK_POS} - 1) ELSE t END AS prefix,
-               CASE WHEN {_MARK_POS} > 0 THEN {_strip_sql(f"substr(t, {_MARK_POS} + 14)")} ELSE '' END
+               CASE WHEN {_MARK_POS} > 0 THEN {strip_sql(f"substr(t, {_MARK_POS} + 14)")} ELSE '' END
                  AS response
-        FROM (SELECT text, {_strip_sql('text')} AS t FROM instructions WHERE text IS NOT NULL)))))"""
+        FROM (SELECT text, {strip_sql('text')} AS t FROM instructions WHERE text IS NOT NULL)))))"""
 
 CHAT_MESSAGES_SQL = "WITH " + _CHAT_SQL + "\nSELECT text, messages FROM chats"
 
@@ -283,6 +224,6 @@ RENDER_CHAT_SQL = "WITH " + _CHAT_SQL + f"""
 SELECT messages,
        array_to_string(list_transform(messages, lambda m:
          CASE m.role WHEN 'user' THEN '### Instruction:' || chr(10) || m.content
-                     WHEN 'assistant' THEN {_MARK_SQL} || m.content || chr(10) || '{prompts.END_OF_TURN}'
+                     WHEN 'assistant' THEN {MARK_SQL} || m.content || chr(10) || '{prompts.END_OF_TURN}'
                      ELSE m.content END), '') AS rendered
 FROM chats"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import classify
+from tessera.plans.sql_text import strip_sql
 from tessera.session import new_work_folder
 from tessera.sources.tables import read_table
 
@@ -206,15 +207,10 @@ def spell_classifier_comparison(spark: SparkSession, folder: str, output: str |
 
 # --- Equivalent SQL (DuckDB dialect) ----------------------------------------------------
 
-def _strip_sql(x: str) -> str:
-    from tessera.functions.text import STRIP_PATTERN
-    return f"regexp_replace({x}, '{STRIP_PATTERN}', '', 'g')"
-
-
 _LABELS_SQL = f"""
 labels AS (
   SELECT id,
-         CAST(COALESCE({_strip_sql('name')} = '{classify.POSITIVE_CLASS}', false) AS INTEGER) AS label,
+         CAST(COALESCE({strip_sql('name')} = '{classify.POSITIVE_CLASS}', false) AS INTEGER) AS label,
          CAST(mana_cost AS DOUBLE) AS x1, CAST(damage AS DOUBLE) AS x2
   FROM (SELECT DISTINCT id, name, mana_cost, damage FROM spells)
 ),

@@ -7,9 +7,11 @@ Readers only name the columns they need so the scan prunes the rest.
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def table_path(folder: str, name: str) -> str:
@@ -30,10 +32,6 @@ def simple_schema(ddl: str):
     Supports the scalar types the tables use: bigint, int, double, string,
     boolean, timestamp and decimal(p,s).
     """
-    import re
-
-    from pyspark.sql import types as T
-
     simple = {"bigint": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(),
               "string": T.StringType(), "boolean": T.BooleanType(),
               "timestamp": T.TimestampType()}
