@@ -104,19 +104,31 @@ def rouge_l_by(pairs: DataFrame, group: str, prediction: str, reference: str) ->
 
 
 def generation_report(replies: DataFrame) -> DataFrame:
-    """Per model: samples, ROUGE-L, chrF++, refusal rate and mean completion length."""
+    """Per model: samples, ROUGE-L, chrF++, refusal rate and mean completion length.
+
+    One pass: each reply is parsed and cleaned once, its pair statistics are
+    computed in the same projection, and a single aggregate per model combines
+    them (partial sums before the shuffle).
+    """
+    n_stats = 3 * (textmetrics.CHAR_ORDER + textmetrics.WORD_ORDER)
     done = with_completions(replies).select(
-        "model", "reference", "completion", is_refusal("completion").alias("_refusal")
+        "model",
+        rouge_l_column("completion", "reference").alias("_f"),
+        _chrf_stats_udf(or_empty("completion"), or_empty("reference")).alias("_s"),
+        is_refusal("completion").cast("double").alias("_refusal"),
+        F.length(or_empty("completion")).alias("_chars"),
     )
-    rouge = rouge_l_by(done, "model", "completion", "reference").drop("n_pairs")
-    chrf = chrf_by(done, "model", "completion", "reference").drop("n_pairs")
-    basic = done.groupBy("model").agg(
+    sums = done.groupBy("model").agg(
         F.count(F.lit(1)).alias("n_samples"),
-        F.avg(F.col("_refusal").cast("double")).alias("refusal_rate"),
-        F.avg(F.length(or_empty("completion"))).alias("avg_gen_chars"),
+        F.avg("_f").alias("rouge_l"),
+        F.avg("_refusal").alias("refusal_rate"),
+        F.avg("_chars").alias("avg_gen_chars"),
+        *(F.sum(F.col("_s")[i]).alias(f"_s{i}") for i in range(n_stats)),
     )
-    return basic.join(rouge, "model").join(chrf, "model").select(
-        "model", "n_samples", "rouge_l", "chrf", "refusal_rate", "avg_gen_chars"
+    return sums.select(
+        "model", "n_samples", "rouge_l",
+        chrf_from_sums([F.col(f"_s{i}") for i in range(n_stats)]).alias("chrf"),
+        "refusal_rate", "avg_gen_chars",
     )
 
 

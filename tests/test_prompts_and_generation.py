@@ -118,3 +118,15 @@ def test_retry_keeps_every_reply(spark):
     rows = out.collect()
     assert len(rows) == spark.read.parquet(f"{data_folder('sf0.001')}/replies.parquet").count()
     assert {r["attempts"] for r in rows} <= {1, 2}
+
+
+def test_report_agrees_with_the_single_metric_jobs(spark):
+    folder = data_folder("sf0.01")
+    report = {r["model"]: r for r in replies_jobs.generation_report(spark, folder).collect()}
+    rouge = {r["model"]: r for r in replies_jobs.rouge_l(spark, folder).collect()}
+    chrf = {r["model"]: r for r in replies_jobs.chrf(spark, folder).collect()}
+    assert set(report) == set(rouge) == set(chrf)
+    for m, r in report.items():
+        assert r["rouge_l"] == pytest.approx(rouge[m]["rouge_l"])
+        assert r["chrf"] == pytest.approx(chrf[m]["chrf"])
+        assert r["n_samples"] == rouge[m]["n_pairs"]
