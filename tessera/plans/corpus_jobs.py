@@ -16,69 +16,84 @@ def load_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus rows with character lengths, word counts and whether there is input."""
     return corpus.text_lengths(load_corpus(spark, folder))
 
 
 def nonblank_filter(spark: SparkSession, folder: str, column: str = "text",
                     complement: bool = False) -> DataFrame:
+    """Corpus rows whose ``column`` is neither NULL nor blank (or, with ``complement``, the rest)."""
     return corpus.nonblank_filter(load_corpus(spark, folder), column, complement)
 
 
 def corpus_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row corpus profile: rows, duplicated instructions, empty-input share, length quantiles."""
     return corpus.corpus_summary(load_corpus(spark, folder))
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Instruction values occurring at least twice, with their count."""
     return corpus.duplicate_groups(read_table(spark, folder, "instructions", ["instruction"]))
 
 
 def length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Output lengths in bins of 50 characters, above the approximate 99th percentile dropped."""
     return corpus.length_histogram(read_table(spark, folder, "instructions", ["output"]))
 
 
 def top_words(spark: SparkSession, folder: str, top_n: int = 25) -> DataFrame:
+    """The ``top_n`` most frequent lower-cased instruction words."""
     return corpus.top_words(read_table(spark, folder, "instructions", ["instruction"]), top_n=top_n)
 
 
 def seeded_sample(spark: SparkSession, folder: str, n: int | None = 5000, seed: int = 42
                   ) -> DataFrame:
+    """A reproducible sample of at most ``n`` non-blank texts."""
     return corpus.seeded_sample(read_table(spark, folder, "instructions", ["text"]), n, seed)
 
 
 def random_split(spark: SparkSession, folder: str, test_frac: float = 0.1, seed: int = 42
                  ) -> DataFrame:
+    """The seeded sample split into train and eval by a hash draw."""
     sample = seeded_sample(spark, folder, 5000, seed)
     return corpus.random_split(sample, test_frac, seed)
 
 
 def build_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """The formatted instruction prompt of every corpus row."""
     return prompts.build_prompts(read_table(spark, folder, "instructions", ["instruction", "input"]))
 
 
 def parse_prompts(spark: SparkSession, folder: str, mode: str = "training") -> DataFrame:
+    """Instruction and input recovered from each formatted corpus text."""
     return prompts.parse_prompts(read_table(spark, folder, "instructions", ["text"]), mode)
 
 
 def generation_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """The generation prompt of each row: its text through the first response header."""
     return prompts.generation_prompts(
         read_table(spark, folder, "instructions", ["instruction", "input", "text"]))
 
 
 def extract_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The stripped answer after the first response header of each text."""
     return prompts.extract_responses(read_table(spark, folder, "instructions", ["text"]))
 
 
 def eval_pairs(spark: SparkSession, folder: str, max_samples: int = 20) -> DataFrame:
+    """Up to ``max_samples`` (prompt, reference) pairs with both sides non-blank."""
     return prompts.eval_pairs(
         read_table(spark, folder, "instructions", ["instruction", "input", "text"]), max_samples)
 
 
 def chat_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each corpus text as a system, user and (if answered) assistant transcript."""
     return prompts.chat_messages(read_table(spark, folder, "instructions", ["text"]))
 
 
 def render_chat(spark: SparkSession, folder: str, bos: str = "",
                 add_generation_header: bool = False) -> DataFrame:
+    """Chat transcripts flattened into training text with role headers and end-of-turn tokens."""
     return prompts.render_chat(chat_messages(spark, folder), bos, add_generation_header)
 
 

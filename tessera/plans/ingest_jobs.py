@@ -124,12 +124,14 @@ def csv_export(spark: SparkSession, folder: str, output: str | None = None, sep:
 
 
 def rating_constraint_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations and share of each ratings source rule."""
     ratings = read_table(spark, folder, "ratings", [USER, ITEM, RATING, TS])
     movies = read_table(spark, folder, "movies", [ITEM])
     return quality.rating_constraint_report(ratings, movies)
 
 
 def conform_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratings table conformed to (user_id, item_id, rating, ts)."""
     return quality.conform_columns(read_table(spark, folder, "ratings"), quality.RATINGS_SPEC)
 
 

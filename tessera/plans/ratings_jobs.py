@@ -25,39 +25,48 @@ def _movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def interaction_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: users, films, ratings, rating range, mean, deviation, density, ratings per user."""
     return profile.interaction_summary(load_valid_ratings(spark, folder), _movies(spark, folder))
 
 
 def user_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Smallest, largest and mean number of valid ratings per user."""
     return profile.user_activity(load_valid_ratings(spark, folder))
 
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of valid ratings at each rating value, ascending."""
     return profile.rating_distribution(load_valid_ratings(spark, folder))
 
 
 def activity_buckets(spark: SparkSession, folder: str, cap: int = 200) -> DataFrame:
+    """Users per rating count, counts above ``cap`` pooled into '<cap>+'."""
     return profile.activity_buckets(load_valid_ratings(spark, folder), cap)
 
 
 def top_films(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ten films with the most valid ratings, with mean rating and title."""
     return profile.top_films(load_valid_ratings(spark, folder), _movies(spark, folder), n)
 
 
 def top_genres(spark: SparkSession, folder: str, n: int = 12) -> DataFrame:
+    """The ``n`` most frequent genre tags of the catalog, exactly as written."""
     return profile.top_genres(read_table(spark, folder, "movies", ["movieId", "genres"]), n)
 
 
 def user_item_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user the ascending array of validly rated films and their number."""
     return profile.user_item_sets(load_valid_ratings(spark, folder))
 
 
 def user_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid ratings of the users named in the top-K request batch."""
     requests = read_table(spark, folder, "topk_requests", ["userId"])
     return recommend.user_history(load_valid_ratings(spark, folder), requests)
 
 
 def enrich_films(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid ratings with each film's title and genre tags."""
     return profile.enrich_films(load_valid_ratings(spark, folder), _movies(spark, folder))
 
 
@@ -71,10 +80,12 @@ def exclude_seen(spark: SparkSession, folder: str, depth: int = 100) -> DataFram
 
 
 def temporal_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's earliest 80 percent of valid ratings are train, the rest test."""
     return recommend.temporal_split(load_valid_ratings(spark, folder))
 
 
 def top_k_per_user(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Each user's ``k`` best-rated films (then newer, then smaller id)."""
     return recommend.top_k_per_user(load_valid_ratings(spark, folder), k)
 
 
@@ -88,20 +99,24 @@ def split_for_reuse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_hits(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Each user's top-10 unseen popular films, flagged when in the user's test ratings."""
     return recommend.popularity_hits(split_for_reuse(spark, folder), k=k)
 
 
 def precision_at_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Running precision at every hit of each user's popularity top-10."""
     return recommend.precision_at_hits(flag_hits(spark, folder))
 
 
 def ranking_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall, MAP, hit rate and coverage of popularity lists at K = 5 and 10."""
     flags = recommend.popularity_hits(split_for_reuse(spark, folder), k=10)
     catalog = read_table(spark, folder, "movies", ["movieId"]).agg(F.count(F.lit(1))).scalar()
     return recommend.ranking_metrics(flags, catalog, ks=(5, 10))
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """RMSE, MAE and R-squared of film-mean predictions on the test split."""
     split = split_for_reuse(spark, folder)
     return recommend.regression_metrics(recommend.film_mean_predictions(split))
 

@@ -22,6 +22,7 @@ def _inputs(spark: SparkSession, folder: str):
 
 
 def run_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Finished runs per experiment, newest first, with the latest value of each metric."""
     runs, metrics = _inputs(spark, folder)
     return selection.run_leaderboard(runs, metrics)
 

@@ -29,6 +29,7 @@ def _split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def binary_label(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per spell: lightning label and the two features as doubles."""
     return classify.binary_labels(load_spells(spark, folder))
 
 
@@ -59,10 +60,12 @@ def class_profile(spark: SparkSession, folder: str, bins: int = 15) -> DataFrame
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    """A 25 percent holdout per class, ordered by the MD5 of the spell id."""
     return _split(spark, folder).select("id", "label", "split")
 
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
+    """Z-scores of both features with train mean and population deviation."""
     return classify.standardize(_split(spark, folder)).select("id", "split", "label", "z1", "z2")
 
 
@@ -72,32 +75,38 @@ def _holdout_probs(scored: DataFrame) -> DataFrame:
 
 
 def logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout probabilities of L2 logistic regression (C = 1) on z-scores."""
     z = classify.standardize(_split(spark, folder))
     model = classify.fit_logistic(z)
     return _holdout_probs(classify.score_model(model, z, ("z1", "z2")))
 
 
 def decision_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout probabilities of a depth-4 Gini tree."""
     split = _split(spark, folder)
     return _holdout_probs(classify.score_model(classify.fit_tree(split), split))
 
 
 def random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout probabilities of a 50-tree forest grown to full depth."""
     split = _split(spark, folder)
     return _holdout_probs(classify.score_model(classify.fit_forest(split), split))
 
 
 def knn_classify(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-nearest-neighbour vote of train spells for each holdout spell."""
     z = classify.standardize(_split(spark, folder))
     return classify.knn_scores(z).select("id", "label", "score", "prediction")
 
 
 def rbf_svm(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout probabilities of a Gaussian-kernel SVM approximation."""
     z = classify.standardize(_split(spark, folder))
     return _holdout_probs(classify.score_rbf_svm(classify.fit_rbf_svm(z), z))
 
 
 def linear_discriminant(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout probabilities of linear discriminant analysis with class-share priors."""
     split = _split(spark, folder)
     return _holdout_probs(classify.score_lda(classify.fit_lda(split), split))
 
