@@ -8,12 +8,19 @@ so arrival order never matters.  In update mode each micro-batch emits only
 the keys it changed; ``foreachBatch`` writes them to a folder named by the
 batch id, overwriting on replay, so a restart from the checkpoint neither
 loses nor repeats a change.  The current table is the latest change per key.
+
+``compact`` folds the change sets into a new base version named by the last
+batch it covers; readers take the newest base plus the later change sets, so
+the table reads the same before and after a compaction.  Run it between
+triggers (for example after an ``availableNow`` run), not while a batch is
+being written.
 """
 
 from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,12 +65,56 @@ def start_upsert(spark: SparkSession, source: str, movies: DataFrame, target: st
     return writer.start(), quarantine.start()
 
 
+_ROW_SCHEMA = "userId bigint, movieId bigint, rating double, timestamp bigint"
+
+
+def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _newest_base(spark: SparkSession, target: str) -> tuple[DataFrame | None, int]:
+    base = _read_or_none(spark, posixpath.join(target, "base"), _ROW_SCHEMA + ", through int")
+    through = base.agg(F.max("through")).first()[0] if base is not None else None
+    if through is None:
+        return None, -1
+    return base.where(F.col("through") == through).select(USER, ITEM, RATING, TS), through
+
+
+def _changes_after(spark: SparkSession, target: str, through: int) -> DataFrame | None:
+    changes = _read_or_none(spark, posixpath.join(target, "changes"), _ROW_SCHEMA + ", batch int")
+    if changes is None:
+        return None
+    return changes.where(F.col("batch") > through).select(USER, ITEM, RATING, TS)
+
+
 def current_table(spark: SparkSession, target: str) -> DataFrame:
-    """The upserted table: the latest (timestamp, rating) change of every key."""
-    changes = spark.read.schema(
-        "userId bigint, movieId bigint, rating double, timestamp bigint"
-    ).parquet(posixpath.join(target, "changes"))
-    return latest_per_pair(changes.select(USER, ITEM, RATING, TS))
+    """The upserted table: the latest (timestamp, rating) of every key, base plus changes."""
+    base, through = _newest_base(spark, target)
+    changes = _changes_after(spark, target, through)
+    parts = [p for p in (base, changes) if p is not None]
+    if not parts:
+        return spark.createDataFrame([], _ROW_SCHEMA)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return latest_per_pair(rows)
+
+
+def compact(spark: SparkSession, target: str) -> int | None:
+    """Write the current table as a new base version; returns the last batch it covers."""
+    _, through = _newest_base(spark, target)
+    changes = _read_or_none(spark, posixpath.join(target, "changes"), _ROW_SCHEMA + ", batch int")
+    last = changes.agg(F.max("batch")).first()[0] if changes is not None else None
+    if last is None or last <= through:
+        return None
+    base, _ = _newest_base(spark, target)
+    newer = changes.where((F.col("batch") > through) & (F.col("batch") <= last)).select(
+        USER, ITEM, RATING, TS)
+    rows = newer if base is None else base.unionByName(newer)
+    latest_per_pair(rows).write.mode("overwrite").parquet(
+        posixpath.join(target, "base", f"through={last}"))
+    return last
 
 
 def ratings_incremental_upsert(spark: SparkSession, folder: str, output: str | None = None
@@ -75,6 +126,7 @@ def ratings_incremental_upsert(spark: SparkSession, folder: str, output: str | N
                            posixpath.join(root, "table"), posixpath.join(root, "checkpoints"))
     for q in queries:
         q.awaitTermination()
+    compact(spark, posixpath.join(root, "table"))
     return current_table(spark, posixpath.join(root, "table"))
 
 

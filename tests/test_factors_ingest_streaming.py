@@ -88,6 +88,11 @@ def test_upsert_survives_restart(spark, tmp_path):
         part.write.parquet(os.path.join(source, f"part{i}"))
         for q in upsert.start_upsert(spark, os.path.join(source, "*"), movies, target, ckpt):
             q.awaitTermination()
+        if i == 1:
+            before = upsert.current_table(spark, target)
+            assert upsert.compact(spark, target) is not None
+            after = upsert.current_table(spark, target)
+            assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
     got = upsert.current_table(spark, target)
     con = duck(folder)
     assert_same(got, con, upsert.RATINGS_INCREMENTAL_UPSERT_SQL)
