@@ -134,6 +134,18 @@ def generation_report(replies: DataFrame) -> DataFrame:
 
 # --- Batch generation ----------------------------------------------------------------
 
+# Decoding settings passed to every generate call: greedy by default, with a
+# repetition penalty and no repeated trigram; temperature and top-p apply when
+# sampling is switched on.
+GENERATION_DEFAULTS = {
+    "max_new_tokens": 80,
+    "do_sample": False,
+    "repetition_penalty": 1.15,
+    "no_repeat_ngram_size": 3,
+    "temperature": 0.7,
+    "top_p": 0.9,
+}
+
 class EchoInstructionModel:
     """Baseline generator: answers every prompt with its own instruction section.
 
@@ -141,7 +153,7 @@ class EchoInstructionModel:
     stand-in wherever a job's plumbing is exercised without a trained model.
     """
 
-    def generate(self, prompts: list[str], max_new_tokens: int = 80) -> list[str]:
+    def generate(self, prompts: list[str], max_new_tokens: int = 80, **_settings) -> list[str]:
         out = []
         for p in prompts:
             body = p.split("### Instruction:", 1)[-1].split("### Response:", 1)[0]
@@ -155,17 +167,21 @@ def batch_generate(
     prompt_col: str = "prompt",
     out_col: str = "generated",
     max_new_tokens: int = 80,
+    settings: dict | None = None,
     max_attempts: int = 5,
     backoff_seconds: float = 0.5,
     batch_size: int = 64,
 ) -> DataFrame:
     """Apply ``model_factory()`` (built once per task) to a prompt column.
 
-    The model must offer ``generate(list_of_prompts, max_new_tokens=...)``.  A
+    The model must offer ``generate(list_of_prompts, **settings)``; the settings
+    are ``GENERATION_DEFAULTS`` updated by ``settings`` and ``max_new_tokens``,
+    and are always passed, so the requested length is never dropped.  A
     failing batch is retried with exponential back-off up to ``max_attempts``
     times before the task fails (and Spark's own task retry takes over).
     """
     schema = StructType(list(df.schema.fields) + [StructField(out_col, StringType())])
+    decoding = {**GENERATION_DEFAULTS, **(settings or {}), "max_new_tokens": max_new_tokens}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = model_factory()
@@ -176,7 +192,7 @@ def batch_generate(
                 chunk = prompts_[start:start + batch_size]
                 for attempt in range(max_attempts):
                     try:
-                        outs += list(model.generate(chunk, max_new_tokens=max_new_tokens))
+                        outs += list(model.generate(chunk, **decoding))
                         break
                     except Exception:
                         if attempt + 1 == max_attempts:

@@ -59,7 +59,7 @@ def test_generation_retries_a_flaky_model(spark):
         def __init__(self):
             self.calls = 0
 
-        def generate(self, batch, max_new_tokens=80):
+        def generate(self, batch, max_new_tokens=80, **settings):
             self.calls += 1
             if self.calls == 1:
                 raise RuntimeError("transient")

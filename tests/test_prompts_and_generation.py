@@ -111,7 +111,7 @@ def test_generation_report_per_model(spark):
 def test_retry_keeps_every_reply(spark):
     class RefusingOnce:
         """A made-up model that refuses plain prompts and answers chat prompts."""
-        def generate(self, batch, max_new_tokens=80):
+        def generate(self, batch, max_new_tokens=80, **settings):
             return ["I'm sorry" if "### Instruction:\n" in p and "<|EOT|>" not in p
                     and not p.rstrip().endswith("### Response:") else "fine" for p in batch]
     out = replies_jobs.retry_refusals(spark, data_folder("sf0.001"), RefusingOnce)
