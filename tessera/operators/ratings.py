@@ -9,6 +9,8 @@ the greatest rating.  The rating becomes a double equal to the decimal value.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,9 @@ USER, ITEM, RATING, TS = "userId", "movieId", "rating", "timestamp"
 
 
 def rating_in_range(rating: Column) -> Column:
-    return rating.isNotNull() & (rating >= F.lit(RATING_MIN)) & (rating <= F.lit(RATING_MAX))
+    # Decimal bounds keep a DECIMAL column uncast, so the test reaches the Parquet scan.
+    low, high = F.lit(Decimal(str(RATING_MIN))), F.lit(Decimal(str(RATING_MAX)))
+    return rating.isNotNull() & (rating >= low) & (rating <= high)
 
 
 def latest_per_pair(df: DataFrame, user: str = USER, item: str = ITEM) -> DataFrame:
@@ -37,9 +41,11 @@ def latest_per_pair(df: DataFrame, user: str = USER, item: str = ITEM) -> DataFr
 
 def valid_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """userId, movieId, rating (double), timestamp: one row per rated pair."""
-    in_range = ratings.select(
+    # The range test runs on the stored column, so Parquet row groups outside
+    # it are skipped by the scan; the cast to double comes after.
+    in_range = ratings.where(rating_in_range(F.col(RATING))).select(
         USER, ITEM, F.col(RATING).cast("double").alias(RATING), TS
-    ).where(rating_in_range(F.col(RATING)))
+    )
     deduped = latest_per_pair(in_range)
     # Semi join: the catalog side only contributes its key column; Spark
     # broadcasts it when its measured size is under the threshold, otherwise
