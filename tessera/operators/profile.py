@@ -118,3 +118,20 @@ def enrich_films(vr: DataFrame, movies: DataFrame) -> DataFrame:
     """Attach title and genre tags (split on '|', NULL stays NULL) to each rating."""
     catalog = movies.select(ITEM, "title", F.split(F.col("genres"), r"\|").alias("genres"))
     return vr.join(catalog, ITEM, "inner").select(USER, ITEM, RATING, "title", "genres")
+
+
+def genre_rating_profile(vr: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per genre tag: rated films, ratings and mean rating of the valid ratings.
+
+    Ratings are first reduced per film (count and sum, map-side combined), so
+    the join to the tags carries one row per film and tag rather than one per
+    rating; a blockbuster film costs no more than any other.
+    """
+    per_film = vr.groupBy(ITEM).agg(F.count(F.lit(1)).alias("_n"), F.sum(RATING).alias("_s"))
+    tags = genre_tags(movies)
+    joined = per_film.join(tags, ITEM, "inner")
+    return joined.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("n_films"),
+        F.sum("_n").alias("n_ratings"),
+        (F.sum("_s") / F.sum("_n")).alias("mean_rating"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import profile, recommend
-from tessera.operators.ratings import valid_ratings
+from tessera.operators.ratings import quarantine_reason, valid_ratings
 from tessera.session import persist_for_reuse
 from tessera.sources.tables import read_table
 
@@ -54,6 +54,22 @@ def top_genres(spark: SparkSession, folder: str, n: int = 12) -> DataFrame:
     return profile.top_genres(read_table(spark, folder, "movies", ["movieId", "genres"]), n)
 
 
+def genre_rating_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rated films, ratings and mean rating per genre tag (a film counts once per tag written)."""
+    return profile.genre_rating_profile(
+        load_valid_ratings(spark, folder), read_table(spark, folder, "movies", ["movieId", "genres"]))
+
+
+def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rating rows per outcome: valid, or the first rule they break."""
+    ratings = read_table(spark, folder, "ratings", RATING_COLS)
+    known = read_table(spark, folder, "movies", ["movieId"]).distinct().withColumn(
+        "_known", F.lit(True))
+    tagged = ratings.join(known, "movieId", "left").select(
+        F.coalesce(quarantine_reason(F.col("_known").isNotNull()), F.lit("valid")).alias("reason"))
+    return tagged.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def user_item_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Per user the ascending array of validly rated films and their number."""
     return profile.user_item_sets(load_valid_ratings(spark, folder))
@@ -278,3 +294,17 @@ SELECT SQRT(AVG((prediction - rating) ^ 2)) AS rmse, AVG(ABS(prediction - rating
             THEN 1 - SUM((prediction - rating) ^ 2) / (VAR_POP(rating) * COUNT(*)) END AS r2,
        COUNT(*) AS n
 FROM pairs"""
+
+GENRE_RATING_PROFILE_SQL = "WITH " + VALID_RATINGS_SQL + """,
+per_film AS (SELECT movieId, COUNT(*) AS n, SUM(rating) AS s FROM vr GROUP BY movieId),
+tags AS (SELECT movieId, unnest(string_split(genres, '|')) AS tag FROM movies WHERE genres IS NOT NULL)
+SELECT tag, COUNT(*) AS n_films, SUM(n) AS n_ratings, SUM(s) / SUM(n) AS mean_rating
+FROM per_film JOIN tags USING (movieId) GROUP BY tag"""
+
+QUARANTINE_REASONS_SQL = """
+SELECT CASE WHEN rating IS NULL THEN 'rating_null'
+            WHEN rating < 0.5 OR rating > 5.0 THEN 'rating_range'
+            WHEN movieId NOT IN (SELECT movieId FROM movies) THEN 'movie_missing'
+            ELSE 'valid' END AS reason,
+       COUNT(*) AS n_rows
+FROM ratings GROUP BY 1"""

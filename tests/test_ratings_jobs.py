@@ -11,7 +11,7 @@ QUERIES = [
     "interaction_summary", "user_activity", "rating_distribution", "activity_buckets", "top_films",
     "top_genres", "user_item_sets", "user_history", "enrich_films", "exclude_seen",
     "temporal_split", "top_k_per_user", "flag_hits", "precision_at_hits", "ranking_metrics",
-    "regression_metrics",
+    "regression_metrics", "genre_rating_profile", "quarantine_reasons",
 ]
 
 
