@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import strip
 from tessera.operators.sequence import positions_within, running_totals
-from tessera.session import cut_lineage, persist_for_reuse
+from tessera.session import cut_lineage, persist_for_reuse, spread_for_fit
 
 # The positive class name and the negative class name shown in predictions.
 POSITIVE_CLASS = "Молния"
@@ -67,16 +67,21 @@ def stratified_split(sl: DataFrame, share: float = HOLDOUT_SHARE) -> DataFrame:
 
 
 def standardize(split: DataFrame, features=FEATURES, out=("z1", "z2")) -> DataFrame:
-    """Z-scores with train mean and population deviation (a deviation of 0 counts as 1)."""
+    """Z-scores with train mean and population deviation (a deviation of 0 counts as 1).
+
+    The four moments are fitted on the train rows (one aggregate; only the
+    numbers reach the driver) and applied as literals, like any fitted model.
+    """
     train = split.where(F.col("split") == "train")
-    moments = train.agg(F.struct(*(
-        [F.avg(f).alias(f"m_{f}") for f in features]
-        + [F.stddev_pop(f).alias(f"s_{f}") for f in features]))).scalar()
+    moments = train.agg(
+        *[F.avg(f).alias(f"m_{f}") for f in features],
+        *[F.stddev_pop(f).alias(f"s_{f}") for f in features]).first()
     cols = []
     for f, o in zip(features, out):
-        sd = moments[f"s_{f}"]
-        sd = F.when(sd.isNull() | (sd == 0), F.lit(1.0)).otherwise(sd)
-        cols.append(((F.col(f) - moments[f"m_{f}"]) / sd).alias(o))
+        mean, sd = moments[f"m_{f}"], moments[f"s_{f}"]
+        mean = 0.0 if mean is None else mean
+        sd = 1.0 if not sd else sd
+        cols.append(((F.col(f) - F.lit(mean)) / F.lit(sd)).alias(o))
     return split.select("*", *cols)
 
 
@@ -94,7 +99,7 @@ def with_prediction(df: DataFrame, score: str = "prob") -> DataFrame:
 
 def fit_logistic(z: DataFrame, inputs=("z1", "z2")):
     """L2 logistic regression with C = 1: 0.5 |w|^2 + sum of log-losses."""
-    train = persist_for_reuse(_assembled(z.where(F.col("split") == "train"), inputs))
+    train = spread_for_fit(_assembled(z.where(F.col("split") == "train"), inputs))
     n = train.count()
     lr = LogisticRegression(regParam=1.0 / max(n, 1), elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=300, tol=1e-9)
@@ -104,14 +109,14 @@ def fit_logistic(z: DataFrame, inputs=("z1", "z2")):
 
 
 def fit_tree(split: DataFrame, depth: int = 4):
-    train = persist_for_reuse(_assembled(split.where(F.col("split") == "train"), FEATURES))
+    train = spread_for_fit(_assembled(split.where(F.col("split") == "train"), FEATURES))
     model = DecisionTreeClassifier(maxDepth=depth, impurity="gini", seed=SEED, maxBins=256).fit(train)
     train.unpersist()
     return model
 
 
 def fit_forest(split: DataFrame, trees: int = 50):
-    train = persist_for_reuse(_assembled(split.where(F.col("split") == "train"), FEATURES))
+    train = spread_for_fit(_assembled(split.where(F.col("split") == "train"), FEATURES))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=30, impurity="gini", seed=SEED,
                                     bootstrap=True, featureSubsetStrategy="sqrt", maxBins=256,
                                     minInstancesPerNode=1, checkpointInterval=10)
@@ -172,7 +177,7 @@ def score_lda(model: dict, df: DataFrame) -> DataFrame:
 def fit_rbf_svm(z: DataFrame, inputs=("z1", "z2"), n_features: int = 64) -> dict:
     """Approximate a Gaussian-kernel SVM: random Fourier features (Rahimi and Recht
     2007) with gamma = 1 / (d * Var(X)), a linear SVM, then Platt calibration."""
-    train = persist_for_reuse(z.where(F.col("split") == "train"))
+    train = spread_for_fit(z.where(F.col("split") == "train"))
     d = len(inputs)
     var = train.select(F.explode(F.array(*inputs)).alias("v")).agg(F.var_pop("v")).first()[0] or 1.0
     gamma = 1.0 / (d * var) if var > 0 else 1.0
@@ -193,7 +198,8 @@ def fit_rbf_svm(z: DataFrame, inputs=("z1", "z2"), n_features: int = 64) -> dict
     return model
 
 
-def _rff(model: dict, df: DataFrame) -> DataFrame:
+def _features(model: dict) -> list[Column]:
+    """The random Fourier features sqrt(2/D) cos(w . x + b) as column expressions."""
     scale = math.sqrt(2.0 / len(model["b"]))
     cols = []
     for wi, bi in zip(model["w"], model["b"]):
@@ -201,19 +207,19 @@ def _rff(model: dict, df: DataFrame) -> DataFrame:
         for f, wv in zip(model["inputs"], wi):
             proj = proj + F.col(f) * F.lit(float(wv))
         cols.append(F.cos(proj) * scale)
-    return VectorAssembler(inputCols=[f"_rff{i}" for i in range(len(cols))], outputCol="rff").transform(
-        df.select("*", *(c.alias(f"_rff{i}") for i, c in enumerate(cols)))
-    ).drop(*[f"_rff{i}" for i in range(len(cols))])
+    return cols
+
+
+def _rff(model: dict, df: DataFrame) -> DataFrame:
+    names = [f"_rff{i}" for i in range(len(model["b"]))]
+    projected = df.select("*", *(c.alias(n) for c, n in zip(_features(model), names)))
+    return VectorAssembler(inputCols=names, outputCol="rff").transform(projected).drop(*names)
 
 
 def score_rbf_svm(model: dict, df: DataFrame) -> DataFrame:
-    scale = math.sqrt(2.0 / len(model["b"]))
     margin = F.lit(float(model["svm_intercept"]))
-    for (wi, bi), c in zip(zip(model["w"], model["b"]), model["svm_coef"]):
-        proj = F.lit(float(bi))
-        for f, wv in zip(model["inputs"], wi):
-            proj = proj + F.col(f) * F.lit(float(wv))
-        margin = margin + F.cos(proj) * F.lit(scale * float(c))
+    for feature, c in zip(_features(model), model["svm_coef"]):
+        margin = margin + feature * F.lit(float(c))
     logit = F.lit(model["platt_intercept"]) + margin * F.lit(model["platt_coef"])
     return df.withColumn("prob", 1.0 / (1.0 + F.exp(-logit)))
 

@@ -8,6 +8,7 @@ local mode and nothing is configured.
 
 from __future__ import annotations
 
+import math
 import posixpath
 import tempfile
 import uuid
@@ -55,3 +56,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def persist_for_reuse(df: DataFrame) -> DataFrame:
     """Keep ``df`` for repeated passes (iterative fits); spills rather than fails."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def spread_for_fit(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
+    """Persist a training table in partitions sized for iterative fits.
+
+    Each pass of an iterative fit launches one task per partition, so a small
+    table fits fastest in few partitions and a large one needs many.  The
+    table is counted and round-robin repartitioned to about
+    ``rows_per_partition`` rows per partition (one shuffle of the training
+    rows), then persisted for the passes.
+    """
+    rows = df.count()
+    return persist_for_reuse(df.repartition(max(1, math.ceil(rows / rows_per_partition))))

@@ -71,3 +71,10 @@ def test_best_run_uses_first_available_metric(spark):
     ).withColumn("start_time", F.to_timestamp("start_time"))
     best = selection.best_runs(board).first()
     assert (best["run_id"], best["metric"]) == ("r1", "test_f1")
+
+
+def test_kernel_machine_probabilities(spark):
+    pred = spells_jobs.rbf_svm(spark, data_folder("sf0.01"))
+    assert pred.where((F.col("prob") < 0) | (F.col("prob") > 1)).count() == 0
+    auc = classify.roc_points(pred.withColumnRenamed("prob", "score")).first()["auc"]
+    assert auc > 0.5
