@@ -78,3 +78,22 @@ def test_kernel_machine_probabilities(spark):
     assert pred.where((F.col("prob") < 0) | (F.col("prob") > 1)).count() == 0
     auc = classify.roc_points(pred.withColumnRenamed("prob", "score")).first()["auc"]
     assert auc > 0.5
+
+
+def test_experiments_without_a_choice_are_reported(spark):
+    runs = spark.createDataFrame(
+        [("r1", "e1", "A", "FINISHED", "2024-01-01 00:00:00", None),
+         ("r2", "e2", "B", "FINISHED", "2024-01-02 00:00:00", "B"),
+         ("r3", "e3", "C", "FAILED", "2024-01-03 00:00:00", "C")],
+        "run_id string, experiment string, run_name string, status string, start_time string, "
+        "classifier string").withColumn("start_time", F.to_timestamp("start_time"))
+    metrics = spark.createDataFrame(
+        [("r1", "test_f1", 0.7, 0, "2024-01-01 00:00:01"),
+         ("r2", "test_f1", float("nan"), 0, "2024-01-02 00:00:01")],
+        "run_id string, key string, value double, step bigint, logged_at string"
+    ).withColumn("logged_at", F.to_timestamp("logged_at"))
+    board = selection.run_leaderboard(runs, metrics)
+    errors = {r["experiment"]: r["error"] for r in selection.experiments_without_choice(board, runs).collect()}
+    assert errors == {"e2": "no usable metric", "e3": "no finished run"}
+    best = {r["experiment"]: r["run_id"] for r in selection.best_runs(board).collect()}
+    assert best == {"e1": "r1"}

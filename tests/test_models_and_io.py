@@ -103,3 +103,39 @@ def test_blocked_scores_equal_dot_products(spark):
            for r in top_k_by_factors(wants, users, items).collect()}
     assert got[(1, 1)] == (0, 20.0) and got[(1, 3)] == (2, 18.0)
     assert len([k for k in got if k[0] == 2]) == 10 and got[(2, 1)] == (9, 4.5)
+
+
+def test_snapshot_write_retries_only_transient_errors(spark, tmp_path, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from tessera.sources import snapshots
+
+    real = DataFrameWriter.parquet
+    calls = {"n": 0}
+
+    def flaky(self, path, *args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise OSError("Connection reset by peer")  # made-up transient failure
+        return real(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", flaky)
+    df = spark.range(3)
+    snapshots.write_parquet(df, str(tmp_path / "a"), backoff_seconds=0.01)
+    assert calls["n"] == 2 and spark.read.parquet(str(tmp_path / "a")).count() == 3
+
+    def broken(self, path, *args, **kwargs):
+        raise OSError("Permission denied")  # made-up permanent failure
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", broken)
+    with pytest.raises(OSError):
+        snapshots.write_parquet(df, str(tmp_path / "b"), backoff_seconds=0.01)
+
+
+def test_csv_round_trip_with_another_separator(spark, tmp_path):
+    # Made-up values with separators, quotes, newlines and edge spaces.
+    rows = [("a;b", ' "q" ', "line1\nline2"), (None, "", "x")]
+    df = spark.createDataFrame(rows, "c1 string, c2 string, c3 string")
+    csvio.export_csv(df, str(tmp_path / "out"), sep=";")
+    back = csvio.read_csv_strings(spark, str(tmp_path / "out"), df.columns, sep=";")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
