@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, persist_for_reuse
 
 _SLICE = "_slice"
 _LOCAL = "_local_pos"
@@ -61,6 +61,9 @@ def positions_within(
     """
     if not group_cols:
         return sliced_positions(df, group_cols, order_cols, position_col, size_col)
+    # Measuring the groups is a second pass over ``df``: keep it so the upstream
+    # work (often a deduplicating shuffle) runs once.
+    df = persist_for_reuse(df)
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     hot = sizes.where(F.col("_n") > hot_rows).select(*group_cols).limit(MAX_HOT_GROUPS + 1)
     hot_keys = hot.collect()
