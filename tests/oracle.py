@@ -9,18 +9,13 @@ import os
 import duckdb
 import numpy as np
 
-TABLES = [
-    "movies", "ratings", "instructions", "replies", "spells", "runs", "run_metrics",
-    "user_factors", "item_factors", "topk_requests",
-]
-
-
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
+    for file in sorted(os.listdir(folder)):
+        name, _, kind = file.partition(".")
+        if kind == "parquet":
+            path = os.path.join(folder, file)
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
