@@ -24,16 +24,32 @@ SETS_PER_BLOCK = 256
 _KEYS, _COUNT, _EQUAL, _CANDIDATE = range(4)
 
 
-def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct key with its smallest id, and edges (id, smallest id, is equal) to the others."""
-    order = np.argsort(keys)
-    keys, ids = keys[order], ids[order]
-    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
+def _size_codes(sizes: np.ndarray) -> np.ndarray:
+    """Set sizes on a logarithmic scale in one byte; steps of 5 percent."""
+    return np.minimum(np.log(np.maximum(sizes, 1)) / np.log(1.05), 255).astype(np.uint8)
+
+
+#: Similar sets are at most so many steps apart.
+_SIMILAR_STEPS = 5
+
+
+def _stars(keys: np.ndarray, ids: np.ndarray, codes: np.ndarray):
+    """Link the documents of each key and size code to the smallest of them.
+
+    Returns the distinct keys and codes with their smallest ids, ascending, then the edges of
+    equal-set keys and those of candidate keys.
+    """
+    order = np.lexsort((codes, keys))
+    keys, ids, codes = keys[order], ids[order], codes[order]
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (codes[1:] != codes[:-1])
+    starts = np.flatnonzero(new)
     least = np.minimum.reduceat(ids, starts) if len(keys) else ids
     to = np.repeat(least, np.diff(np.append(starts, len(keys))))
     other = np.flatnonzero(ids != to)
-    edges = np.unique(np.stack([ids[other], to[other], (keys[other] & np.uint64(1)).astype(np.int64)], axis=1), axis=0)
-    return keys[starts], least, edges[edges[:, 2] == 1, :2], edges[edges[:, 2] == 0, :2]
+    equal = (keys[other] & np.uint64(1)).astype(bool)
+    edges = np.stack([ids[other], to[other]], axis=1)
+    return keys[starts], least, codes[starts], np.unique(edges[equal], axis=0), np.unique(edges[~equal], axis=0)
 
 
 def _keyed(width: int, buckets: int):
@@ -51,33 +67,41 @@ def _keyed(width: int, buckets: int):
                     owners.append(len(others) + 1)
             some = np.flatnonzero(counts)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
-            flat, ids, equal, candidates = _stars(flat, np.repeat(doc_ids[some], np.array(owners, dtype=np.int64)))
+            owners = np.array(owners, dtype=np.int64)
+            flat, ids, codes, equal, candidates = _stars(
+                flat, np.repeat(doc_ids[some], owners), np.repeat(_size_codes(counts[some]), owners))
             spread = int(doc_ids[0]) % buckets if len(doc_ids) else 0
-            rows = [(spread, _COUNT, doc_ids.astype(np.int64).tobytes(), counts.tobytes())]
-            rows += [(spread, kind, np.ascontiguousarray(e[:, 0]).tobytes(), np.ascontiguousarray(e[:, 1]).tobytes())
+            rows = [(spread, _COUNT, doc_ids.astype(np.int64).tobytes(), counts.tobytes(), b"")]
+            rows += [(spread, kind, np.ascontiguousarray(e[:, 0]).tobytes(), np.ascontiguousarray(e[:, 1]).tobytes(), b"")
                      for kind, e in ((_EQUAL, equal), (_CANDIDATE, candidates)) if len(e)]
             # Keys ascend, so the keys of a bucket lie together.
             edges = np.searchsorted(flat, np.array([(b << 64) // buckets for b in range(1, buckets)], dtype=np.uint64))
             for bucket, (a, b) in enumerate(zip([0, *edges.tolist()], [*edges.tolist(), len(flat)])):
                 if b > a:
-                    rows.append((bucket, _KEYS, flat[a:b].tobytes(), ids[a:b].astype(np.int64).tobytes()))
+                    rows.append((bucket, _KEYS, flat[a:b].tobytes(), ids[a:b].astype(np.int64).tobytes(), codes[a:b].tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
-                names=["bucket", "kind", "a", "b"])
+                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
+                names=["bucket", "kind", "a", "b", "codes"])
     return run
 
 
 def _meet(table: pa.Table) -> pa.Table:
-    """Within one bucket, link every key's documents to the smallest; pass all else on."""
-    parts: dict[int, tuple[list, list]] = {}
-    for kind, a, b in zip(*(table[c].to_pylist() for c in ("kind", "a", "b"))):
-        mine = parts.setdefault(kind, ([], []))
-        mine[0].append(np.frombuffer(a, dtype=np.uint64 if kind == _KEYS else np.int64))
-        mine[1].append(np.frombuffer(b, dtype=np.int64))
-    out = [(kind, np.concatenate(a), np.concatenate(b)) for kind, (a, b) in parts.items() if kind != _KEYS]
+    """Within one bucket, link the documents of every key; pass all else on.
+
+    Documents of a key are linked in order of size, and only where sizes allow similarity.
+    """
+    parts: dict[int, tuple[list, list, list]] = {}
+    for kind, *values in zip(*(table[c].to_pylist() for c in ("kind", "a", "b", "codes"))):
+        for mine, value, dtype in zip(parts.setdefault(kind, ([], [], [])), values,
+                                      (np.uint64 if kind == _KEYS else np.int64, np.int64, np.uint8)):
+            mine.append(np.frombuffer(value, dtype=dtype))
+    out = [(kind, np.concatenate(a), np.concatenate(b)) for kind, (a, b, _) in parts.items() if kind != _KEYS]
     if _KEYS in parts:
-        _, _, equal, candidates = _stars(*(np.concatenate(x) for x in parts[_KEYS]))
-        out += [(_EQUAL, equal[:, 0], equal[:, 1]), (_CANDIDATE, candidates[:, 0], candidates[:, 1])]
+        keys, ids, codes, equal, candidates = _stars(*(np.concatenate(x) for x in parts[_KEYS]))
+        near = np.flatnonzero((keys[1:] == keys[:-1]) & (codes[1:] - codes[:-1] <= _SIMILAR_STEPS) & (ids[1:] != ids[:-1]))
+        steps = np.unique(np.stack([ids[near], ids[near + 1]], axis=1), axis=0)
+        out += [(_EQUAL, equal[:, 0], equal[:, 1]), (_CANDIDATE, candidates[:, 0], candidates[:, 1]),
+                (_CANDIDATE, steps[:, 0], steps[:, 1])]
     return pa.table({
         "kind": pa.array(np.repeat([k for k, _, _ in out], [len(a) for _, a, _ in out]).astype(np.int32)),
         "a": pa.array(np.concatenate([a for _, a, _ in out])), "b": pa.array(np.concatenate([b for _, _, b in out]))})
@@ -104,7 +128,7 @@ def similar_pairs(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the sets of each block (cluster, i, j), which arrive together; emit links."""
+    """Compare the sets of each block (cluster, band, i, j), which arrive together; emit links."""
     def links(members: list[tuple[int, bytes]]) -> tuple[list[int], list[int]]:
         alike = similar_pairs([np.frombuffer(s, dtype=np.uint64) for _, s in members])
         a, b, open_ = [], [], set(range(len(members)))
@@ -121,7 +145,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     current, members = None, []
     for batch in batches:
-        for key, doc_id, shingles in zip(zip(*(batch[c].to_pylist() for c in ("cluster", "i", "j"))),
+        for key, doc_id, shingles in zip(zip(*(batch[c].to_pylist() for c in ("cluster", "band", "i", "j"))),
                                          batch["doc_id"].to_pylist(), batch["shingles"].to_pylist()):
             if key != current:
                 if len(members) > 1:
@@ -138,8 +162,7 @@ def _shingled(width: int):
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
                 sets = pa.array([s.tobytes() for s in shingle_sets(part["text"], width)], pa.binary())
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["cluster"], part["blocks"], sets],
-                                                 names=["doc_id", "cluster", "blocks", "shingles"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["places"], sets], names=["doc_id", "places", "shingles"])
     return run
 
 
@@ -154,7 +177,7 @@ def similar_groups(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFram
     named = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     buckets = max(8, math.ceil(documents.count() / DOCUMENTS_PER_BUCKET))
     facts = cut_lineage(
-        named.mapInArrow(_keyed(width, buckets), "bucket int, kind int, a binary, b binary")
+        named.mapInArrow(_keyed(width, buckets), "bucket int, kind int, a binary, b binary, codes binary")
         .groupBy("bucket").applyInArrow(_meet, "kind int, a long, b long"))
     equal = facts.where(F.col("kind") == _EQUAL).select("a", "b")
     near = facts.where(F.col("kind") == _CANDIDATE).select("a", "b")
@@ -162,21 +185,26 @@ def similar_groups(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFram
     # Only one of several equal sets is compared with the other candidates of its cluster.
     clusters = connected_components(equal.union(near)).join(
         equal.select(F.col("a").alias("node")).distinct(), "node", "left_anti")
-    sizes = clusters.groupBy("component").count().where("count > 1")
-    members = cut_lineage(clusters.join(sizes, "component").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("cluster"),
-        F.ceil(F.col("count") / SETS_PER_BLOCK).cast("int").alias("blocks")))
+    # Sizes fall into bands such that similar sets lie in the same or in neighbouring bands.
+    counted = facts.where(F.col("kind") == _COUNT).select(F.col("a").alias("doc_id"), F.col("b").alias("n_shingles"))
+    band = F.floor(F.log("n") / math.log(100 / (SHARE - 1))).cast("int")
+    banded = clusters.join(counted.groupBy(F.col("doc_id").alias("node")).agg(F.max("n_shingles").alias("n")), "node").select(
+        F.col("node").alias("doc_id"), F.col("component").alias("cluster"), F.explode(F.array(band, band + 1)).alias("band"))
+    sizes = banded.groupBy("cluster", "band").count().where("count > 1").select(
+        "cluster", "band", F.ceil(F.col("count") / SETS_PER_BLOCK).cast("int").alias("blocks"))
+    members = cut_lineage(banded.join(sizes, ["cluster", "band"]).groupBy("doc_id").agg(
+        F.collect_list(F.struct("cluster", "band", "blocks")).alias("places")))  # two places at most
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     blocks = (
-        named.join(members, "doc_id").select("doc_id", "cluster", "blocks", "text")
-        .mapInArrow(_shingled(width), "doc_id long, cluster long, blocks int, shingles binary")
-        .withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "cluster", F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j"), "shingles"))
-    links = blocks.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j").mapInArrow(
-        _compare, "a long, b long")
+        named.join(members, "doc_id").select("doc_id", "places", "text")
+        .mapInArrow(_shingled(width), "doc_id long, places array<struct<cluster:long,band:int,blocks:int>>, shingles binary")
+        .select("doc_id", "shingles", F.inline("places")).withColumn("_own", own)
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("doc_id", "cluster", "band", F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j"), "shingles"))
+    keys = ["cluster", "band", "i", "j"]
+    links = blocks.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compare, "a long, b long")
     groups = connected_components(equal.union(links))
 
-    counted = facts.where(F.col("kind") == _COUNT).select(F.col("a").alias("doc_id"), F.col("b").alias("n_shingles"))
     linked = counted.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 

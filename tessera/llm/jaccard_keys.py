@@ -58,7 +58,7 @@ def block_class(number: int) -> tuple[int, np.ndarray, int]:
     """
     upper = int(10 * CLASS_GROWTH ** (number + 1))
     differ = max(m - 2 * -(-SHARE * m // (100 + SHARE)) for m in range(2 * upper - 40, 2 * upper + 1) if m > 0)
-    spare = 2 + (differ + 1) // 8
+    spare = 2 + (differ + 1) // 5
     blocks = differ + 1 + spare
     edges = np.array([(j << 64) // blocks for j in range(1, blocks)], dtype=np.uint64)
     return upper, edges, spare
@@ -99,7 +99,9 @@ def set_keys(shingles: np.ndarray) -> tuple[int, np.ndarray]:
             block = sums[bounds[1:]][strong] - sums[bounds[:-1]][strong]
             keys.append(mix(block + (strong + (number << 32)).astype(np.uint64)))
             if len(counts) - len(strong) > spare:
-                # Equal blocks might all be nearly empty; then both sets list single shingles, of
-                # which similar sets share one among their smallest.
-                keys.append(mix(shingles[: n - -(-SHARE * n // 100) + 1] + np.uint64(1)))
+                # Equal blocks might all be nearly empty; then both sets list pairs of neighbouring
+                # shingles.  Each shingle that differs parts one pair of common neighbours, so similar
+                # sets have an equal pair within their first third.
+                some = slice(0, n // 3 + 2)
+                keys.append(mix(shingles[:-1][some] * np.uint64(3) + shingles[1:][some]))
     return int(mix(sums[n:] + np.uint64(n << 40))[0]), np.concatenate(keys)
