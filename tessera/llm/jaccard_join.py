@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.jaccard_keys import SHARE, set_keys
+from tessera.llm.jaccard_keys import set_keys
 from tessera.llm.shingles import shingle_sets
 from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 SHINGLE_WORDS = 4
+#: Percent of their union that similar sets have in common.
+SHARE = 85
 #: Documents whose keys share one bucket, on average.
 DOCUMENTS_PER_BUCKET = 4000
 #: Candidates compared with each other in one block.
@@ -29,10 +31,6 @@ def _size_codes(sizes: np.ndarray) -> np.ndarray:
     return np.minimum(np.log(np.maximum(sizes, 1)) / np.log(1.05), 255).astype(np.uint8)
 
 
-#: Similar sets are at most so many steps apart.
-_SIMILAR_STEPS = 5
-
-
 def _stars(keys: np.ndarray, ids: np.ndarray, codes: np.ndarray):
     """Link the documents of each key and size code to the smallest of them.
 
@@ -52,7 +50,7 @@ def _stars(keys: np.ndarray, ids: np.ndarray, codes: np.ndarray):
     return keys[starts], least, codes[starts], np.unique(edges[equal], axis=0), np.unique(edges[~equal], axis=0)
 
 
-def _keyed(width: int, buckets: int):
+def _keyed(width: int, share: int, buckets: int):
     """Turn texts into packed keys by bucket; keys that repeat within a batch leave as edges."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,7 +59,7 @@ def _keyed(width: int, buckets: int):
             for row, shingles in enumerate(shingle_sets(batch["text"], width)):
                 counts[row] = len(shingles)
                 if len(shingles):
-                    whole, others = set_keys(shingles)
+                    whole, others = set_keys(shingles, share)
                     others &= ~np.uint64(1)
                     keys.append(np.append(others, np.uint64(whole | 1)))
                     owners.append(len(others) + 1)
@@ -85,29 +83,34 @@ def _keyed(width: int, buckets: int):
     return run
 
 
-def _meet(table: pa.Table) -> pa.Table:
-    """Within one bucket, link the documents of every key; pass all else on.
+def _meet(share: int):
+    steps = math.ceil(math.log(100 / share) / math.log(1.05)) + 1  # codes of similar sizes lie so close
+
+    def run(table: pa.Table) -> pa.Table:
+        """Within one bucket, link the documents of every key; pass all else on.
+
+        Documents of a key are linked in order of size, and only where sizes allow similarity.
+        """
+        parts: dict[int, tuple[list, list, list]] = {}
+        for kind, *values in zip(*(table[c].to_pylist() for c in ("kind", "a", "b", "codes"))):
+            for mine, value, dtype in zip(parts.setdefault(kind, ([], [], [])), values,
+                                          (np.uint64 if kind == _KEYS else np.int64, np.int64, np.uint8)):
+                mine.append(np.frombuffer(value, dtype=dtype))
+        out = [(kind, np.concatenate(a), np.concatenate(b)) for kind, (a, b, _) in parts.items() if kind != _KEYS]
+        if _KEYS in parts:
+            keys, ids, codes, equal, candidates = _stars(*(np.concatenate(x) for x in parts[_KEYS]))
+            near = np.flatnonzero((keys[1:] == keys[:-1]) & (codes[1:] - codes[:-1] <= steps) & (ids[1:] != ids[:-1]))
+            pairs = np.unique(np.stack([ids[near], ids[near + 1]], axis=1), axis=0)
+            out += [(_EQUAL, equal[:, 0], equal[:, 1]), (_CANDIDATE, candidates[:, 0], candidates[:, 1]),
+                    (_CANDIDATE, pairs[:, 0], pairs[:, 1])]
+        return pa.table({
+            "kind": pa.array(np.repeat([k for k, _, _ in out], [len(a) for _, a, _ in out]).astype(np.int32)),
+            "a": pa.array(np.concatenate([a for _, a, _ in out])), "b": pa.array(np.concatenate([b for _, _, b in out]))})
 
-    Documents of a key are linked in order of size, and only where sizes allow similarity.
-    """
-    parts: dict[int, tuple[list, list, list]] = {}
-    for kind, *values in zip(*(table[c].to_pylist() for c in ("kind", "a", "b", "codes"))):
-        for mine, value, dtype in zip(parts.setdefault(kind, ([], [], [])), values,
-                                      (np.uint64 if kind == _KEYS else np.int64, np.int64, np.uint8)):
-            mine.append(np.frombuffer(value, dtype=dtype))
-    out = [(kind, np.concatenate(a), np.concatenate(b)) for kind, (a, b, _) in parts.items() if kind != _KEYS]
-    if _KEYS in parts:
-        keys, ids, codes, equal, candidates = _stars(*(np.concatenate(x) for x in parts[_KEYS]))
-        near = np.flatnonzero((keys[1:] == keys[:-1]) & (codes[1:] - codes[:-1] <= _SIMILAR_STEPS) & (ids[1:] != ids[:-1]))
-        steps = np.unique(np.stack([ids[near], ids[near + 1]], axis=1), axis=0)
-        out += [(_EQUAL, equal[:, 0], equal[:, 1]), (_CANDIDATE, candidates[:, 0], candidates[:, 1]),
-                (_CANDIDATE, steps[:, 0], steps[:, 1])]
-    return pa.table({
-        "kind": pa.array(np.repeat([k for k, _, _ in out], [len(a) for _, a, _ in out]).astype(np.int32)),
-        "a": pa.array(np.concatenate([a for _, a, _ in out])), "b": pa.array(np.concatenate([b for _, _, b in out]))})
-
-
-def similar_pairs(sets: list[np.ndarray]) -> np.ndarray:
+    return run
+
+
+def similar_pairs(sets: list[np.ndarray], share: int) -> np.ndarray:
     """A matrix that tells which of the sets are similar, by exact intersection sizes."""
     sizes = np.array([len(s) for s in sets])
     tokens, at = np.unique(np.concatenate(sets), return_inverse=True)
@@ -124,36 +127,39 @@ def similar_pairs(sets: list[np.ndarray]) -> np.ndarray:
         part = np.zeros((len(sets), 4096), dtype=np.float32)
         part[owner[a:b], column[a:b] - start] = 1
         common += part @ part.T
-    return 100 * common >= SHARE * (sizes[:, None] + sizes[None, :] - common)
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the sets of each block (cluster, band, i, j), which arrive together; emit links."""
-    def links(members: list[tuple[int, bytes]]) -> tuple[list[int], list[int]]:
-        alike = similar_pairs([np.frombuffer(s, dtype=np.uint64) for _, s in members])
-        a, b, open_ = [], [], set(range(len(members)))
-        while open_:  # a spanning tree of each linked group is enough
-            frontier = [open_.pop()]
-            while frontier:
-                at = frontier.pop()
-                for other in [x for x in np.flatnonzero(alike[at]).tolist() if x in open_]:
-                    open_.discard(other)
-                    frontier.append(other)
-                    a.append(members[other][0])
-                    b.append(members[at][0])
-        return a, b
-
-    current, members = None, []
-    for batch in batches:
-        for key, doc_id, shingles in zip(zip(*(batch[c].to_pylist() for c in ("cluster", "band", "i", "j"))),
-                                         batch["doc_id"].to_pylist(), batch["shingles"].to_pylist()):
-            if key != current:
-                if len(members) > 1:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in links(members)], names=["a", "b"])
-                current, members = key, []
-            members.append((doc_id, shingles))
-    if len(members) > 1:
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in links(members)], names=["a", "b"])
+    return 100 * common >= share * (sizes[:, None] + sizes[None, :] - common)
+
+
+def _compare(share: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Compare the sets of each block (cluster, band, i, j), which arrive together; emit links."""
+        def links(members: list[tuple[int, bytes]]) -> tuple[list[int], list[int]]:
+            alike = similar_pairs([np.frombuffer(s, dtype=np.uint64) for _, s in members], share)
+            a, b, open_ = [], [], set(range(len(members)))
+            while open_:  # a spanning tree of each linked group is enough
+                frontier = [open_.pop()]
+                while frontier:
+                    at = frontier.pop()
+                    for other in [x for x in np.flatnonzero(alike[at]).tolist() if x in open_]:
+                        open_.discard(other)
+                        frontier.append(other)
+                        a.append(members[other][0])
+                        b.append(members[at][0])
+            return a, b
+
+        current, members = None, []
+        for batch in batches:
+            for key, doc_id, shingles in zip(zip(*(batch[c].to_pylist() for c in ("cluster", "band", "i", "j"))),
+                                             batch["doc_id"].to_pylist(), batch["shingles"].to_pylist()):
+                if key != current:
+                    if len(members) > 1:
+                        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in links(members)], names=["a", "b"])
+                    current, members = key, []
+                members.append((doc_id, shingles))
+        if len(members) > 1:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in links(members)], names=["a", "b"])
+
+    return run
 
 
 def _shingled(width: int):
@@ -166,10 +172,10 @@ def _shingled(width: int):
     return run
 
 
-def similar_groups(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
+def similar_groups(documents: DataFrame, width: int = SHINGLE_WORDS, share: int = SHARE) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``documents`` (``doc_id``, ``text``).
 
-    Documents link when their shingle sets have at least 85 percent of their union in common; the
+    Documents link when their shingle sets have at least ``share`` percent of their union in common; the
     component is the smallest id reachable by links.  NULL and empty texts have no shingles and link
     with nothing.  Rows with a repeated id count as one document when linking.  Rows with a NULL id
     link with nothing and have a NULL component.
@@ -177,8 +183,8 @@ def similar_groups(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFram
     named = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     buckets = max(8, math.ceil(documents.count() / DOCUMENTS_PER_BUCKET))
     facts = cut_lineage(
-        named.mapInArrow(_keyed(width, buckets), "bucket int, kind int, a binary, b binary, codes binary")
-        .groupBy("bucket").applyInArrow(_meet, "kind int, a long, b long"))
+        named.mapInArrow(_keyed(width, share, buckets), "bucket int, kind int, a binary, b binary, codes binary")
+        .groupBy("bucket").applyInArrow(_meet(share), "kind int, a long, b long"))
     equal = facts.where(F.col("kind") == _EQUAL).select("a", "b")
     near = facts.where(F.col("kind") == _CANDIDATE).select("a", "b")
 
@@ -187,7 +193,7 @@ def similar_groups(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFram
         equal.select(F.col("a").alias("node")).distinct(), "node", "left_anti")
     # Sizes fall into bands such that similar sets lie in the same or in neighbouring bands.
     counted = facts.where(F.col("kind") == _COUNT).select(F.col("a").alias("doc_id"), F.col("b").alias("n_shingles"))
-    band = F.floor(F.log("n") / math.log(100 / (SHARE - 1))).cast("int")
+    band = F.floor(F.log("n") / math.log(100 / (share - 1))).cast("int")
     banded = clusters.join(counted.groupBy(F.col("doc_id").alias("node")).agg(F.max("n_shingles").alias("n")), "node").select(
         F.col("node").alias("doc_id"), F.col("component").alias("cluster"), F.explode(F.array(band, band + 1)).alias("band"))
     sizes = banded.groupBy("cluster", "band").count().where("count > 1").select(
@@ -202,7 +208,7 @@ def similar_groups(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFram
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("doc_id", "cluster", "band", F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j"), "shingles"))
     keys = ["cluster", "band", "i", "j"]
-    links = blocks.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compare, "a long, b long")
+    links = blocks.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compare(share), "a long, b long")
     groups = connected_components(equal.union(links))
 
     linked = counted.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(

@@ -226,36 +226,39 @@ def _matches(buckets: int):
     return run
 
 
-def _cut(texts: pa.Table, matches: pa.Table) -> pa.Table:
-    """Take the matched bytes out of every text of a bucket."""
-    docs, starts, ends = _unpack(matches, "docs", "starts", "ends")
-    order = np.lexsort((starts, docs))
-    docs, starts, ends = docs[order], starts[order], ends[order]
-    ids = texts["t_doc_id"].to_numpy()
-    lows, highs = np.searchsorted(docs, ids), np.searchsorted(docs, ids, side="right")
-    rows = []
-    for row, (doc, low, high) in enumerate(zip(ids.tolist(), lows.tolist(), highs.tolist())):
-        text = (texts["t_text"][row].as_py() or "").encode()
-        spans: list[list[int]] = []
-        for a, b in zip(starts[low:high].tolist(), ends[low:high].tolist()):
-            if spans and a <= spans[-1][1]:
-                spans[-1][1] = max(spans[-1][1], b)
-            else:
-                spans.append([a, b])
-        bounds = [0, *[x for span in spans for x in span], len(text)]
-        kept = b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
-        rows.append((doc, kept, len(text), len(text) - len(kept), len(spans)))
-    kinds = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-    return pa.table([pa.array(list(c), t) for c, t in zip(zip(*rows) if rows else [[]] * 5, kinds)],
-                    names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
-
-
-def remove_repeated_strings(documents: DataFrame) -> DataFrame:
+def _cut(as_text: bool):
+    def run(texts: pa.Table, matches: pa.Table) -> pa.Table:
+        """Take the matched bytes out of every text of a bucket."""
+        docs, starts, ends = _unpack(matches, "docs", "starts", "ends")
+        order = np.lexsort((starts, docs))
+        docs, starts, ends = docs[order], starts[order], ends[order]
+        ids = texts["t_doc_id"].to_numpy()
+        lows, highs = np.searchsorted(docs, ids), np.searchsorted(docs, ids, side="right")
+        rows = []
+        for row, (doc, low, high) in enumerate(zip(ids.tolist(), lows.tolist(), highs.tolist())):
+            text = (texts["t_text"][row].as_py() or "").encode()
+            spans: list[list[int]] = []
+            for a, b in zip(starts[low:high].tolist(), ends[low:high].tolist()):
+                if spans and a <= spans[-1][1]:
+                    spans[-1][1] = max(spans[-1][1], b)
+                else:
+                    spans.append([a, b])
+            bounds = [0, *[x for span in spans for x in span], len(text)]
+            kept = b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
+            rows.append((doc, kept.decode(errors="ignore") if as_text else kept, len(text), len(text) - len(kept), len(spans)))
+        kinds = [pa.int64(), pa.string() if as_text else pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+        return pa.table([pa.array(list(c), t) for c, t in zip(zip(*rows) if rows else [[]] * 5, kinds)],
+                        names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+
+    return run
+
+
+def remove_repeated_strings(documents: DataFrame, as_text: bool = False) -> DataFrame:
     """``doc_id, kept, n_bytes, n_removed, n_spans`` for every row of ``documents`` (``doc_id``, ``text``).
 
     ``kept`` are the UTF-8 bytes left after removing each byte that lies in a string of 50 bytes that
-    also starts in a document with a smaller id; it may start or end inside a character.  NULL texts
-    are empty.  Repeats within a document stay.  An id names one text: rows that repeat both are all
+    also starts in a document with a smaller id; it may start or end inside a character.  With ``as_text``
+    they are a string, without characters that were cut in half.  NULL texts are empty.  Repeats within a document stay.  An id names one text: rows that repeat both are all
     cut alike.  Rows with a NULL id keep their text.
     """
     buckets = max(8, math.ceil(documents.count() / DOCUMENTS_PER_BUCKET))
@@ -271,11 +274,11 @@ def remove_repeated_strings(documents: DataFrame) -> DataFrame:
     stretches = texts.cogroup(shared.groupBy("bucket")).applyInArrow(_segments(buckets), _PACKED)
     matches = stretches.groupBy("bucket").applyInArrow(_matches(buckets), _PACKED)
     cut = texts.cogroup(matches.groupBy("bucket")).applyInArrow(
-        _cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
-    text = F.coalesce("text", F.lit("")).cast("binary")
+        _cut(as_text), f"doc_id long, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
+    text = F.coalesce("text", F.lit(""))
     zero = F.lit(0).cast("long")
     return cut.union(documents.where("doc_id is null").select(
-        F.lit(None).cast("long"), text, F.length(text).cast("long"), zero, zero))
+        F.lit(None).cast("long"), text if as_text else text.cast("binary"), F.octet_length(text).cast("long"), zero, zero))
 
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:

@@ -184,20 +184,20 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> SegmentModel:
     return model
 
 
-def score_toxicity(documents: DataFrame, model: SegmentModel) -> DataFrame:
-    """``documents`` with a ``toxicity`` score per row, whole texts; NULL and empty texts score low.
+def score_toxicity(documents: DataFrame, model: SegmentModel, name: str = "toxicity") -> DataFrame:
+    """``documents`` with a toxicity score per row in column ``name``, whole texts; NULL and empty texts score low.
 
     An existing column of that name is replaced; all other columns pass through.
     """
-    columns = [c for c in documents.columns if c.lower() != "toxicity"]
+    columns = [c for c in documents.columns if c.lower() != name.lower()]
     rows = documents.select(*columns)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             p = model.probability(text_evidence(batch["text"], model)[0])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(p)], names=[*columns, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(p)], names=[*columns, name])
 
-    schema = rows.withColumn("toxicity", F.lit(0.0)).schema
+    schema = rows.withColumn(name, F.lit(0.0)).schema
     return rows.mapInArrow(score, schema)
 
 
