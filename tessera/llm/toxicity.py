@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.labelled import fold, training_sample
-from tessera.llm.shingles import NOT_ALPHANUMERIC, text_chunks, word_hashes
+from tessera.llm.shingles import NOT_ALPHANUMERIC, shingle_sets, text_chunks, word_hashes
 from tessera.sources.tables import read_table
 
 FOLDS, HELD_OUT = 4, 2
@@ -27,6 +27,8 @@ TOXIC_SCORE = 0.3
 STEMS = (8, 7, 6)
 #: Weight of the prior against the counts, and the z-score from which a token has its own score.
 PRIOR_SHARE, MIN_Z = 0.1, 3.0
+#: A toxic token is in at least this share of toxic texts; less tells of one subject or author.
+MIN_TEXTS = 0.02
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,13 @@ def maximal_segments(places: np.ndarray, scores: np.ndarray, other: float) -> li
     return [(int(a), int(b), through - before) for a, b, before, through in found]
 
 
+def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the smallest hash of each text's word pairs, which near copies have in common."""
+    for batch in batches:
+        least = [int(s[0]) >> 1 if len(s) else -1 for s in shingle_sets(batch["text"], 2)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.int64())], names=["text", "y", "family"])
+
+
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts that hold each token, by label; repeats within a text count once."""
     for batch in batches:
@@ -103,9 +112,10 @@ def fit_token_scores(sample: DataFrame) -> SegmentModel:
     prior = (F.col("toxic") + F.col("clean")) * PRIOR_SHARE
     a, b = F.col("toxic") + prior, F.col("clean") + prior
     whole = (n_toxic + n_clean) * PRIOR_SHARE
+    texts = sample.where("y = 1").count()
     odds = lambda part, n: F.log(part / (F.lit(n + whole) - part))
     scored = counts.withColumn("score", odds(a, n_toxic) - odds(b, n_clean)).where(
-        F.abs("score") / F.sqrt(1 / a + 1 / b) >= MIN_Z)
+        (F.abs("score") / F.sqrt(1 / a + 1 / b) >= MIN_Z) & ((F.col("score") < 0) | (F.col("toxic") >= MIN_TEXTS * texts)))
     told = scored.toPandas().sort_values("token") if n_toxic and n_clean else None
     counts.unpersist()
     if told is None or not len(told):
@@ -177,8 +187,13 @@ def calibrate(sample: DataFrame, model: SegmentModel) -> SegmentModel:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> SegmentModel:
-    """Token scores and calibration from labelled documents outside the held-out fold."""
-    sample = training_sample(documents, labels, "toxic", FOLDS, HELD_OUT, MAX_TRAINING_ROWS).persist()
+    """Token scores and calibration from labelled documents outside the held-out fold.
+
+    Of near copies one text is used, or else the words of a text copied often would seem to tell.
+    """
+    sample = training_sample(documents, labels, "toxic", FOLDS, HELD_OUT, MAX_TRAINING_ROWS)
+    sample = sample.mapInArrow(_families, "text string, y int, family long").groupBy("family", "y").agg(
+        F.min("text").alias("text")).select("text", "y").persist()
     model = calibrate(sample, fit_token_scores(sample))
     sample.unpersist()
     return model
