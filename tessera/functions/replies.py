@@ -45,14 +45,22 @@ def resolve_reply(value):
         return _compact(value)
 
 
+def _reject_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def generated_text_of(raw: str | None) -> str | None:
+    """The generated text of a body; a body that is not valid JSON is returned unchanged.
+
+    Half a character, as left by an escape that was cut off, becomes U+FFFD.
+    """
     if raw is None:
         return None
     try:
-        value = json.loads(raw)
+        value = json.loads(raw, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return raw
-    return resolve_reply(value)
+    return resolve_reply(value).encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
 @F.pandas_udf(StringType())

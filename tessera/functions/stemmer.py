@@ -12,13 +12,17 @@ from functools import lru_cache
 _VOWELS = frozenset("aeiou")
 
 
+@lru_cache(maxsize=256)
+def _consonants(w: str) -> tuple[bool, ...]:
+    """Which letters are consonants; ``y`` is one at the start and after a vowel."""
+    flags: list[bool] = []
+    for ch in w:
+        flags.append(ch not in _VOWELS and (ch != "y" or not flags or not flags[-1]))
+    return tuple(flags)
+
+
 def _is_consonant(w: str, i: int) -> bool:
-    ch = w[i]
-    if ch in _VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(w, i - 1)
-    return True
+    return _consonants(w)[i]
 
 
 def _measure(stem: str) -> int:

@@ -8,7 +8,7 @@ Two notions of white space are used on purpose:
   spaces, no-break space, line and paragraph separators, the information
   separators U+001C..U+001F), which is what prompt formatting uses.
 
-Both are plain regular expressions, so they run inside whole-stage codegen.
+Both are built-in trims that read a text once, however much white space it holds.
 """
 
 from __future__ import annotations
@@ -30,11 +30,6 @@ UNICODE_SPACE_NO_NEWLINE = _char_class(UNICODE_SPACE_CHARS.replace("\n", ""))
 # newline, vertical tab, form feed and carriage return.
 WORD_SEPARATOR = "[ \\t\\n\\x0B\\f\\r]+"
 
-STRIP_PATTERN = f"^{UNICODE_SPACE}+|{UNICODE_SPACE}+\\z"
-LSTRIP_PATTERN = f"^{UNICODE_SPACE}+"
-RSTRIP_PATTERN = f"{UNICODE_SPACE}+\\z"
-
-
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -45,15 +40,15 @@ def or_empty(c: str | Column) -> Column:
 
 def strip(c: str | Column) -> Column:
     """Remove Unicode white space at both ends (Python ``str.strip``)."""
-    return F.regexp_replace(col_of(c), STRIP_PATTERN, "")
+    return F.btrim(col_of(c), F.lit(UNICODE_SPACE_CHARS))
 
 
 def lstrip(c: str | Column) -> Column:
-    return F.regexp_replace(col_of(c), LSTRIP_PATTERN, "")
+    return F.ltrim(col_of(c), F.lit(UNICODE_SPACE_CHARS))
 
 
 def rstrip(c: str | Column) -> Column:
-    return F.regexp_replace(col_of(c), RSTRIP_PATTERN, "")
+    return F.rtrim(col_of(c), F.lit(UNICODE_SPACE_CHARS))
 
 
 def space_trim(c: str | Column) -> Column:

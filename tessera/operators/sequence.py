@@ -94,6 +94,14 @@ def window_positions(
     return out
 
 
+def _join_slices(local: DataFrame, offsets: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Join each slice's offsets to its rows; a NULL group is a group like any other."""
+    keys = [_SLICE, *group_cols]
+    named = offsets.withColumnsRenamed({c: f"_key_{i}" for i, c in enumerate(keys)})
+    same = [F.col(c).eqNullSafe(F.col(f"_key_{i}")) for i, c in enumerate(keys)]
+    return local.join(named, same, "inner").drop(*(f"_key_{i}" for i in range(len(keys))))
+
+
 def sliced_positions(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -117,7 +125,7 @@ def sliced_positions(
         F.sum("_n").over(running).alias("_before"),
         *([F.sum("_n").over(whole).alias(size_col)] if size_col else []),
     )
-    joined = local.join(offsets, [_SLICE, *group_cols], "inner")
+    joined = _join_slices(local, offsets, group_cols)
     return joined.withColumn(
         position_col, (F.coalesce(F.col("_before"), F.lit(0)) + F.col(_LOCAL)).cast("bigint")
     ).drop(_SLICE, _LOCAL, "_before")
@@ -147,7 +155,7 @@ def running_totals(
     before = whole.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         _SLICE, *group_cols, *(F.sum(f"_t_{v}").over(before).alias(f"_o_{v}") for v in value_cols))
-    joined = local.join(offsets, [_SLICE, *group_cols], "inner")
+    joined = _join_slices(local, offsets, group_cols)
     out = joined.select(
         *df.columns,
         *((F.coalesce(F.col(f"_o_{v}"), F.lit(0)) + F.col(f"_l_{v}")).alias(f"{prefix}{v}")

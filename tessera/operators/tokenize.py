@@ -3,8 +3,8 @@
 A tokenizer is supplied as a picklable factory and built once per task inside
 an iterator pandas UDF, so model files are opened once per task rather than
 per row.  With ``max_length`` the ids are truncated and padded to exactly that
-length (mask 0 on padding); without it they are truncated to the tokenizer's
-limit (1024 when it reports none or an implausibly large one) and not padded.
+length (mask 0 on padding); without it they are not padded, and only truncated
+if the tokenizer states a limit.
 The default tokenizer is a word-level vocabulary learned from the table.
 """
 
@@ -20,8 +20,6 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tessera.functions.text import WORD_SEPARATOR
 
 PAD, UNK, EOS = "[PAD]", "[UNK]", "[EOS]"
-DEFAULT_LIMIT = 1024
-LIMIT_CEILING = 100_000
 
 TOKENS = StructType([
     StructField("input_ids", ArrayType(IntegerType())),
@@ -64,11 +62,6 @@ def learn_vocabulary(texts: DataFrame, column: str, size: int = 30_000) -> dict[
     return vocab
 
 
-def _limit(tok) -> int:
-    lim = getattr(tok, "model_max_length", None)
-    return DEFAULT_LIMIT if not lim or lim > LIMIT_CEILING else int(lim)
-
-
 def tokenize_column(text: str | Column, tokenizer_factory: Callable[[], object],
                     max_length: int | None = None) -> Column:
     """Struct column (input_ids, attention_mask) of ``text``."""
@@ -81,7 +74,7 @@ def tokenize_column(text: str | Column, tokenizer_factory: Callable[[], object],
             pad = getattr(tok, "eos_token_id", None)
         if pad is None:
             pad = 0
-        limit = max_length or _limit(tok)
+        limit = max_length or getattr(tok, "model_max_length", None)
         for texts in batches:
             encoded = tok.encode_batch(texts.fillna("").tolist())
             ids, masks = [], []

@@ -8,7 +8,7 @@ prompt-layout and section rules as the Spark code, written independently.
 from __future__ import annotations
 
 from tessera.functions.text import (
-    LSTRIP_PATTERN, RSTRIP_PATTERN, STRIP_PATTERN, UNICODE_SPACE_NO_NEWLINE,
+    UNICODE_SPACE, UNICODE_SPACE_NO_NEWLINE,
 )
 from tessera.operators import prompts
 
@@ -20,15 +20,15 @@ _FAR = "1000000000"
 
 
 def strip_sql(x: str) -> str:
-    return f"regexp_replace({x}, '{STRIP_PATTERN}', '', 'g')"
+    return f"regexp_replace({x}, '^{UNICODE_SPACE}+|{UNICODE_SPACE}+\\z', '', 'g')"
 
 
 def lstrip_sql(x: str) -> str:
-    return f"regexp_replace({x}, '{LSTRIP_PATTERN}', '')"
+    return f"regexp_replace({x}, '^{UNICODE_SPACE}+', '')"
 
 
 def rstrip_sql(x: str) -> str:
-    return f"regexp_replace({x}, '{RSTRIP_PATTERN}', '')"
+    return f"regexp_replace({x}, '{UNICODE_SPACE}+\\z', '')"
 
 
 def words_sql(x: str) -> str:
