@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.jaccard_keys import set_keys
-from tessera.llm.shingles import shingle_sets
+from tessera.llm.shingles import shingle_sets, small_batches
 from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
@@ -53,7 +53,7 @@ def _stars(keys: np.ndarray, ids: np.ndarray, codes: np.ndarray):
 def _keyed(width: int, share: int, buckets: int):
     """Turn texts into packed keys by bucket; keys that repeat within a batch leave as edges."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             doc_ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             counts, keys, owners = np.zeros(len(batch), np.int64), [], []
             for row, shingles in enumerate(shingle_sets(batch["text"], width)):

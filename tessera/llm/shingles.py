@@ -11,6 +11,8 @@ import pyarrow as pa
 #: An odd base makes every power invertible modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 CHUNK_BYTES = 2 << 20
+#: Text handled at once where a step needs several times its size.
+BATCH_BYTES = 8 << 20
 
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -28,7 +30,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def base_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of ``BASE`` and of its inverse."""
     both = []
     for base in (BASE, pow(BASE, -1, 1 << 64)):
         steps = np.full(size, base, dtype=np.uint64)
@@ -67,7 +70,7 @@ def word_hashes(
     before[1:] = inside[:-1]
     starts = np.flatnonzero(inside & (~before | edge))
     ends = np.flatnonzero(before & (~inside | edge))
-    powers, inverses = _powers(1 << max(CHUNK_BYTES.bit_length() - 1, size.bit_length()))
+    powers, inverses = base_powers(1 << max(CHUNK_BYTES.bit_length() - 1, size.bit_length()))
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(powers[:size] * (_LOWER[data].astype(np.uint64) + np.uint64(1)), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverses[starts])
@@ -88,6 +91,18 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each has about ``BATCH_BYTES`` of ``text``, or one row."""
+    for batch in batches:
+        offsets = text_buffers(batch["text"])[1]
+        first = 0
+        while first < len(batch):
+            last = int(np.searchsorted(offsets, offsets[first] + BATCH_BYTES, side="right")) - 1
+            last = min(max(last, first + 1), len(batch))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The ascending distinct hashes of each text's ``width``-word shingles.
 

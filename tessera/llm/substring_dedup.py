@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.shingles import mix, text_chunks
+from tessera.llm.shingles import mix, small_batches, text_chunks
 from tessera.llm.suffix_index import SuffixIndex
 from tessera.sources.tables import read_table
 
@@ -90,7 +90,7 @@ def _rows(rows: list[tuple]) -> pa.Table:
 def _fingerprints(buckets: int):
     """Every anchor of every text as a short fingerprint, its document and its place."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             doc_ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             parts = []
             for first, data, offsets in text_chunks(batch["text"]):

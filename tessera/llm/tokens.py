@@ -15,13 +15,13 @@ from itertools import chain
 
 import numpy as np
 
-from tessera.llm.shingles import BASE, mix
+from tessera.llm.shingles import base_powers, mix
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
 #: English endings that the split pattern cuts off after an apostrophe.
 ENDINGS = ["s", "t", "re", "ve", "m", "ll", "d"]
 #: Pieces remembered by one worker process; beyond that the memory starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 
 @lru_cache(maxsize=1)
@@ -68,16 +68,6 @@ def piece_starts(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    both = []
-    for base in (BASE, pow(BASE, -1, 1 << 64)):
-        steps = np.full(size, base, dtype=np.uint64)
-        steps[0] = 1
-        both.append(np.multiply.accumulate(steps))
-    return both[0], both[1]
-
-
 class WordTokenizer:
     """Token ids by a byte-level vocabulary file, with a memory of pieces."""
 
@@ -110,7 +100,7 @@ class WordTokenizer:
         codes = np.frombuffer(whole.encode("utf-32-le", "surrogatepass"), dtype="<u4")
         starts = piece_starts(codes, offsets)
         ends = np.append(starts[1:], len(codes))
-        powers, inverses = _powers(1 << max(22, len(codes).bit_length()))
+        powers, inverses = base_powers(1 << max(21, len(codes).bit_length()))
         sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers[: len(codes)], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * inverses[starts])
