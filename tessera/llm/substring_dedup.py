@@ -226,7 +226,7 @@ def _matches(buckets: int):
     return run
 
 
-def _cut(as_text: bool):
+def _cut(as_text: bool, carried: list[str]):
     def run(texts: pa.Table, matches: pa.Table) -> pa.Table:
         """Take the matched bytes out of every text of a bucket."""
         docs, starts, ends = _unpack(matches, "docs", "starts", "ends")
@@ -247,38 +247,43 @@ def _cut(as_text: bool):
             kept = b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
             rows.append((doc, kept.decode(errors="ignore") if as_text else kept, len(text), len(text) - len(kept), len(spans)))
         kinds = [pa.int64(), pa.string() if as_text else pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-        return pa.table([pa.array(list(c), t) for c, t in zip(zip(*rows) if rows else [[]] * 5, kinds)],
-                        names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+        columns = [pa.array(list(c), t) for c, t in zip(zip(*rows) if rows else [[]] * 5, kinds)]
+        return pa.table([*columns, *[texts[c] for c in carried]],
+                        names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans", *carried])
 
     return run
 
 
-def remove_repeated_strings(documents: DataFrame, as_text: bool = False) -> DataFrame:
+def remove_repeated_strings(documents: DataFrame, as_text: bool = False, carried: list[str] | None = None) -> DataFrame:
     """``doc_id, kept, n_bytes, n_removed, n_spans`` for every row of ``documents`` (``doc_id``, ``text``).
 
     ``kept`` are the UTF-8 bytes left after removing each byte that lies in a string of 50 bytes that
     also starts in a document with a smaller id; it may start or end inside a character.  With ``as_text``
-    they are a string, without characters that were cut in half.  NULL texts are empty.  Repeats within a document stay.  An id names one text: rows that repeat both are all
+    they are a string, without characters that were cut in half.  NULL texts are empty.
+    Columns named in ``carried`` pass through.  Repeats within a document stay.  An id names one text: rows that repeat both are all
     cut alike.  Rows with a NULL id keep their text.
     """
     buckets = max(8, math.ceil(documents.count() / DOCUMENTS_PER_BUCKET))
-    named = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    carried = carried or []
+    more = "".join(f", `{c}` {documents.schema[c].dataType.simpleString()}" for c in carried)
+    rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carried)
+    named = rows.select("doc_id", "text")
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bucket = _bucket_of(batch["doc_id"].to_numpy(), buckets)
-            yield pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), *batch.columns], names=["t_bucket", "t_doc_id", "t_text"])
+            yield pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), *batch.columns], names=["t_bucket", "t_doc_id", "t_text", *carried])
 
-    texts = named.mapInArrow(numbered, "t_bucket int, t_doc_id long, t_text string").groupBy("t_bucket")
+    texts = rows.mapInArrow(numbered, "t_bucket int, t_doc_id long, t_text string" + more).groupBy("t_bucket")
     shared = named.mapInArrow(_fingerprints(buckets), _PACKED).groupBy("bucket").applyInArrow(_shared(buckets), _PACKED)
     stretches = texts.cogroup(shared.groupBy("bucket")).applyInArrow(_segments(buckets), _PACKED)
     matches = stretches.groupBy("bucket").applyInArrow(_matches(buckets), _PACKED)
     cut = texts.cogroup(matches.groupBy("bucket")).applyInArrow(
-        _cut(as_text), f"doc_id long, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
+        _cut(as_text, carried), f"doc_id long, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long{more}")
     text = F.coalesce("text", F.lit(""))
     zero = F.lit(0).cast("long")
     return cut.union(documents.where("doc_id is null").select(
-        F.lit(None).cast("long"), text if as_text else text.cast("binary"), F.octet_length(text).cast("long"), zero, zero))
+        F.lit(None).cast("long"), text if as_text else text.cast("binary"), F.octet_length(text).cast("long"), zero, zero, *carried))
 
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
