@@ -8,8 +8,8 @@ meet in one task, whose suffix arrays find the exact matches.
 
 from __future__ import annotations
 
-import hashlib
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -99,7 +99,7 @@ def _fingerprints(buckets: int):
             keys, row, starts = (np.concatenate(c) for c in zip(*parts)) if parts else [np.zeros(0, np.uint64)] * 3
             # The bucket takes some bits of the hash, the fingerprint another 32.
             bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-            ids = doc_ids.astype(np.int64).tobytes()
+            ids = zlib.compress(doc_ids.astype(np.int64).tobytes(), 1)
             rows = [(b, ids, s, r, k) for b, s, r, k in _by_bucket(bucket, starts, row.astype(np.int32), keys.astype(np.uint32))]
             yield from _rows(rows).to_batches()
     return run
@@ -110,7 +110,7 @@ def _shared(buckets: int):
     def run(table: pa.Table) -> pa.Table:
         parts = []
         for ids, starts, row, keys in zip(*(table[c].to_pylist() for c in _NAMES[1:])):
-            parts.append((np.frombuffer(keys, np.uint32), np.frombuffer(ids, np.int64)[np.frombuffer(row, np.int32)],
+            parts.append((np.frombuffer(keys, np.uint32), np.frombuffer(zlib.decompress(ids), np.int64)[np.frombuffer(row, np.int32)],
                           np.frombuffer(starts, np.int32)))
         keys, docs, starts = (np.concatenate(c) for c in zip(*parts))
         order = np.argsort(keys, kind="stable")
@@ -171,7 +171,7 @@ def _segments(buckets: int):
             _, own, place, stretch = zip(*kept[start:end])
             place = np.array(place, np.int32)
             rows.append((kept[start][0], np.array(own, np.int64).tobytes(), place.tobytes(),
-                         (place + np.array([len(s) for s in stretch], np.int32)).tobytes(), b"".join(stretch)))
+                         (place + np.array([len(s) for s in stretch], np.int32)).tobytes(), pa.compress(b"".join(stretch), "zstd", asbytes=True)))
             start = end
         return _rows(rows)
     return run
@@ -195,6 +195,7 @@ def _matches(buckets: int):
         stretches, offset = [], 0
         for own_starts, own_ends, body in zip(*(rest[c].to_pylist() for c in ("starts", "ends", "body"))):
             cuts = np.concatenate(([0], np.cumsum(np.frombuffer(own_ends, np.int32) - np.frombuffer(own_starts, np.int32)))).tolist()
+            body = pa.decompress(body, cuts[-1], "zstd", asbytes=True)
             stretches += [body[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
         index, known = SuffixIndex(MATCH_BYTES), {}
         batch: list[int] = []
