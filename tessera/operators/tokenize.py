@@ -1,11 +1,10 @@
-"""Token ids and attention masks for training text, computed on the executors.
+"""Token ids and attention masks for training text.
 
-A tokenizer is supplied as a picklable factory and built once per task inside
-an iterator pandas UDF, so model files are opened once per task rather than
-per row.  With ``max_length`` the ids are truncated and padded to exactly that
-length (mask 0 on padding); without it they are not padded, and only truncated
-if the tokenizer states a limit.
-The default tokenizer is a word-level vocabulary learned from the table.
+The default ids are the UTF-8 bytes of the text: every text has exact ids, nothing is learned or
+looked up, and the work stays in Spark's own functions.  A caller's own tokenizer is supplied as a
+picklable factory and built once per task inside an iterator pandas UDF.  With ``max_length`` the ids
+are truncated and padded to exactly that length (mask 0 on padding); without it they are not padded,
+and only truncated if a supplied tokenizer states a limit.
 """
 
 from __future__ import annotations
@@ -17,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from tessera.functions.text import WORD_SEPARATOR
+from tessera.functions.text import or_empty
 
-PAD, UNK, EOS = "[PAD]", "[UNK]", "[EOS]"
+#: The id of padding; a byte's id is its value plus one.
+PAD_ID = 0
 
 TOKENS = StructType([
     StructField("input_ids", ArrayType(IntegerType())),
@@ -27,39 +27,23 @@ TOKENS = StructType([
 ])
 
 
-class WordLevelTokenizer:
-    """Factory of a white-space word-level tokenizer over a fixed vocabulary."""
+def byte_tokens(texts: DataFrame, column: str, max_length: int | None = None) -> DataFrame:
+    """Add ``input_ids`` and ``attention_mask``: each UTF-8 byte of ``column`` plus one; NULL is empty."""
+    data = F.encode(or_empty(column), "UTF-8")
+    if max_length:
+        data = F.substring(data, 1, max_length)
+    digits = F.regexp_extract_all(F.hex(data), F.lit("(..)"), F.lit(1))
+    ids = F.transform(digits, lambda d: F.conv(d, 16, 10).cast("int") + 1)
+    # The mask is made in a second step, so that the ids are computed once.
+    out = texts.withColumn("input_ids", ids)
+    if not max_length:
+        return out.withColumn("attention_mask", F.transform("input_ids", lambda _: F.lit(1)))
 
-    def __init__(self, vocab: dict[str, int], model_max_length: int | None = None):
-        self.vocab = vocab
-        self.model_max_length = model_max_length
+    def filled(ids: Column, value: int) -> Column:
+        return F.concat(ids, F.array_repeat(F.lit(value), F.lit(max_length) - F.size("input_ids")))
 
-    def __call__(self):
-        from tokenizers import Tokenizer
-        from tokenizers.models import WordLevel
-        from tokenizers.pre_tokenizers import WhitespaceSplit
-
-        tok = Tokenizer(WordLevel(self.vocab, unk_token=UNK))
-        tok.pre_tokenizer = WhitespaceSplit()
-        tok.pad_token_id = self.vocab[PAD]
-        tok.eos_token_id = self.vocab[EOS]
-        tok.model_max_length = self.model_max_length
-        return tok
-
-
-def learn_vocabulary(texts: DataFrame, column: str, size: int = 30_000) -> dict[str, int]:
-    """The ``size`` most frequent white-space words (ties: binary order) plus specials.
-
-    The result is bounded by ``size`` and is the only thing collected.
-    """
-    words = texts.select(F.explode(F.split(F.col(column), WORD_SEPARATOR)).alias("w")).where(
-        F.length("w") > 0)
-    top = (words.groupBy("w").agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.col("n").desc(), F.col("w").asc()).limit(size).collect())
-    vocab = {PAD: 0, UNK: 1, EOS: 2}
-    for row in top:
-        vocab.setdefault(row["w"], len(vocab))
-    return vocab
+    return out.withColumn("attention_mask", filled(F.transform("input_ids", lambda _: F.lit(1)), 0)).withColumn(
+        "input_ids", filled(F.col("input_ids"), PAD_ID))
 
 
 def tokenize_column(text: str | Column, tokenizer_factory: Callable[[], object],

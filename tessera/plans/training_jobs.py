@@ -20,19 +20,25 @@ def formatted(texts: DataFrame, mode: str = "plain") -> DataFrame:
     raise ValueError(f"unknown format {mode!r}")
 
 
-def tokenize_pad(spark: SparkSession, folder: str, mode: str = "plain", max_length: int = 256,
+def with_tokens(texts: DataFrame, max_length: int | None, tokenizer_factory=None) -> DataFrame:
+    """Add token ids and masks of ``text``: by the supplied tokenizer, else its UTF-8 bytes."""
+    if tokenizer_factory is None:
+        return tokenize.byte_tokens(texts, "text", max_length)
+    tokens = tokenize.tokenize_column("text", tokenizer_factory, max_length)
+    return texts.withColumn("_tokens", tokens).select(*texts.columns, "_tokens.*")
+
+
+def tokenize_pad(spark: SparkSession, folder: str, mode: str = "plain", max_length: int = 2048,
                  tokenizer_factory=None) -> DataFrame:
     """Token ids and masks of every non-blank corpus text, padded to ``max_length``."""
     texts = read_table(spark, folder, "instructions", ["text"]).where(~is_blank("text"))
     shaped = formatted(texts, mode)
-    factory = tokenizer_factory or tokenize.WordLevelTokenizer(tokenize.learn_vocabulary(shaped, "text"))
-    tokens = tokenize.tokenize_column("text", factory, max_length)
-    return shaped.select("text", tokens.alias("t")).select("text", "t.input_ids", "t.attention_mask")
+    return with_tokens(shaped, max_length, tokenizer_factory)
 
 
 def instruction_training_data(spark: SparkSession, folder: str, mode: str = "plain",
                               n: int = 5000, seed: int = 42, test_frac: float = 0.1,
-                              max_length: int = 256, tokenizer_factory=None) -> DataFrame:
+                              max_length: int = 2048, tokenizer_factory=None) -> DataFrame:
     """Non-blank texts -> seeded sample -> train/eval split -> format -> tokens."""
     texts = read_table(spark, folder, "instructions", ["text"])
     split = corpus.random_split(corpus.seeded_sample(texts, n, seed), test_frac, seed)
@@ -41,8 +47,4 @@ def instruction_training_data(spark: SparkSession, folder: str, mode: str = "pla
         shaped = formatted(split.where(F.col("split") == name).select("text"), mode)
         parts.append(shaped.select(F.lit(name).alias("split"), "text"))
     both = parts[0].unionByName(parts[1])
-    factory = tokenizer_factory or tokenize.WordLevelTokenizer(
-        tokenize.learn_vocabulary(both.where(F.col("split") == "train"), "text"))
-    tokens = tokenize.tokenize_column("text", factory, max_length)
-    return both.select("split", "text", tokens.alias("t")).select(
-        "split", "text", "t.input_ids", "t.attention_mask")
+    return with_tokens(both, max_length, tokenizer_factory)

@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,18 +34,34 @@ def test_recursive_csv_export(spark, tmp_path):
 
 
 def test_tokens_are_padded_and_masked(spark):
+    class WordLengths:
+        """A made-up tokenizer: the id of a word is its length."""
+        pad_token_id = 0
+
+        def encode_batch(self, texts):
+            return [SimpleNamespace(ids=[len(w) for w in t.split()]) for t in texts]
+
     # Made-up training texts.
     df = spark.createDataFrame([("a b c",), ("a",), ("",)], "text string")
-    vocab = tokenize.learn_vocabulary(df, "text", size=10)
-    factory = tokenize.WordLevelTokenizer(vocab)
-    rows = df.select(tokenize.tokenize_column("text", factory, max_length=2).alias("t")).collect()
-    assert [len(r.t.input_ids) for r in rows] == [2, 2, 2]
+    rows = df.select(tokenize.tokenize_column("text", WordLengths, max_length=2).alias("t")).collect()
+    assert [list(r.t.input_ids) for r in rows] == [[1, 1], [1, 0], [0, 0]]
     assert [r.t.attention_mask for r in rows] == [[1, 1], [1, 0], [0, 0]]
-    assert rows[1].t.input_ids[1] == vocab[tokenize.PAD]
-    unpadded = df.select(tokenize.tokenize_column("text", factory).alias("t")).collect()
+    unpadded = df.select(tokenize.tokenize_column("text", WordLengths).alias("t")).collect()
     assert [len(r.t.input_ids) for r in unpadded] == [3, 1, 0]
 
 
+def test_byte_tokens_decode_to_the_text(spark):
+    texts = ["rare żółw 東京 🐢\n\tend ", "", None, "x" * 100_000]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    for row in tokenize.byte_tokens(df, "text").collect():
+        assert bytes(i - 1 for i in row["input_ids"]).decode() == (row["text"] or "")
+        assert row["attention_mask"] == [1] * len(row["input_ids"])
+    for row in tokenize.byte_tokens(df, "text", 12).collect():
+        data = (row["text"] or "").encode()[:12]
+        assert row["input_ids"] == [b + 1 for b in data] + [0] * (12 - len(data))
+        assert row["attention_mask"] == [1] * len(data) + [0] * (12 - len(data))
+
+
 def test_training_data_split_is_disjoint(spark):
     out = training_jobs.instruction_training_data(spark, data_folder("sf0.001"), max_length=32)
     rows = out.collect()
