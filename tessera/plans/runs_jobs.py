@@ -35,7 +35,7 @@ def best_classifier_selection(spark: SparkSession, folder: str, output: str | No
     board = selection.run_leaderboard(runs, metrics)
     errors = selection.experiments_without_choice(board, runs)
     target = posixpath.join(output or new_work_folder(spark, "best-run"), "errors")
-    errors.write.mode("overwrite").parquet(target)
+    errors.write.parquet(target)
     n_errors = spark.read.parquet(target).count()
     if n_errors:
         log.error("%d experiment(s) have no usable run; see %s", n_errors, target)

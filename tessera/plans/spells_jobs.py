@@ -151,30 +151,28 @@ def _fit_and_score(name: str, split: DataFrame, z: DataFrame, model_dir: str):
     """Fit one classifier on train, save it, and score every labelled row."""
     if name == "logistic_regression":
         m = classify.fit_logistic(z)
-        m.write().overwrite().save(model_dir)
+        m.write().save(model_dir)
         return classify.score_model(m, z, ("z1", "z2")), {"C": 1.0, "penalty": "l2"}
     if name == "decision_tree":
         m = classify.fit_tree(split)
-        m.write().overwrite().save(model_dir)
+        m.write().save(model_dir)
         return classify.score_model(m, split), {"max_depth": 4, "seed": classify.SEED}
     if name == "random_forest":
         m = classify.fit_forest(split)
-        m.write().overwrite().save(model_dir)
+        m.write().save(model_dir)
         return classify.score_model(m, split), {"n_trees": 50, "seed": classify.SEED}
     if name == "linear_discriminant":
         m = classify.fit_lda(split)
-        split.sparkSession.createDataFrame([(json.dumps(m),)], "model string").write.mode(
-            "overwrite").parquet(model_dir)
+        split.sparkSession.createDataFrame([(json.dumps(m),)], "model string").write.parquet(model_dir)
         return classify.score_lda(m, split), {"priors": "class shares"}
     if name == "rbf_svm":
         m = classify.fit_rbf_svm(z)
-        split.sparkSession.createDataFrame([(json.dumps(m),)], "model string").write.mode(
-            "overwrite").parquet(model_dir)
+        split.sparkSession.createDataFrame([(json.dumps(m),)], "model string").write.parquet(model_dir)
         return classify.score_rbf_svm(m, z), {"kernel": "rbf", "features": 64}
     if name == "knn_classify":
         # The fitted model is its train set; every row is scored against it.
         train = z.where(F.col("split") == "train")
-        train.write.mode("overwrite").parquet(model_dir)
+        train.write.parquet(model_dir)
         as_queries = z.withColumn("split", F.lit("holdout"))
         scored = classify.knn_scores(train.unionByName(as_queries))
         return scored.withColumnRenamed("score", "prob").drop("prediction").join(
@@ -207,7 +205,7 @@ def spell_classifier_comparison(spark: SparkSession, folder: str, output: str |
             classify.auc_of(holdout, "prob").alias("test_roc_auc"),
             real.alias("accuracy_real"),
         ).withColumn("run_id", F.lit(run_id)).withColumn("params", F.lit(json.dumps(params)))
-        report.write.mode("overwrite").parquet(posixpath.join(root, "runs", f"run_id={run_id}"))
+        report.write.parquet(posixpath.join(root, "runs", f"run_id={run_id}"))
         reports.append(name)
     runs = spark.read.parquet(posixpath.join(root, "runs"))
     return runs.select("classifier", "test_accuracy", "test_precision", "test_recall", "test_f1",

@@ -8,9 +8,12 @@ newlines, CR, tabs, quotes, separators and non-ASCII text survive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, DecimalType, StringType, StructField, StructType
 
 
 _EMPTY_MARK = "\u0000empty\u0000"
@@ -25,8 +28,8 @@ def _options(sep: str, encoding: str) -> dict[str, str]:
 
 
 def export_csv(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8") -> str:
-    """Write ``df`` as a CSV folder (one part per partition, header in each)."""
-    df.write.mode("overwrite").options(**_options(sep, encoding)).csv(path)
+    """Write ``df`` as a new CSV folder (one part per partition, header in each)."""
+    df.write.options(**_options(sep, encoding)).csv(path)
     return path
 
 
@@ -57,24 +60,39 @@ def export_table(spark: SparkSession, source: str, target: str, sep: str = ",",
     return df
 
 
+def _exact(name: str, kind: DataType) -> tuple[Column, Column]:
+    """The text column ``name`` as ``kind``, and whether the value survives that unchanged."""
+    value = F.col(name).try_cast(kind)
+    kept = F.col(name).isNull() | value.isNotNull()
+    if isinstance(kind, DecimalType):  # a cast rounds what does not fit the scale
+        whole = kind.precision - kind.scale
+        kept &= value.eqNullSafe(F.col(name).try_cast(DecimalType(38, 38 - whole)))
+    return value, kept
+
+
 def load_typed_csv(spark: SparkSession, path: str, schema: StructType, staging: str,
                    sep: str = ",", encoding: str = "UTF-8") -> tuple[DataFrame, DataFrame]:
-    """(rows, rejects): lines that parse to ``schema``, and the raw lines that do not.
+    """(rows, rejects): lines that parse to ``schema`` in file order, and the lines that do not.
 
-    Malformed lines never become silent NULLs: Spark's permissive mode keeps
-    the raw text in a corrupt-record column, which routes them to ``rejects``.
-    The parse is written once to ``staging`` (Parquet) and both outputs read
-    that copy, so every later query, counts included, sees one parse.
+    A header that names other columns, or in another order, is an error.  A line goes to ``rejects`` if
+    it has too few or too many fields or a value that its column's type cannot hold exactly; no
+    value is rounded or becomes NULL.  Files are ordered by name.  The parse is written once to
+    ``staging`` (a new Parquet folder) and both outputs read that copy.
     """
-    corrupt = "_malformed"
-    full = StructType(list(schema.fields) + [StructField(corrupt, StringType())])
-    raw = (spark.read.schema(full)
-           .options(header="true", sep=sep, encoding=encoding, mode="PERMISSIVE",
+    corrupt, order = "_malformed", ["_file", "_block", "_line"]
+    names = [f.name for f in schema.fields]
+    text = StructType([StructField(n, StringType()) for n in [*names, corrupt]])
+    raw = (spark.read.schema(text)
+           .options(header="true", sep=sep, encoding=encoding, mode="PERMISSIVE", enforceSchema="false",
                     columnNameOfCorruptRecord=corrupt, nullValue="")
            .csv(path))
-    raw.write.mode("overwrite").parquet(staging)
+    # Ids ascend within a block of a file, and blocks are ordered by their start.
+    raw.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+               F.monotonically_increasing_id().alias("_line")).write.parquet(staging)
     parsed = spark.read.parquet(staging)
-    names = [f.name for f in schema.fields]
-    rows = parsed.where(F.col(corrupt).isNull()).select(*names)
-    rejects = parsed.where(F.col(corrupt).isNotNull()).select(F.col(corrupt).alias("line"), *names)
-    return rows, rejects
+    typed = {f.name: _exact(f.name, f.dataType) for f in schema.fields}
+    good = reduce(and_, (kept for _, kept in typed.values()), F.col(corrupt).isNull())
+    values = [value.alias(n) for n, (value, _) in typed.items()]
+    line = F.coalesce(corrupt, F.to_csv(F.struct(*names), {"sep": sep, "nullValue": ""}))
+    return (parsed.where(good).orderBy(*order).select(*values),
+            parsed.where(~good).orderBy(*order).select(line.alias("line"), *values))

@@ -3,7 +3,8 @@
 Each write goes to a fresh version folder under the snapshot root; only after
 Spark has committed it (``_SUCCESS`` present) does the catalog table switch to
 it.  A job stopped mid-write therefore leaves the previous complete snapshot in
-place, and a rerun simply writes a new version.  Transient file-system errors
+place, and a rerun simply writes a new version.  Read snapshots through their
+table: earlier versions stay on disk until their owner removes them.  Transient file-system errors
 are retried a bounded number of times; anything else fails at once.
 """
 
@@ -14,7 +15,7 @@ import time
 import uuid
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 # Fragments of error messages that mark a retryable file-system failure.
 TRANSIENT_ERRORS = (
@@ -29,12 +30,13 @@ def _is_transient(err: Exception) -> bool:
 
 
 def write_parquet(df: DataFrame, path: str, *, files: int | None = None, max_attempts: int = 3,
-                  backoff_seconds: float = 2.0, partition_by: list[str] | None = None) -> str:
-    """Overwrite ``path`` with ``df``; optionally with at most ``files`` files."""
+                  backoff_seconds: float = 2.0, partition_by: list[str] | None = None,
+                  mode: str = "errorifexists") -> str:
+    """Write ``df`` to the new folder ``path``; optionally with at most ``files`` files."""
     out = df.coalesce(files) if files else df
     for attempt in range(1, max_attempts + 1):
         try:
-            writer = out.write.mode("overwrite")
+            writer = out.write.mode(mode)
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
@@ -49,8 +51,5 @@ def write_parquet(df: DataFrame, path: str, *, files: int | None = None, max_att
 def write_snapshot(df: DataFrame, root: str, **kwargs) -> str:
     """Write a new complete version under ``root`` and return its folder."""
     version = posixpath.join(root, f"version={int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}")
-    return write_parquet(df, version, **kwargs)
-
-
-def read_snapshot(spark: SparkSession, version_folder: str) -> DataFrame:
-    return spark.read.parquet(version_folder)
+    # The folder is new, so a retry replaces only what the failed attempt left.
+    return write_parquet(df, version, mode="overwrite", **kwargs)

@@ -110,3 +110,23 @@ def test_typed_csv_routes_malformed_lines_to_rejects(spark, tmp_path):
                  for r in rows.collect())
     assert got == [(1, 2, 4.5), (3, 4, None)]
     assert [r["line"] for r in rejects.collect()] == ["x,5,1.0,300"]
+
+
+def test_typed_csv_keeps_order_and_exact_values(spark, tmp_path):
+    from tessera.plans.ingest_jobs import RATINGS_SOURCE_SCHEMA
+    from tessera.sources import csvio
+    header = "userId,movieId,rating,timestamp\n"
+    folder = tmp_path / "parts"
+    folder.mkdir()
+    # Made-up lines: later files are larger, and one rating has a decimal too many.
+    for part in range(4):
+        lines = [f"{part},{i},4.5,100\n" for i in range(5 + 300 * part)]
+        (folder / f"part-{part}.csv").write_text(header + "".join(lines) + ("9,9,4.55,100\n" if part == 2 else ""))
+    rows, rejects = csvio.load_typed_csv(spark, str(folder), RATINGS_SOURCE_SCHEMA, staging=str(tmp_path / "a"))
+    assert [(r["userId"], r["movieId"]) for r in rows.collect()] == [
+        (part, i) for part in range(4) for i in range(5 + 300 * part)]
+    assert [r["line"] for r in rejects.collect()] == ["9,9,4.55,100"]
+    swapped = tmp_path / "swapped.csv"
+    swapped.write_text("movieId,userId,rating,timestamp\n1,2,4.5,100\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        csvio.load_typed_csv(spark, str(swapped), RATINGS_SOURCE_SCHEMA, staging=str(tmp_path / "b"))
