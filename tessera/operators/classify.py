@@ -231,63 +231,56 @@ def score_rbf_svm(model: dict, df: DataFrame) -> DataFrame:
 DISTANCE_DECIMALS = 9
 
 
-def knn_scores(z: DataFrame, k: int = 5, inputs=("z1", "z2"), cell: float = 0.25,
-               max_rounds: int = 48) -> DataFrame:
-    """Share of label 1 among the k train rows nearest to each holdout row.
-
-    Equal distances (compared at ``DISTANCE_DECIMALS``) go to the smaller id.  Train points that share coordinates
-    are first collapsed to their k smallest ids, so a heavily repeated point
-    costs k rows.  Round r buckets points on a grid of side ``cell * 2^r``; each
-    unresolved query probes its own and the eight neighbouring cells (an
-    equi-join on cell keys) and is resolved once it has k candidates no
-    farther than the side, the radius those nine cells are guaranteed to cover.
-    Dense regions resolve in the first round; only sparse ones go further.
+def knn_scores(z: DataFrame, k: int = 5, inputs=("z1", "z2"), cell: float = 0.25) -> DataFrame:
+    """Share of label 1 among the k train rows nearest to each holdout row (all, if fewer).
+
+    Equal distances (compared at ``DISTANCE_DECIMALS``) go to the smaller id.  Every distinct holdout
+    point is searched once, and train rows at one point are first collapsed to their k smallest ids.
+    Round r buckets points on a grid of side ``cell * 2^r``; each unresolved point probes its own and
+    the eight neighbouring cells (an equi-join on cell keys) and is resolved once it has k candidates
+    no farther than the side, the radius those nine cells are guaranteed to cover.  The search ends
+    when the side covers all data.  Without train rows, and at NULL or NaN coordinates, the score is NULL.
     """
     a, b = inputs
-    train = z.where(F.col("split") == "train")
+    train = z.where(F.col("split") == "train").select("id", "label", a, b).where(
+        ~(F.isnan(a) | F.isnan(b)))
     queries = z.where(F.col("split") == "holdout").select("id", "label", a, b)
+    places = queries.select(a, b).distinct().where(~(F.isnan(a) | F.isnan(b)))
+    extent = [F.max(c) - F.min(c) for c in inputs]
+    span = max((v or 0.0 for v in train.select(a, b).union(places).agg(*extent).first()), default=0.0)
+    k = min(k, train.count())
     per_point = Window.partitionBy(a, b).orderBy("id")
     points = (
-        train.select("id", "label", a, b)
-        .withColumn("_r", F.row_number().over(per_point)).where(F.col("_r") <= k)
+        train.withColumn("_r", F.row_number().over(per_point)).where(F.col("_r") <= k)
         .select(F.col("id").alias("tid"), F.col("label").alias("tlabel"),
                 F.col(a).alias("ta"), F.col(b).alias("tb"))
     )
     near = F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))
-    resolved: list[DataFrame] = []
-    pending = queries
-    side = cell
-    for _ in range(max_rounds):
+    found = places.select(a, b, F.lit(None).cast("double").alias("score")).limit(0)
+    pending, side = places, cell
+    while k:
         grid = points.select("*", F.floor(F.col("ta") / side).alias("cx"),
                              F.floor(F.col("tb") / side).alias("cy"))
-        probes = pending.select("id", "label", a, b, near.alias("_dx")).select(
-            "*", near.alias("_dy")).select(
-            "id", "label", a, b,
-            (F.floor(F.col(a) / side) + F.col("_dx")).alias("cx"),
+        probes = pending.select(a, b, near.alias("_dx")).select("*", near.alias("_dy")).select(
+            a, b, (F.floor(F.col(a) / side) + F.col("_dx")).alias("cx"),
             (F.floor(F.col(b) / side) + F.col("_dy")).alias("cy"))
         cand = probes.join(grid, ["cx", "cy"], "inner").withColumn(
             "_d", F.sqrt((F.col(a) - F.col("ta")) ** 2 + (F.col(b) - F.col("tb")) ** 2))
         top = cand.withColumn(
-            "_rk", F.row_number().over(Window.partitionBy("id").orderBy(
+            "_rk", F.row_number().over(Window.partitionBy(a, b).orderBy(
                 F.round("_d", DISTANCE_DECIMALS), "tid"))
         ).where(F.col("_rk") <= k)
-        summary = top.groupBy("id", "label").agg(
+        summary = top.groupBy(a, b).agg(
             F.count(F.lit(1)).alias("_c"), F.max("_d").alias("_dmax"),
             F.avg(F.col("tlabel").cast("double")).alias("score"))
-        done = cut_lineage(summary.where((F.col("_c") >= k) & (F.col("_dmax") <= side)).select(
-            "id", "label", "score"))
-        resolved.append(done)
-        pending = cut_lineage(pending.join(done.select("id"), "id", "left_anti"))
-        if pending.isEmpty():
+        done = cut_lineage(summary.where((F.col("_c") >= k) & (F.col("_dmax") <= side)).select(a, b, "score"))
+        found = found.unionByName(done)
+        pending = cut_lineage(pending.join(done, [a, b], "left_anti"))
+        if side > 2 * span or pending.isEmpty():
             break
         side *= 2
-    out = resolved[0]
-    for extra in resolved[1:]:
-        out = out.unionByName(extra)
-    if not pending.isEmpty():
-        # Fewer than k train rows exist at all: no query can be scored.
-        out = out.unionByName(pending.select("id", "label", F.lit(None).cast("double").alias("score")))
-    return out.withColumn("prediction", (F.col("score") > 0.5).cast("int"))
+    return queries.join(found, [a, b], "left").select(
+        "id", "label", "score", (F.col("score") > 0.5).cast("int").alias("prediction"))
 
 
 # --- Metrics ---------------------------------------------------------------------------

@@ -97,3 +97,14 @@ def test_experiments_without_a_choice_are_reported(spark):
     assert errors == {"e2": "no usable metric", "e3": "no finished run"}
     best = {r["experiment"]: r["run_id"] for r in selection.best_runs(board).collect()}
     assert best == {"e1": "r1"}
+
+
+def test_neighbours_with_few_far_or_no_train_rows(spark):
+    # Made-up points: three train rows, holdout rows near, far away and without a place.
+    rows = [(1, 1, 0.0, 0.0, "train"), (2, 0, 1.0, 0.0, "train"), (3, 0, 900.0, 1.0, "train"),
+            (4, 1, 0.0, 0.0, "holdout"), (5, 0, -5000.0, 7.0, "holdout"), (6, 0, float("nan"), 0.0, "holdout")]
+    z = spark.createDataFrame(rows, "id bigint, label int, z1 double, z2 double, split string")
+    assert {r["id"]: r["score"] for r in classify.knn_scores(z).collect()} == {
+        4: pytest.approx(1 / 3), 5: pytest.approx(1 / 3), 6: None}
+    assert {r["id"]: r["score"] for r in classify.knn_scores(z, k=1).collect()} == {4: 1.0, 5: 1.0, 6: None}
+    assert [r["score"] for r in classify.knn_scores(z.where("split = 'holdout'")).collect()] == [None] * 3
