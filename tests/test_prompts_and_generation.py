@@ -3,6 +3,7 @@ import pytest
 from tessera.functions.replies import generated_text_of
 from tessera.functions.textmetrics import chrf_stats, rouge_l_f1
 from tessera.operators import generation, prompts
+from tessera.operators.prompts import CHAT_SYSTEM_PROMPT
 from tessera.plans import replies_jobs
 from tests.conftest import data_folder
 
@@ -108,16 +109,23 @@ def test_generation_report_per_model(spark):
     assert sum(r["n_samples"] for r in rep) == total
 
 
-def test_retry_keeps_every_reply(spark):
-    class RefusingOnce:
+def test_retry_keeps_every_reply(spark, tmp_path):
+    class AnswersChatOnly:
         """A made-up model that refuses plain prompts and answers chat prompts."""
         def generate(self, batch, max_new_tokens=80, **settings):
-            return ["I'm sorry" if "### Instruction:\n" in p and "<|EOT|>" not in p
-                    and not p.rstrip().endswith("### Response:") else "fine" for p in batch]
-    out = replies_jobs.retry_refusals(spark, data_folder("sf0.001"), RefusingOnce)
-    rows = out.collect()
-    assert len(rows) == spark.read.parquet(f"{data_folder('sf0.001')}/replies.parquet").count()
-    assert {r["attempts"] for r in rows} <= {1, 2}
+            return ["fine" if CHAT_SYSTEM_PROMPT in p else "I'm sorry" for p in batch]
+
+    # Made-up replies: one refusal, one answer, one without a body.
+    prompt = "### Instruction:\nName a fruit.\n\n### Response:\n"
+    spark.createDataFrame(
+        [(1, "m", prompt, "I'm sorry, but I cannot help."), (2, "m", prompt, "An apple."), (3, "m", prompt, None)],
+        "reply_id bigint, model string, prompt string, raw_response string").write.parquet(str(tmp_path / "replies.parquet"))
+    rows = {r["reply_id"]: r for r in replies_jobs.retry_refusals(spark, str(tmp_path), AnswersChatOnly).collect()}
+    assert {i: (r["attempts"], r["final_completion"]) for i, r in rows.items()} == {
+        1: (2, "fine"), 2: (1, "An apple."), 3: (1, None)}
+    logged = replies_jobs.retry_refusals(spark, data_folder("sf0.001")).collect()
+    assert len(logged) == spark.read.parquet(f"{data_folder('sf0.001')}/replies.parquet").count()
+    assert {r["attempts"] for r in logged} == {1, 2}
 
 
 def test_report_agrees_with_the_single_metric_jobs(spark):
