@@ -152,12 +152,12 @@ def precision_at_hits(flags: DataFrame) -> DataFrame:
 
 
 def ranking_metrics(
-    flags: DataFrame, catalog_items, ks: Sequence[int] = (5, 10)
+    flags: DataFrame, users: DataFrame, catalog_items, ks: Sequence[int] = (5, 10)
 ) -> DataFrame:
     """Precision, recall, MAP (two forms), hit rate and coverage at each K.
 
-    ``flags`` holds each user's ranked list (rank, movieId, hit, n_relevant) at
-    least max(ks) deep.  ``map_at_k`` averages AP over users with a hit (NULL if
+    ``flags`` holds the users' ranked lists (rank, movieId, hit) at least max(ks) deep; ``users``
+    (userId, n_relevant) are those to average over.  A user without a list has no hits.  ``map_at_k`` averages AP over users with a hit (NULL if
     none); ``map_standard`` divides each user's precision sum by min(K,
     relevant) and averages over all users.  ``catalog_items`` is a number or a
     scalar column counting the catalog.
@@ -170,11 +170,11 @@ def ranking_metrics(
     )
     # One pass over the ranked lists serves every K: conditional sums per user.
     per_user = with_prec.groupBy(USER).agg(
-        F.first("n_relevant").alias("_rel"),
         *(F.count_if(F.col("hit") & (F.col("rank") <= k)).alias(f"_hits{k}") for k in ks),
         *(F.sum(F.when(F.col("hit") & (F.col("rank") <= k), F.col("_prec")).otherwise(0.0))
           .alias(f"_psum{k}") for k in ks),
     )
+    per_user = users.select(USER, F.col("n_relevant").alias("_rel")).join(per_user, USER, "left").fillna(0)
     aggs = [F.count(F.lit(1)).alias("n_users")]
     for k in ks:
         hits, psum, rel = F.col(f"_hits{k}"), F.col(f"_psum{k}"), F.col("_rel")

@@ -126,9 +126,10 @@ def precision_at_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 def ranking_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall, MAP, hit rate and coverage of popularity lists at K = 5 and 10."""
-    flags = recommend.popularity_hits(split_for_reuse(spark, folder), k=10)
+    split = split_for_reuse(spark, folder)
+    flags = recommend.popularity_hits(split, k=10)
     catalog = read_table(spark, folder, "movies", ["movieId"]).agg(F.count(F.lit(1))).scalar()
-    return recommend.ranking_metrics(flags, catalog, ks=(5, 10))
+    return recommend.ranking_metrics(flags, recommend.split_users(split), catalog, ks=(5, 10))
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,9 +270,9 @@ prec AS (
   FROM flags
 ),
 per_user AS (
-  SELECT k, userId, COUNT(*) FILTER (WHERE hit) AS hits,
-         COALESCE(SUM(p) FILTER (WHERE hit), 0) AS psum, MAX(n_relevant) AS rel
-  FROM prec JOIN ks ON rank <= k GROUP BY k, userId
+  SELECT k, u.userId, COUNT(*) FILTER (WHERE hit) AS hits,
+         COALESCE(SUM(p) FILTER (WHERE hit), 0) AS psum, MAX(u.n_relevant) AS rel
+  FROM users u CROSS JOIN ks LEFT JOIN prec ON prec.userId = u.userId AND rank <= k GROUP BY k, u.userId
 )
 SELECT CAST(k AS INTEGER) AS k, COUNT(*) AS n_users, AVG(hits / k) AS precision_at_k,
        AVG(hits / rel) AS recall_at_k,

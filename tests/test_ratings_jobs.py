@@ -52,10 +52,10 @@ def test_regression_example(spark):
 def test_ranking_example(spark):
     # K = 3, catalog of 10: A gets 1, 2, 3 with test {1, 3, 8, 9}; B gets 2, 4, 5 with test {7}.
     flags = spark.createDataFrame(
-        [(1, 1, 1, True, 4), (1, 2, 2, False, 4), (1, 3, 3, True, 4),
-         (2, 1, 2, False, 1), (2, 2, 4, False, 1), (2, 3, 5, False, 1)],
-        "userId bigint, rank int, movieId bigint, hit boolean, n_relevant bigint")
-    r = recommend.ranking_metrics(flags, 10, ks=(3,)).first()
+        [(1, 1, 1, True), (1, 2, 2, False), (1, 3, 3, True), (2, 1, 2, False), (2, 2, 4, False), (2, 3, 5, False)],
+        "userId bigint, rank int, movieId bigint, hit boolean")
+    users = spark.createDataFrame([(1, 4), (2, 1)], "userId bigint, n_relevant bigint")
+    r = recommend.ranking_metrics(flags, users, 10, ks=(3,)).first()
     assert r["precision_at_k"] == pytest.approx(1 / 3)
     assert r["recall_at_k"] == pytest.approx(1 / 4)
     assert r["map_at_k"] == pytest.approx(5 / 6)
@@ -91,3 +91,15 @@ def test_positions_of_ordinary_groups_use_one_window(spark, capsys):
     first = got.where("p = 1").select("g", "o").collect()
     assert sorted((r["g"], r["o"]) for r in first) == sorted(
         (g, -max(i for i in range(300) if i % 7 == g)) for g in range(7))
+
+
+def test_user_who_has_seen_every_popular_film_counts(spark):
+    # Made-up split: the popularity list holds films 1 and 2; user 1 has seen both.
+    split = spark.createDataFrame(
+        [(1, 1, "train"), (1, 2, "train"), (1, 3, "test"), (2, 1, "train"), (2, 2, "test")],
+        "userId bigint, movieId bigint, split string")
+    flags = recommend.popularity_hits(split, k=5)
+    r = recommend.ranking_metrics(flags, recommend.split_users(split), 3, ks=(5,)).first()
+    assert r["n_users"] == 2
+    assert r["hit_rate"] == pytest.approx(0.5)
+    assert r["recall_at_k"] == pytest.approx(0.5)
