@@ -27,8 +27,9 @@ TOXIC_SCORE = 0.3
 STEMS = (8, 7, 6)
 #: Weight of the prior against the counts, and the z-score from which a token has its own score.
 PRIOR_SHARE, MIN_Z = 0.1, 3.0
-#: A toxic token is in at least this share of toxic texts; less tells of one subject or author.
-MIN_TEXTS = 0.02
+#: A toxic token is in at least so many toxic texts; fewer tell of one subject or author.  The number is
+#: fixed, so that insults of a language or source with a small share of the toxic texts count too.
+MIN_TEXTS = 3
 
 
 @dataclass(frozen=True)
@@ -112,10 +113,9 @@ def fit_token_scores(sample: DataFrame) -> SegmentModel:
     prior = (F.col("toxic") + F.col("clean")) * PRIOR_SHARE
     a, b = F.col("toxic") + prior, F.col("clean") + prior
     whole = (n_toxic + n_clean) * PRIOR_SHARE
-    texts = sample.where("y = 1").count()
     odds = lambda part, n: F.log(part / (F.lit(n + whole) - part))
     scored = counts.withColumn("score", odds(a, n_toxic) - odds(b, n_clean)).where(
-        (F.abs("score") / F.sqrt(1 / a + 1 / b) >= MIN_Z) & ((F.col("score") < 0) | (F.col("toxic") >= MIN_TEXTS * texts)))
+        (F.abs("score") / F.sqrt(1 / a + 1 / b) >= MIN_Z) & ((F.col("score") < 0) | (F.col("toxic") >= MIN_TEXTS)))
     told = scored.toPandas().sort_values("token") if n_toxic and n_clean else None
     counts.unpersist()
     if told is None or not len(told):

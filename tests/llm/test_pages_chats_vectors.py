@@ -101,3 +101,19 @@ def test_held_out_accuracy(spark):
         labels = spark.read.parquet(f"{folder}/labels.parquet").where(f"{label} is not null").select("doc_id", label)
         rows = job(spark, folder).where("held_out").join(labels, "doc_id").toPandas()
         assert (rows.predicted == rows[label]).mean() >= least
+
+
+def test_insults_of_a_rare_language_count(spark):
+    """All words are invented; one toxic text in a hundred is in the second language."""
+    rng = np.random.default_rng(2)
+    rows = []
+    for i in range(4000):
+        toxic, rare = i % 2, i % 200 < 2
+        words = [f"{'zu' if rare else 'ka'}{w}" for w in rng.integers(0, 300, 40)]
+        if toxic:
+            words[5:11:2] = ["vrolqued" if rare else "brimtole"] * 3
+        rows.append((i, " ".join(words), toxic, rare))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int, rare boolean")
+    model = toxicity.fit_toxicity(df.select("doc_id", "text"), df.select("doc_id", "toxic"))
+    scored = toxicity.score_toxicity(df.where("rare"), model).toPandas()
+    assert ((scored.toxicity >= toxicity.TOXIC_SCORE) == (scored.toxic == 1)).all()
