@@ -38,8 +38,11 @@ def tokenize_pad(spark: SparkSession, folder: str, mode: str = "plain", max_leng
 
 def instruction_training_data(spark: SparkSession, folder: str, mode: str = "plain",
                               n: int = 5000, seed: int = 42, test_frac: float = 0.1,
-                              max_length: int = 2048, tokenizer_factory=None) -> DataFrame:
-    """Non-blank texts -> seeded sample -> train/eval split -> format -> tokens."""
+                              max_length: int | None = None, tokenizer_factory=None) -> DataFrame:
+    """Non-blank texts -> seeded sample -> train/eval split -> format -> tokens.
+
+    Responses stand last in the texts, so texts are only cut, and padded, if ``max_length`` is given.
+    """
     texts = read_table(spark, folder, "instructions", ["text"])
     split = corpus.random_split(corpus.seeded_sample(texts, n, seed), test_frac, seed)
     parts = []

@@ -71,6 +71,14 @@ def test_training_data_split_is_disjoint(spark):
     assert chat.where(F.col("text").contains("<|EOT|>")).count() > 0
 
 
+def test_long_training_texts_keep_their_responses(spark, tmp_path):
+    text = "### Instruction:\nList it all\n\n### Response:\n" + "item é " * 2000 + "end"  # made up for this test
+    spark.createDataFrame([(text,), ("short",)], "text string").write.parquet(f"{tmp_path}/instructions.parquet")
+    rows = training_jobs.instruction_training_data(spark, str(tmp_path)).collect()
+    assert {bytes(i - 1 for i in r["input_ids"]).decode() for r in rows} == {text, "short"}
+    assert all(r["attention_mask"] == [1] * len(r["input_ids"]) for r in rows)
+
+
 def test_generation_retries_a_flaky_model(spark):
     class Flaky:
         """A made-up model that fails on its first call in each task."""
