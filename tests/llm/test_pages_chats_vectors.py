@@ -41,6 +41,22 @@ def test_main_text_of_marked_and_plain_pages(spark):
     assert got == {1: "T & U\nOnetwo\nThree", 2: "One < two", 3: "Three\nFour five", 4: "", 5: ""}
 
 
+def test_copies_and_repeated_crawls_keep_their_article(spark):
+    """Invented pages without marked articles: copies under two query strings, and three crawls of one URL."""
+    def article(name):
+        return "\n".join(" ".join(f"{name}{line}w{i}" for i in range(12)) for line in range(5))
+
+    def page(name):
+        return "<div>Menu</div>" + "".join(f"<p>{line}</p>" for line in article(name).split("\n")) + "<div>Imprint</div>"
+
+    crawled = [("http://a.b/1?from=x", "one"), ("http://a.b/1?from=y", "one"), ("http://a.b/2", "two"), ("http://a.b/2", "two"),
+               ("http://a.b/2", "two"), ("http://a.b/3", "three"), ("http://c.d/1?from=x", "four"), ("http://c.d/1?from=y", "four")]
+    pages = spark.createDataFrame([(i, url, page(name)) for i, (url, name) in enumerate(crawled)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_main_text(pages.repartition(3)).collect()}
+    # The second host has nothing but copies, so nothing tells its menu from its article.
+    assert got == {i: article(name) if i < 6 else f"Menu\n{article(name)}\nImprint" for i, (_, name) in enumerate(crawled)}
+
+
 def test_common_lines_have_the_longest_length():
     rng = np.random.default_rng(0)
     for _ in range(100):
