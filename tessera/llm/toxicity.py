@@ -30,6 +30,10 @@ PRIOR_SHARE, MIN_Z = 0.1, 3.0
 #: A toxic token is in at least so many toxic texts; fewer tell of one subject or author.  The number is
 #: fixed, so that insults of a language or source with a small share of the toxic texts count too.
 MIN_TEXTS = 3
+#: A text's sketch has so many bands of so many smallest hashes.  Texts that share a band and this part of
+#: the whole sketch are near copies; the part estimates how many of their word pairs are the same.
+BANDS, BAND_HASHES, COPY_SHARE = 10, 4, 0.5
+_FACTORS = np.random.default_rng(1).integers(0, 1 << 63, BANDS * BAND_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 @dataclass(frozen=True)
@@ -77,11 +81,28 @@ def maximal_segments(places: np.ndarray, scores: np.ndarray, other: float) -> li
     return [(int(a), int(b), through - before) for a, b, before, through in found]
 
 
-def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the smallest hash of each text's word pairs, which near copies have in common."""
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest hash of each text's word pairs under each of several hash functions."""
     for batch in batches:
-        least = [int(s[0]) >> 1 if len(s) else -1 for s in shingle_sets(batch["text"], 2)]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.int64())], names=["text", "y", "family"])
+        least = [(np.multiply.outer(_FACTORS, s).min(axis=1) if len(s) else _FACTORS) >> np.uint64(32)
+                 for s in shingle_sets(batch["text"], 2)]
+        sketches = pa.array([x.astype(np.uint32).tobytes() for x in least], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["text_id"], batch["y"], sketches], names=["text_id", "y", "sketch"])
+
+
+def without_near_copies(sample: DataFrame) -> DataFrame:
+    """Leave out texts that nearly equal another one with their label; ``sample`` is bounded, its rows distinct."""
+    sample = sample.withColumn("text_id", F.xxhash64("text"))
+    rows = sample.mapInArrow(_sketches, "text_id long, y int, sketch binary").toPandas().sort_values(["text_id", "y"])
+    sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint32).reshape(len(rows), BANDS * BAND_HASHES)
+    copy = np.zeros(len(rows), dtype=bool)
+    for band in np.split(sketches, BANDS, axis=1) if len(rows) else ():
+        _, first, at = np.unique(np.column_stack([rows["y"], band]), axis=0, return_index=True, return_inverse=True)
+        first = first[at.reshape(-1)]
+        copy |= (first < np.arange(len(rows))) & ((sketches == sketches[first]).mean(axis=1) >= COPY_SHARE)
+    copies = sample.sparkSession.createDataFrame(
+        [(int(i), int(y)) for i, y in zip(rows["text_id"][copy], rows["y"][copy])], "text_id long, y int")
+    return sample.join(F.broadcast(copies), ["text_id", "y"], "left_anti").select("text", "y")
 
 
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,10 +212,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> SegmentModel:
 
     Of near copies one text is used, or else the words of a text copied often would seem to tell.
     """
-    sample = training_sample(documents, labels, "toxic", FOLDS, HELD_OUT, MAX_TRAINING_ROWS)
-    sample = sample.mapInArrow(_families, "text string, y int, family long").groupBy("family", "y").agg(
-        F.min("text").alias("text")).select("text", "y").persist()
-    model = calibrate(sample, fit_token_scores(sample))
+    sample = training_sample(documents, labels, "toxic", FOLDS, HELD_OUT, MAX_TRAINING_ROWS).distinct().persist()
+    different = without_near_copies(sample)
+    model = calibrate(different, fit_token_scores(different))
     sample.unpersist()
     return model
 

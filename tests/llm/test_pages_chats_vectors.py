@@ -120,11 +120,11 @@ def test_held_out_accuracy(spark):
 
 
 def test_insults_of_a_rare_language_count(spark):
-    """All words are invented; one toxic text in a hundred is in the second language."""
+    """All words are invented; a tenth of the texts is toxic, and of those one in a hundred in the second language."""
     rng = np.random.default_rng(2)
     rows = []
-    for i in range(4000):
-        toxic, rare = i % 2, i % 200 < 2
+    for i in range(10_000):
+        toxic, rare = int(i % 10 == 0), i % 1000 < 10
         words = [f"{'zu' if rare else 'ka'}{w}" for w in rng.integers(0, 300, 40)]
         if toxic:
             words[5:11:2] = ["vrolqued" if rare else "brimtole"] * 3
@@ -133,3 +133,12 @@ def test_insults_of_a_rare_language_count(spark):
     model = toxicity.fit_toxicity(df.select("doc_id", "text"), df.select("doc_id", "toxic"))
     scored = toxicity.score_toxicity(df.where("rare"), model).toPandas()
     assert ((scored.toxicity >= toxicity.TOXIC_SCORE) == (scored.toxic == 1)).all()
+
+
+def test_only_near_copies_leave_the_training_sample(spark):
+    """Invented texts: 200 unrelated ones with a phrase in common, and near copies of the first ten."""
+    phrase = " ".join(f"evening{i}" for i in range(12))
+    texts = [phrase + "".join(f" own{n}x{i}" for i in range(40)) for n in range(200)]
+    sample = spark.createDataFrame([(t, 1) for t in texts + [t + " end" for t in texts[:10]]], "text string, y int")
+    left = [r.text.removesuffix(" end") for r in toxicity.without_near_copies(sample).collect()]
+    assert sorted(left) == sorted(texts)
