@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tessera.llm import boosted_trees, decontamination, jaccard_join, packing, packing_plan, substring_dedup, toxicity
 from tessera.llm.suffix_index import SuffixIndex
 from tessera.llm.tokens import WordTokenizer
@@ -154,6 +155,14 @@ def test_packed_sequences_hold_every_token(documents, rows, vocabulary):
         assert sequence.length.sum() <= 64
 
 
+def test_last_stage_writes_the_tokens(spark, documents, rows, vocabulary):
+    packed = corpus_pipeline.pack_sequences(spark, documents, "").toPandas()
+    encoder = WordTokenizer(vocabulary)
+    for i, text in rows[-9:]:
+        own = packed[packed.doc_id == i].sort_values("piece")
+        assert [t for ids in own.ids for t in ids] == [*encoder.encode([text or ""])[0].tolist(), packing.END_OF_TEXT]
+
+
 def test_packing_plan_is_close_to_the_bound():
     rng = np.random.default_rng(0)
     lengths = np.clip(rng.lognormal(5, 1, 20_000).astype(int), 1, 1024)
