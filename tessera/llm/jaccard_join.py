@@ -10,20 +10,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm import set_links
 from tessera.llm.components import connected_components
 from tessera.llm.jaccard_keys import set_keys
-from tessera.llm.shingles import shingle_sets, small_batches
 from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 SHINGLE_WORDS = 4
 #: Percent of their union that similar sets have in common.
 SHARE = 85
-#: Documents whose keys share one bucket, on average.
-DOCUMENTS_PER_BUCKET = 4000
-#: Candidates compared with each other in one block.
-SETS_PER_BLOCK = 256
-_KEYS, _COUNT, _EQUAL, _CANDIDATE = range(4)
+#: Keys by which sets form provisional families before all their keys are dealt out.
+FIRST_KEYS = 8
+#: Keys that meet in one bucket, on average.
+KEYS_PER_BUCKET = 1 << 20
 
 
 def _size_codes(sizes: np.ndarray) -> np.ndarray:
@@ -31,145 +30,62 @@ def _size_codes(sizes: np.ndarray) -> np.ndarray:
     return np.minimum(np.log(np.maximum(sizes, 1)) / np.log(1.05), 255).astype(np.uint8)
 
 
-def _stars(keys: np.ndarray, ids: np.ndarray, codes: np.ndarray):
-    """Link the documents of each key and size code to the smallest of them.
-
-    Returns the distinct keys and codes with their smallest ids, ascending, then the edges of
-    equal-set keys and those of candidate keys.
-    """
-    order = np.lexsort((codes, keys))
-    keys, ids, codes = keys[order], ids[order], codes[order]
-    new = np.ones(len(keys), dtype=bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (codes[1:] != codes[:-1])
-    starts = np.flatnonzero(new)
-    least = np.minimum.reduceat(ids, starts) if len(keys) else ids
-    to = np.repeat(least, np.diff(np.append(starts, len(keys))))
-    other = np.flatnonzero(ids != to)
-    equal = (keys[other] & np.uint64(1)).astype(bool)
-    edges = np.stack([ids[other], to[other]], axis=1)
-    return keys[starts], least, codes[starts], np.unique(edges[equal], axis=0), np.unique(edges[~equal], axis=0)
-
-
-def _keyed(width: int, share: int, buckets: int):
-    """Turn texts into packed keys by bucket; keys that repeat within a batch leave as edges."""
+def _dealt(buckets: int):
+    """Pack the keys of the sets by bucket, each key with the family and the size of its set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            doc_ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            counts, keys, owners = np.zeros(len(batch), np.int64), [], []
-            for row, shingles in enumerate(shingle_sets(batch["text"], width)):
-                counts[row] = len(shingles)
-                if len(shingles):
-                    whole, others = set_keys(shingles, share)
-                    others &= ~np.uint64(1)
-                    keys.append(np.append(others, np.uint64(whole | 1)))
-                    owners.append(len(others) + 1)
-            some = np.flatnonzero(counts)
-            flat = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
-            owners = np.array(owners, dtype=np.int64)
-            flat, ids, codes, equal, candidates = _stars(
-                flat, np.repeat(doc_ids[some], owners), np.repeat(_size_codes(counts[some]), owners))
-            spread = int(doc_ids[0]) % buckets if len(doc_ids) else 0
-            rows = [(spread, _COUNT, doc_ids.astype(np.int64).tobytes(), counts.tobytes(), b"")]
-            rows += [(spread, kind, np.ascontiguousarray(e[:, 0]).tobytes(), np.ascontiguousarray(e[:, 1]).tobytes(), b"")
-                     for kind, e in ((_EQUAL, equal), (_CANDIDATE, candidates)) if len(e)]
+        for batch in batches:
+            lists = batch["keys"]
+            keys, offsets = lists.flatten().to_numpy().view(np.uint64), lists.offsets.to_numpy()
+            counts = np.diff(offsets)
+            families = np.repeat(batch["family"].to_numpy(), counts)
+            codes = np.repeat(_size_codes(batch["n_shingles"].to_numpy()), counts)
+            order = np.argsort(keys)
+            keys, families, codes = keys[order], families[order], codes[order]
             # Keys ascend, so the keys of a bucket lie together.
-            edges = np.searchsorted(flat, np.array([(b << 64) // buckets for b in range(1, buckets)], dtype=np.uint64))
-            for bucket, (a, b) in enumerate(zip([0, *edges.tolist()], [*edges.tolist(), len(flat)])):
-                if b > a:
-                    rows.append((bucket, _KEYS, flat[a:b].tobytes(), ids[a:b].astype(np.int64).tobytes(), codes[a:b].tobytes()))
+            edges = np.searchsorted(keys, np.array([(b << 64) // buckets for b in range(1, buckets)], dtype=np.uint64)).tolist()
+            rows = [(bucket, keys[a:b].tobytes(), families[a:b].tobytes(), codes[a:b].tobytes())
+                    for bucket, (a, b) in enumerate(zip([0, *edges], [*edges, len(keys)])) if b > a]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
-                names=["bucket", "kind", "a", "b", "codes"])
+                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, (pa.int32(), *[pa.binary()] * 3))],
+                names=["bucket", "keys", "families", "codes"])
     return run
 
 
-def _meet(share: int):
+def link_families(keys: np.ndarray, families: np.ndarray, codes: np.ndarray, share: int) -> np.ndarray:
+    """Different families that hold sets with a common key whose sizes allow similarity, as distinct pairs."""
     steps = math.ceil(math.log(100 / share) / math.log(1.05)) + 1  # codes of similar sizes lie so close
+    order = np.lexsort((codes, keys))
+    keys, families, codes = keys[order], families[order], codes[order]
+    # Neighbours in order of size hold all sets of a key together whose sizes are close.
+    near = np.flatnonzero((keys[1:] == keys[:-1]) & (codes[1:] - codes[:-1] <= steps) & (families[1:] != families[:-1]))
+    pairs = np.sort(np.stack([families[near], families[near + 1]], axis=1), axis=1)
+    return np.unique(pairs, axis=0)
 
-    def run(table: pa.Table) -> pa.Table:
-        """Within one bucket, link the documents of every key; pass all else on.
-
-        Documents of a key are linked in order of size, and only where sizes allow similarity.
-        """
-        parts: dict[int, tuple[list, list, list]] = {}
-        for kind, *values in zip(*(table[c].to_pylist() for c in ("kind", "a", "b", "codes"))):
-            for mine, value, dtype in zip(parts.setdefault(kind, ([], [], [])), values,
-                                          (np.uint64 if kind == _KEYS else np.int64, np.int64, np.uint8)):
-                mine.append(np.frombuffer(value, dtype=dtype))
-        out = [(kind, np.concatenate(a), np.concatenate(b)) for kind, (a, b, _) in parts.items() if kind != _KEYS]
-        if _KEYS in parts:
-            keys, ids, codes, equal, candidates = _stars(*(np.concatenate(x) for x in parts[_KEYS]))
-            near = np.flatnonzero((keys[1:] == keys[:-1]) & (codes[1:] - codes[:-1] <= steps) & (ids[1:] != ids[:-1]))
-            pairs = np.unique(np.stack([ids[near], ids[near + 1]], axis=1), axis=0)
-            out += [(_EQUAL, equal[:, 0], equal[:, 1]), (_CANDIDATE, candidates[:, 0], candidates[:, 1]),
-                    (_CANDIDATE, pairs[:, 0], pairs[:, 1])]
-        return pa.table({
-            "kind": pa.array(np.repeat([k for k, _, _ in out], [len(a) for _, a, _ in out]).astype(np.int32)),
-            "a": pa.array(np.concatenate([a for _, a, _ in out])), "b": pa.array(np.concatenate([b for _, _, b in out]))})
 
+def _meet(share: int):
+    def run(table: pa.Table) -> pa.Table:
+        keys, families, codes = (np.concatenate([np.frombuffer(v, dtype=kind) for v in table[name].to_pylist()])
+                                 for name, kind in (("keys", np.uint64), ("families", np.int64), ("codes", np.uint8)))
+        pairs = link_families(keys, families, codes, share)
+        return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
     return run
 
 
-def similar_pairs(sets: list[np.ndarray], share: int) -> np.ndarray:
-    """A matrix that tells which of the sets are similar, by exact intersection sizes."""
-    sizes = np.array([len(s) for s in sets])
-    tokens, at = np.unique(np.concatenate(sets), return_inverse=True)
-    shared = np.bincount(at) > 1
-    number = np.cumsum(shared) - 1
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    keep = shared[at]
-    column, owner = number[at[keep]], owner[keep]
-    order = np.argsort(column, kind="stable")
-    column, owner = column[order], owner[order]
-    common = np.zeros((len(sets), len(sets)), dtype=np.float64)
-    for start in range(0, int(shared.sum()), 4096):
-        a, b = np.searchsorted(column, [start, start + 4096])
-        part = np.zeros((len(sets), 4096), dtype=np.float32)
-        part[owner[a:b], column[a:b] - start] = 1
-        common += part @ part.T
-    return 100 * common >= share * (sizes[:, None] + sizes[None, :] - common)
-
-
-def _compare(share: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare the sets of each block (cluster, band, i, j), which arrive together; emit links."""
-        def links(members: list[tuple[int, bytes]]) -> tuple[list[int], list[int]]:
-            alike = similar_pairs([np.frombuffer(s, dtype=np.uint64) for _, s in members], share)
-            a, b, open_ = [], [], set(range(len(members)))
-            while open_:  # a spanning tree of each linked group is enough
-                frontier = [open_.pop()]
-                while frontier:
-                    at = frontier.pop()
-                    for other in [x for x in np.flatnonzero(alike[at]).tolist() if x in open_]:
-                        open_.discard(other)
-                        frontier.append(other)
-                        a.append(members[other][0])
-                        b.append(members[at][0])
-            return a, b
-
-        current, members = None, []
-        for batch in batches:
-            for key, doc_id, shingles in zip(zip(*(batch[c].to_pylist() for c in ("cluster", "band", "i", "j"))),
-                                             batch["doc_id"].to_pylist(), batch["shingles"].to_pylist()):
-                if key != current:
-                    if len(members) > 1:
-                        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in links(members)], names=["a", "b"])
-                    current, members = key, []
-                members.append((doc_id, shingles))
-        if len(members) > 1:
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in links(members)], names=["a", "b"])
-
-    return run
+def candidate_links(nodes: DataFrame, share: int, buckets: int | None = None) -> DataFrame:
+    """``a, b, weight``: links that hang together wherever sets may be similar.
 
-
-def _shingled(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                sets = pa.array([s.tobytes() for s in shingle_sets(part["text"], width)], pa.binary())
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["places"], sets], names=["doc_id", "places", "shingles"])
-    return run
+    The sets that share one of their first keys form families.  All keys are dealt out with the family
+    instead of the set, so that only families that have not met yet are linked there.
+    """
+    first = cut_lineage(set_links.meetings(nodes.select("node", F.explode(F.slice("keys", 1, FIRST_KEYS)).alias("key"))))
+    families = connected_components(first).withColumnRenamed("component", "family")
+    if buckets is None:
+        buckets = max(8, math.ceil((nodes.agg(F.sum(F.size("keys"))).first()[0] or 0) / KEYS_PER_BUCKET))
+    dealt = nodes.join(families, "node", "left").select(
+        F.coalesce("family", "node").alias("family"), "n_shingles", "keys").mapInArrow(
+        _dealt(buckets), "bucket int, keys binary, families binary, codes binary")
+    others = dealt.groupBy("bucket").applyInArrow(_meet(share), "a long, b long")
+    return first.union(others.select("a", "b", F.lit(0).cast("long")))
 
 
 def similar_groups(documents: DataFrame, width: int = SHINGLE_WORDS, share: int = SHARE) -> DataFrame:
@@ -180,48 +96,13 @@ def similar_groups(documents: DataFrame, width: int = SHINGLE_WORDS, share: int
     with nothing.  Rows with a repeated id count as one document when linking.  Rows with a NULL id
     link with nothing and have a NULL component.
     """
-    named = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    buckets = max(8, math.ceil(documents.count() / DOCUMENTS_PER_BUCKET))
-    facts = cut_lineage(
-        named.mapInArrow(_keyed(width, share, buckets), "bucket int, kind int, a binary, b binary, codes binary")
-        .groupBy("bucket").applyInArrow(_meet(share), "kind int, a long, b long"))
-    equal = facts.where(F.col("kind") == _EQUAL).select("a", "b")
-    near = facts.where(F.col("kind") == _CANDIDATE).select("a", "b")
-
-    # Only one of several equal sets is compared with the other candidates of its cluster.
-    clusters = connected_components(equal.union(near)).join(
-        equal.select(F.col("a").alias("node")).distinct(), "node", "left_anti")
-    # Sizes fall into bands such that similar sets lie in the same or in neighbouring bands.
-    counted = facts.where(F.col("kind") == _COUNT).select(F.col("a").alias("doc_id"), F.col("b").alias("n_shingles"))
-    band = F.floor(F.log("n") / math.log(100 / (share - 1))).cast("int")
-    banded = clusters.join(counted.groupBy(F.col("doc_id").alias("node")).agg(F.max("n_shingles").alias("n")), "node").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("cluster"), F.explode(F.array(band, band + 1)).alias("band"))
-    sizes = banded.groupBy("cluster", "band").count().where("count > 1").select(
-        "cluster", "band", F.ceil(F.col("count") / SETS_PER_BLOCK).cast("int").alias("blocks"))
-    members = cut_lineage(banded.join(sizes, ["cluster", "band"]).groupBy("doc_id").agg(
-        F.collect_list(F.struct("cluster", "band", "blocks")).alias("places")))  # two places at most
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    blocks = (
-        named.join(members, "doc_id").select("doc_id", "places", "text")
-        .mapInArrow(_shingled(width), "doc_id long, places array<struct<cluster:long,band:int,blocks:int>>, shingles binary")
-        .select("doc_id", "shingles", F.inline("places")).withColumn("_own", own)
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "cluster", "band", F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j"), "shingles"))
-    keys = ["cluster", "band", "i", "j"]
-    links = blocks.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compare(share), "a long, b long")
-    groups = connected_components(equal.union(links))
-
-    linked = counted.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-
-    def count_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = [len(s) for s in shingle_sets(batch["text"], width)]
-            yield pa.RecordBatch.from_arrays([pa.array(sizes, pa.int64())], names=["n_shingles"])
+    def keys_of(sets: list[np.ndarray]) -> list[np.ndarray]:
+        return [np.unique(set_keys(s, share)[1]) for s in sets]
 
-    nameless = documents.where("doc_id is null").select("text").mapInArrow(count_only, "n_shingles long")
-    null = F.lit(None).cast("long")
-    return linked.union(nameless.select(null, "n_shingles", null))
+    facts = cut_lineage(set_links.describe_sets(documents, width, keys_of))
+    nodes = cut_lineage(set_links.distinct_sets(facts))
+    candidates = cut_lineage(candidate_links(nodes, share))
+    return set_links.similar_components(documents, facts, nodes, candidates, width, share)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
