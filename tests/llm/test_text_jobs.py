@@ -11,7 +11,7 @@ import pytest
 import corpus_pipeline
 from tessera.llm import boosted_trees, decontamination, jaccard_join, packing, packing_plan, substring_dedup, toxicity
 from tessera.llm.suffix_index import SuffixIndex
-from tessera.llm.tokens import WordTokenizer
+from tessera.llm.tokens import SentenceTokenizer, WordTokenizer
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 DOCS = "doc_id long, text string, TEXT_LENGTH int"
@@ -130,17 +130,34 @@ def vocabulary():
     return os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
 
-def test_word_tokenizer_equals_the_plain_one(vocabulary):
+def mixed_texts():
+    """Random strings made up of characters that tokenizers treat in different ways."""
+    rng = random.Random(0)
+    parts = [" ", "  ", "\n", "\t", "'", "'s", "'ll", "'r", "a", "re", "é", "中", "1", "²", "!", "\x85", "😀", "<|endoftext|>", "<|", "Ⅷ", "</s>"]
+    return ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(4000)]
+
+
+@pytest.mark.parametrize("plain", [False, True])
+def test_word_tokenizer_equals_the_library(vocabulary, plain):
     from tokenizers import Tokenizer
 
-    plain = Tokenizer.from_file(vocabulary)
-    plain.encode_special_tokens = True
-    rng = random.Random(0)
-    parts = [" ", "  ", "\n", "\t", "'", "'s", "'ll", "'r", "a", "re", "é", "中", "1", "²", "!", "\x85", "😀", "<|endoftext|>", "Ⅷ"]
-    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(4000)]
-    ids, offsets = WordTokenizer(vocabulary).encode(texts)
+    library, texts = Tokenizer.from_file(vocabulary), mixed_texts()
+    if plain:
+        library.encode_special_tokens = True
+    ids, offsets, exact = WordTokenizer(vocabulary, plain).encode_checked(texts)
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [
-        plain.encode(t, add_special_tokens=False).ids for t in texts]
+        library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert exact.all()
+
+
+def test_sentence_tokenizer_equals_the_library():
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = [t for t in mixed_texts() if t] + ["ab\u2581 c", "\u2581", "  a   b  ", "\x00"]
+    ids, offsets, exact = SentenceTokenizer(path).encode_checked([" " + t for t in texts])
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == sentencepiece.SentencePieceProcessor(model_file=path).encode(texts)
+    assert exact.tolist() == ["\u2581" not in t for t in texts]
 
 
 def test_packed_sequences_hold_every_token(documents, rows, vocabulary):
