@@ -66,23 +66,26 @@ def stratified_split(sl: DataFrame, share: float = HOLDOUT_SHARE) -> DataFrame:
     ).drop("_h", "_pos", "_n")
 
 
-def standardize(split: DataFrame, features=FEATURES, out=("z1", "z2")) -> DataFrame:
-    """Z-scores with train mean and population deviation (a deviation of 0 counts as 1).
+def fit_scaling(split: DataFrame, features=FEATURES) -> dict[str, list[float]]:
+    """Mean and population deviation of each feature over the train rows; a deviation of 0 counts as 1.
 
-    The four moments are fitted on the train rows (one aggregate; only the
-    numbers reach the driver) and applied as literals, like any fitted model.
+    One aggregate; only the numbers reach the driver.
     """
-    train = split.where(F.col("split") == "train")
-    moments = train.agg(
+    moments = split.where(F.col("split") == "train").agg(
         *[F.avg(f).alias(f"m_{f}") for f in features],
         *[F.stddev_pop(f).alias(f"s_{f}") for f in features]).first()
-    cols = []
-    for f, o in zip(features, out):
-        mean, sd = moments[f"m_{f}"], moments[f"s_{f}"]
-        mean = 0.0 if mean is None else mean
-        sd = 1.0 if not sd else sd
-        cols.append(((F.col(f) - F.lit(mean)) / F.lit(sd)).alias(o))
-    return split.select("*", *cols)
+    return {f: [moments[f"m_{f}"] or 0.0, moments[f"s_{f}"] or 1.0] for f in features}
+
+
+def scale(df: DataFrame, scaling: dict[str, list[float]], out=("z1", "z2")) -> DataFrame:
+    """Add z-scores by a fitted scaling, applied as literals."""
+    return df.select("*", *(((F.col(f) - F.lit(mean)) / F.lit(deviation)).alias(o)
+                            for o, (f, (mean, deviation)) in zip(out, scaling.items())))
+
+
+def standardize(split: DataFrame, features=FEATURES, out=("z1", "z2")) -> DataFrame:
+    """Z-scores with train mean and population deviation."""
+    return scale(split, fit_scaling(split, features), out)
 
 
 def _assembled(df: DataFrame, inputs) -> DataFrame:
@@ -156,8 +159,9 @@ def fit_lda(split: DataFrame, features=FEATURES) -> dict:
     inv = np.linalg.pinv(cov)
     coef = {k: inv @ m for k, m in means.items()}
     const = {k: float(-0.5 * means[k] @ inv @ means[k] + math.log(priors[k])) for k in means}
-    return {"features": list(features), "coef": {k: v.tolist() for k, v in coef.items()},
-            "const": const}
+    # Text keys, so that the model reads the same after a round trip through JSON.
+    return {"features": list(features), "coef": {str(k): v.tolist() for k, v in coef.items()},
+            "const": {str(k): v for k, v in const.items()}}
 
 
 def score_lda(model: dict, df: DataFrame) -> DataFrame:
@@ -169,7 +173,7 @@ def score_lda(model: dict, df: DataFrame) -> DataFrame:
             expr = expr + F.col(f) * F.lit(float(w))
         return expr
     # exp(d1) / (exp(d0) + exp(d1)) written as a logistic of the difference
-    return df.withColumn("prob", 1.0 / (1.0 + F.exp(disc(0) - disc(1))))
+    return df.withColumn("prob", 1.0 / (1.0 + F.exp(disc("0") - disc("1"))))
 
 
 # --- Kernel machine via random Fourier features ------------------------------------------
@@ -232,9 +236,17 @@ DISTANCE_DECIMALS = 9
 
 
 def knn_scores(z: DataFrame, k: int = 5, inputs=("z1", "z2"), cell: float = 0.25) -> DataFrame:
-    """Share of label 1 among the k train rows nearest to each holdout row (all, if fewer).
+    """Score and prediction of each holdout row by its k nearest train rows; NULL as in ``score_places``."""
+    queries = z.where(F.col("split") == "holdout").select("id", "label", *inputs)
+    found = score_places(z.where(F.col("split") == "train"), queries, k, inputs, cell)
+    return queries.join(found, list(inputs), "left").select(
+        "id", "label", "score", (F.col("score") > 0.5).cast("int").alias("prediction"))
 
-    Equal distances (compared at ``DISTANCE_DECIMALS``) go to the smaller id.  Every distinct holdout
+
+def score_places(train: DataFrame, queries: DataFrame, k: int = 5, inputs=("z1", "z2"), cell: float = 0.25) -> DataFrame:
+    """For each distinct point of ``queries`` the share of label 1 among the k nearest train rows (all, if fewer).
+
+    Equal distances (compared at ``DISTANCE_DECIMALS``) go to the smaller id.  Every distinct
     point is searched once, and train rows at one point are first collapsed to their k smallest ids.
     Round r buckets points on a grid of side ``cell * 2^r``; each unresolved point probes its own and
     the eight neighbouring cells (an equi-join on cell keys) and is resolved once it has k candidates
@@ -242,9 +254,7 @@ def knn_scores(z: DataFrame, k: int = 5, inputs=("z1", "z2"), cell: float = 0.25
     when the side covers all data.  Without train rows, and at NULL or NaN coordinates, the score is NULL.
     """
     a, b = inputs
-    train = z.where(F.col("split") == "train").select("id", "label", a, b).where(
-        ~(F.isnan(a) | F.isnan(b)))
-    queries = z.where(F.col("split") == "holdout").select("id", "label", a, b)
+    train = train.select("id", "label", a, b).where(~(F.isnan(a) | F.isnan(b)))
     places = queries.select(a, b).distinct().where(~(F.isnan(a) | F.isnan(b)))
     extent = [F.max(c) - F.min(c) for c in inputs]
     span = max((v or 0.0 for v in train.select(a, b).union(places).agg(*extent).first()), default=0.0)
@@ -279,8 +289,7 @@ def knn_scores(z: DataFrame, k: int = 5, inputs=("z1", "z2"), cell: float = 0.25
         if side > 2 * span or pending.isEmpty():
             break
         side *= 2
-    return queries.join(found, [a, b], "left").select(
-        "id", "label", "score", (F.col("score") > 0.5).cast("int").alias("prediction"))
+    return found
 
 
 # --- Metrics ---------------------------------------------------------------------------

@@ -29,17 +29,19 @@ def latest_metric_values(run_metrics: DataFrame, keys: Sequence[str]) -> DataFra
     )
 
 
+def metric_columns(run_metrics: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """``run_id`` and a column with the latest value of each metric."""
+    return latest_metric_values(run_metrics, metrics).groupBy("run_id").agg(*(
+        F.first(F.when(F.col("key") == m, F.col("value")), ignorenulls=True).alias(m) for m in metrics))
+
+
 def run_leaderboard(runs: DataFrame, run_metrics: DataFrame,
                     metrics: Sequence[str] = COMPARED_METRICS) -> DataFrame:
     finished = runs.where(F.col("status") == "FINISHED").select(
         "run_id", "experiment", "run_name", "start_time", "classifier")
-    values = latest_metric_values(run_metrics, metrics)
-    wide = values.groupBy("run_id").agg(*(
-        F.first(F.when(F.col("key") == m, F.col("value")), ignorenulls=True).alias(m)
-        for m in metrics))
     positioned = positions_within(finished, ["experiment"],
                                   [F.col("start_time").desc(), F.col("run_id").asc()], "position")
-    return positioned.join(wide, "run_id", "left").select(
+    return positioned.join(metric_columns(run_metrics, metrics), "run_id", "left").select(
         "experiment", F.col("position").cast("int").alias("position"), "run_id", "run_name",
         F.coalesce(F.col("classifier"), F.col("run_name")).alias("classifier"),
         "start_time", *metrics)

@@ -3,16 +3,16 @@ batch prediction and the logged comparison of all classifiers."""
 
 from __future__ import annotations
 
-import json
 import posixpath
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import classify
+from tessera.operators import classify, selection
+from tessera.operators.run_log import logged_run, logged_runs
+from tessera.operators.saved_classifier import KINDS, fit_classifier, load_classifier
 from tessera.plans.sql_text import strip_sql
-from tessera.session import new_work_folder
+from tessera.session import new_work_folder, persist_for_reuse
 from tessera.sources.tables import read_table
 
 SPELL_COLS = ["id", "name", "mana_cost", "damage"]
@@ -143,73 +143,79 @@ def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     return classify.roc_points(sl.withColumn("score", -F.col("x1")))
 
 
-CLASSIFIERS = ("logistic_regression", "decision_tree", "random_forest", "knn_classify",
-               "rbf_svm", "linear_discriminant")
-
-
-def _fit_and_score(name: str, split: DataFrame, z: DataFrame, model_dir: str):
-    """Fit one classifier on train, save it, and score every labelled row."""
-    if name == "logistic_regression":
-        m = classify.fit_logistic(z)
-        m.write().save(model_dir)
-        return classify.score_model(m, z, ("z1", "z2")), {"C": 1.0, "penalty": "l2"}
-    if name == "decision_tree":
-        m = classify.fit_tree(split)
-        m.write().save(model_dir)
-        return classify.score_model(m, split), {"max_depth": 4, "seed": classify.SEED}
-    if name == "random_forest":
-        m = classify.fit_forest(split)
-        m.write().save(model_dir)
-        return classify.score_model(m, split), {"n_trees": 50, "seed": classify.SEED}
-    if name == "linear_discriminant":
-        m = classify.fit_lda(split)
-        split.sparkSession.createDataFrame([(json.dumps(m),)], "model string").write.parquet(model_dir)
-        return classify.score_lda(m, split), {"priors": "class shares"}
-    if name == "rbf_svm":
-        m = classify.fit_rbf_svm(z)
-        split.sparkSession.createDataFrame([(json.dumps(m),)], "model string").write.parquet(model_dir)
-        return classify.score_rbf_svm(m, z), {"kernel": "rbf", "features": 64}
-    if name == "knn_classify":
-        # The fitted model is its train set; every row is scored against it.
-        train = z.where(F.col("split") == "train")
-        train.write.parquet(model_dir)
-        as_queries = z.withColumn("split", F.lit("holdout"))
-        scored = classify.knn_scores(train.unionByName(as_queries))
-        return scored.withColumnRenamed("score", "prob").drop("prediction").join(
-            z.select("id", "split"), "id"), {"n_neighbors": 5}
-    raise ValueError(f"unknown classifier {name}")
+EXPERIMENT = "spells_classifiers"
+REPORTED = ("test_accuracy", "test_precision", "test_recall", "test_f1", "test_roc_auc", "accuracy_real")
+
+
+def _quality(scored: DataFrame) -> dict[str, float | None]:
+    """Holdout and full-table metrics of rows with ``label``, ``split`` and ``prob``."""
+    scored = persist_for_reuse(classify.with_prediction(scored.select("label", "split", "prob")))
+    holdout = scored.where(F.col("split") == "holdout")
+
+    def rates(rows: DataFrame) -> tuple[float, float, float, float]:
+        c = rows.agg(classify.confusion(rows).alias("c")).first()["c"]
+        ratio = lambda a, b: a / b if b else 0.0
+        precision, recall = ratio(c.tp, c.tp + c.fp), ratio(c.tp, c.tp + c.fn)
+        return ratio(c.tp + c.tn, c.tp + c.tn + c.fp + c.fn), precision, recall, ratio(2 * precision * recall, precision + recall)
+
+    accuracy, precision, recall, f1 = rates(holdout)
+    accuracy_all, _, _, f1_all = rates(scored)
+    auc = classify.roc_points(holdout, "prob").agg(F.max("auc")).first()[0]
+    scored.unpersist()
+    return dict(zip(REPORTED, (accuracy, precision, recall, f1, auc, accuracy_all))) | {"holdout_f1": f1_all}
+
+
+def _fit_and_log(spark: SparkSession, split: DataFrame, root: str) -> None:
+    """Fit every classifier, save it under its run's id, and log its quality as a run."""
+    for name, kind in KINDS.items():
+        with logged_run(spark, root, EXPERIMENT, name, name) as run:
+            run.parameters.update(kind.parameters)
+            fitted = fit_classifier(name, split)
+            fitted.save(posixpath.join(root, "models", run.run_id), spark)
+            run.metrics.update(_quality(fitted.score(split)))
 
 
 def spell_classifier_comparison(spark: SparkSession, folder: str, output: str | None = None
                                 ) -> DataFrame:
     """Fit every classifier, log one run per fit, and report holdout and full-table quality."""
     root = output or new_work_folder(spark, "spell-classifiers")
-    split = _split(spark, folder).cache()
-    z = classify.standardize(split).cache()
-    reports = []
-    for name in CLASSIFIERS:
-        run_id = uuid.uuid4().hex
-        scored, params = _fit_and_score(name, split, z, posixpath.join(root, "models", name))
-        scored = classify.with_prediction(scored.select("id", "label", "split", "prob"))
-        holdout = scored.where(F.col("split") == "holdout")
-        c = holdout.agg(classify.confusion(holdout).alias("c")).select("c.*")
-        prec = classify.safe_div(F.col("tp"), F.col("tp") + F.col("fp"))
-        rec = classify.safe_div(F.col("tp"), F.col("tp") + F.col("fn"))
-        real = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).scalar()
-        report = c.select(
-            F.lit(name).alias("classifier"),
-            classify.safe_div(F.col("tp") + F.col("tn"),
-                               F.col("tp") + F.col("tn") + F.col("fp") + F.col("fn")).alias("test_accuracy"),
-            prec.alias("test_precision"), rec.alias("test_recall"),
-            classify.safe_div(2 * prec * rec, prec + rec).alias("test_f1"),
-            classify.auc_of(holdout, "prob").alias("test_roc_auc"),
-            real.alias("accuracy_real"),
-        ).withColumn("run_id", F.lit(run_id)).withColumn("params", F.lit(json.dumps(params)))
-        report.write.parquet(posixpath.join(root, "runs", f"run_id={run_id}"))
-        reports.append(name)
-    runs = spark.read.parquet(posixpath.join(root, "runs"))
-    return runs.select("classifier", "test_accuracy", "test_precision", "test_recall", "test_f1",
-                       "test_roc_auc", "accuracy_real")
+    split = persist_for_reuse(_split(spark, folder))
+    _fit_and_log(spark, split, root)
+    split.unpersist()
+    runs, metrics = logged_runs(spark, root)
+    return runs.join(selection.metric_columns(metrics, REPORTED), "run_id").select("classifier", *REPORTED)
+
+
+def classifier_lifecycle(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Fit and log the classifiers, choose the best logged run, and check its saved model on all labelled spells.
+
+    The champion is loaded, not fitted again, and reads the raw features.
+    """
+    root = output or new_work_folder(spark, "classifier-lifecycle")
+    split = persist_for_reuse(_split(spark, folder))
+    _fit_and_log(spark, split, root)
+    board = selection.run_leaderboard(*logged_runs(spark, root))
+    champion = selection.best_runs(board).first()["run_id"]
+    reloaded = load_classifier(spark, posixpath.join(root, "models", champion))
+    checked = classify.with_prediction(reloaded.score(split.select("id", "label", "x1", "x2")))
+    accuracy = checked.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+    split.unpersist()
+    chosen = F.col("run_id") == champion
+    return board.select("classifier", "run_id", "position", *selection.COMPARED_METRICS, chosen.alias("champion"),
+                        F.when(chosen, F.lit(accuracy)).alias("reloaded_accuracy"))
+
+
+def saved_classifier_scoring(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Score every spell with a logistic regression that was saved with its scaling and loaded again.
+
+    Spells without a mana cost or damage stay, without a score.
+    """
+    root = output or posixpath.join(new_work_folder(spark, "saved-classifier"), "logistic_regression")
+    fit_classifier("logistic_regression", _split(spark, folder)).save(root, spark)
+    spells = classify.binary_labels(load_spells(spark, folder)).select("id", "x1", "x2")
+    scored = classify.with_prediction(load_classifier(spark, root).score(spells))
+    return scored.withColumn("class_name", F.when(F.col("prediction") == 1, F.lit(classify.POSITIVE_CLASS))
+                             .when(F.col("prediction") == 0, F.lit(classify.NEGATIVE_CLASS)))
 
 
 # --- Equivalent SQL (DuckDB dialect) ----------------------------------------------------
