@@ -31,23 +31,27 @@ def _size_codes(sizes: np.ndarray) -> np.ndarray:
 
 
 def _dealt(buckets: int):
-    """Pack the keys of the sets by bucket, each key with the family and the size of its set."""
+    """Pack the keys of the sets by bucket; the keys of one set share its family and size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch["keys"]
-            keys, offsets = lists.flatten().to_numpy().view(np.uint64), lists.offsets.to_numpy()
-            counts = np.diff(offsets)
-            families = np.repeat(batch["family"].to_numpy(), counts)
-            codes = np.repeat(_size_codes(batch["n_shingles"].to_numpy()), counts)
-            order = np.argsort(keys)
-            keys, families, codes = keys[order], families[order], codes[order]
-            # Keys ascend, so the keys of a bucket lie together.
-            edges = np.searchsorted(keys, np.array([(b << 64) // buckets for b in range(1, buckets)], dtype=np.uint64)).tolist()
-            rows = [(bucket, keys[a:b].tobytes(), families[a:b].tobytes(), codes[a:b].tobytes())
-                    for bucket, (a, b) in enumerate(zip([0, *edges], [*edges, len(keys)])) if b > a]
+            keys = lists.flatten().to_numpy().view(np.uint64)
+            bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            owner = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy()))[order]
+            keys, bucket = keys[order], bucket[order]
+            new = np.ones(len(keys), dtype=bool)
+            new[1:] = (bucket[1:] != bucket[:-1]) | (owner[1:] != owner[:-1])
+            starts = np.flatnonzero(new)
+            owner, counts = owner[starts], np.diff(np.append(starts, len(keys))).astype(np.int32)
+            families, codes = batch["family"].to_numpy()[owner], _size_codes(batch["n_shingles"].to_numpy())[owner]
+            cuts = np.searchsorted(bucket[starts], np.arange(buckets + 1)).tolist()
+            ends = np.append(starts, len(keys)).tolist()
+            rows = [(number, keys[ends[a] : ends[b]].tobytes(), *(c[a:b].tobytes() for c in (counts, families, codes)))
+                    for number, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, (pa.int32(), *[pa.binary()] * 3))],
-                names=["bucket", "keys", "families", "codes"])
+                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, (pa.int32(), *[pa.binary()] * 4))],
+                names=["bucket", "keys", "counts", "families", "codes"])
     return run
 
 
@@ -64,26 +68,30 @@ def link_families(keys: np.ndarray, families: np.ndarray, codes: np.ndarray, sha
 
 def _meet(share: int):
     def run(table: pa.Table) -> pa.Table:
-        keys, families, codes = (np.concatenate([np.frombuffer(v, dtype=kind) for v in table[name].to_pylist()])
-                                 for name, kind in (("keys", np.uint64), ("families", np.int64), ("codes", np.uint8)))
-        pairs = link_families(keys, families, codes, share)
+        keys, counts, families, codes = (
+            np.concatenate([np.frombuffer(v, dtype=kind) for v in table[name].to_pylist()])
+            for name, kind in (("keys", np.uint64), ("counts", np.int32), ("families", np.int64), ("codes", np.uint8)))
+        pairs = link_families(keys, np.repeat(families, counts), np.repeat(codes, counts), share)
         return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
     return run
 
 
-def candidate_links(nodes: DataFrame, share: int, buckets: int | None = None) -> DataFrame:
+def candidate_links(facts: DataFrame, nodes: DataFrame, share: int, buckets: int | None = None) -> DataFrame:
     """``a, b, weight``: links that hang together wherever sets may be similar.
 
-    The sets that share one of their first keys form families.  All keys are dealt out with the family
-    instead of the set, so that only families that have not met yet are linked there.
+    ``nodes`` are the distinct sets of ``facts`` with their first keys.  Sets that share one of these form
+    families.  All keys are dealt out with the family instead of the set, so that only families that
+    have not met yet are linked there.
     """
-    first = cut_lineage(set_links.meetings(nodes.select("node", F.explode(F.slice("keys", 1, FIRST_KEYS)).alias("key"))))
+    first = cut_lineage(set_links.meetings(nodes.select("node", F.explode("keys").alias("key"))))
     families = connected_components(first).withColumnRenamed("component", "family")
     if buckets is None:
-        buckets = max(8, math.ceil((nodes.agg(F.sum(F.size("keys"))).first()[0] or 0) / KEYS_PER_BUCKET))
-    dealt = nodes.join(families, "node", "left").select(
-        F.coalesce("family", "node").alias("family"), "n_shingles", "keys").mapInArrow(
-        _dealt(buckets), "bucket int, keys binary, families binary, codes binary")
+        buckets = max(8, math.ceil((facts.agg(F.sum(F.size("keys"))).first()[0] or 0) / KEYS_PER_BUCKET))
+    named = nodes.select("node", "digest", "n_shingles").join(families, "node", "left").select(
+        F.col("node").alias("doc_id"), "digest", "n_shingles", F.coalesce("family", "node").alias("family"))
+    # Only one document of each set sends its keys.
+    dealt = facts.join(named, ["doc_id", "digest", "n_shingles"]).select("family", "n_shingles", "keys").mapInArrow(
+        _dealt(buckets), "bucket int, keys binary, counts binary, families binary, codes binary")
     others = dealt.groupBy("bucket").applyInArrow(_meet(share), "a long, b long")
     return first.union(others.select("a", "b", F.lit(0).cast("long")))
 
@@ -100,8 +108,8 @@ def similar_groups(documents: DataFrame, width: int = SHINGLE_WORDS, share: int
         return [np.unique(set_keys(s, share)[1]) for s in sets]
 
     facts = cut_lineage(set_links.describe_sets(documents, width, keys_of))
-    nodes = cut_lineage(set_links.distinct_sets(facts))
-    candidates = cut_lineage(candidate_links(nodes, share))
+    nodes = cut_lineage(set_links.distinct_sets(facts, FIRST_KEYS))
+    candidates = cut_lineage(candidate_links(facts, nodes, share))
     return set_links.similar_components(documents, facts, nodes, candidates, width, share)
 
 

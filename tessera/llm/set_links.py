@@ -48,9 +48,13 @@ def describe_sets(documents: DataFrame, width: int, keys_of: Callable[[list[np.n
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, FACTS)
 
 
-def distinct_sets(facts: DataFrame) -> DataFrame:
-    """``digest, n_shingles, node, keys`` of every different set; its node is the smallest id that has it."""
-    return facts.where("digest is not null").groupBy("digest", "n_shingles").agg(
+def distinct_sets(facts: DataFrame, keys: int | None = None) -> DataFrame:
+    """``digest, n_shingles, node, keys`` of every different set; its node is the smallest id that has it.
+
+    With a number only so many of its keys are taken along.
+    """
+    own = F.slice("keys", 1, keys) if keys else F.col("keys")
+    return facts.where("digest is not null").select("doc_id", "digest", "n_shingles", own.alias("keys")).groupBy("digest", "n_shingles").agg(
         F.min("doc_id").alias("node"), F.first("keys").alias("keys"))
 
 

@@ -77,9 +77,10 @@ def test_signature_estimates_similarity():
 def test_links_do_not_grow_with_buckets(spark, rows):
     documents = spark.createDataFrame([(i, t, 1, 1) for i, t in rows], DOCS)
     keys_of = lambda sets: [np.unique(set_keys(s, 85)[1]) for s in sets]
-    nodes = set_links.distinct_sets(set_links.describe_sets(documents, 4, keys_of)).cache()
-    few, many = (jaccard_join.candidate_links(nodes, 85, buckets).where("a <> b").count() for buckets in (8, 64))
-    assert nodes.agg(F.sum(F.size("keys"))).first()[0] > 4000
+    facts = set_links.describe_sets(documents, 4, keys_of).cache()
+    nodes = set_links.distinct_sets(facts, jaccard_join.FIRST_KEYS).cache()
+    few, many = (jaccard_join.candidate_links(facts, nodes, 85, buckets).where("a <> b").count() for buckets in (8, 64))
+    assert facts.agg(F.sum(F.size("keys"))).first()[0] > 4000
     assert many <= 1.1 * few
 
 
