@@ -150,6 +150,30 @@ def _compare(share: int):
     return run
 
 
+def _within_reach(sets: DataFrame, share: int) -> DataFrame:
+    """``cluster, node`` of the sets that others of their cluster could be similar to.
+
+    A similar set has at least ``share`` percent of this one, so that many of its shingles must occur again.
+    Sets that only share a common passage drop out.
+    """
+    tokens = sets.select("cluster", "node", F.size("shingles").alias("n"), F.explode("shingles").alias("token"))
+    again = tokens.groupBy("cluster", "token").agg(F.count("*").alias("_sets")).where("_sets > 1")
+    return tokens.join(again, ["cluster", "token"]).groupBy("cluster", "node", "n").agg(F.count("*").alias("_again")).where(
+        100 * F.col("_again") >= share * F.col("n")).select("cluster", "node").distinct()
+
+
+def _blocks(checked: DataFrame) -> DataFrame:
+    """``cluster, rows, columns``: blocks of open and of passing sets, where a set is not linked to its centre.
+
+    Pairs need no second look.
+    """
+    return checked.groupBy("cluster").agg(
+        F.count("*").alias("_members"), F.count_if(~F.col("linked")).alias("_open"), F.sum("n").alias("_all"),
+        F.sum(F.when(~F.col("linked"), F.col("n"))).alias("_apart")).where("_open > 0 and _members > 2").select(
+        "cluster", F.ceil(F.col("_apart") / OPEN_SHINGLES).cast("int").alias("rows"),
+        F.ceil(F.col("_all") / PASSING_SHINGLES).cast("int").alias("columns"))
+
+
 def confirmed_links(sets: DataFrame, centers: DataFrame, share: int) -> DataFrame:
     """``a, b``: enough links to hold every group of similar sets of a cluster together.
 
@@ -161,12 +185,12 @@ def confirmed_links(sets: DataFrame, centers: DataFrame, share: int) -> DataFram
     checked = cut_lineage(sets.join(center, "cluster").select("cluster", "node", "center", linked.alias("linked"), F.size("shingles").alias("n")))
     direct = checked.where("linked and node <> center").select(F.col("node").alias("a"), F.col("center").alias("b"))
 
-    # Pairs need no second look; larger clusters do if a set is not linked to their centre.
-    rest = checked.groupBy("cluster").agg(
-        F.count("*").alias("_members"), F.count_if(~F.col("linked")).alias("_open"), F.sum("n").alias("_all"),
-        F.sum(F.when(~F.col("linked"), F.col("n"))).alias("_apart")).where("_open > 0 and _members > 2").select(
-        "cluster", F.ceil(F.col("_apart") / OPEN_SHINGLES).cast("int").alias("rows"),
-        F.ceil(F.col("_all") / PASSING_SHINGLES).cast("int").alias("columns"))
+    # Where several blocks are open, it pays to leave out first what cannot be similar to anything.
+    large = cut_lineage(_blocks(checked).where("rows > 1").select("cluster"))
+    reached = _within_reach(sets.join(large, "cluster", "left_semi"), share)
+    checked = cut_lineage(checked.join(large, "cluster", "left_anti").union(
+        checked.join(reached, ["cluster", "node"], "left_semi").select(*checked.columns)))
+    rest = _blocks(checked)
     placed = sets.join(checked.select("cluster", "node", "linked"), ["cluster", "node"]).join(rest, "cluster")
     place = F.xxhash64("node")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))

@@ -56,6 +56,14 @@ def test_near_copies_match_all_pairs(spark, rows):
     assert len({c for _, c in expected.values()}) < len(rows) - 60
 
 
+def test_many_small_blocks_give_the_same_groups(spark, rows, monkeypatch):
+    monkeypatch.setattr(set_links, "OPEN_SHINGLES", 500)
+    monkeypatch.setattr(set_links, "PASSING_SHINGLES", 2000)
+    documents = spark.createDataFrame([(i, t, 1, 1) for i, t in rows], DOCS)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_groups(documents, 3, 85).collect()}
+    assert got == all_pairs_groups(rows, 3, 85)
+
+
 def test_repeated_and_missing_ids(spark):
     text, other = "a b c d e f", "p q r s t u"
     odd = spark.createDataFrame(
