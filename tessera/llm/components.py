@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
 
 
-def _star(edges: DataFrame, larger: bool) -> DataFrame:
+#: Edges that one task handles; small edge tables stay in few tasks and files.
+EDGES_PER_TASK = 250_000
+
+
+def _star(edges: DataFrame, larger: bool, tasks: int) -> DataFrame:
     """Link neighbours to the smallest node of their neighbourhood.
 
     ``edges`` hold ``u > v``.  The large star moves a node's larger neighbours, the small star the
@@ -20,11 +26,12 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
         edges.select(F.col("v").alias("n"), F.col("u").alias("m"))) if larger else edges.select(
         F.col("u").alias("n"), F.col("v").alias("m"))
     least = both.groupBy("n").agg(F.min("m").alias("least"))
-    least = least.select("n", F.least("n", "least").alias("least"))
+    least = least.select("n", F.least("n", "least").alias("least")).coalesce(tasks)
     around = edges.join(least, edges[node] == least["n"]).select(F.col(other).alias("u"), F.col("least").alias("v"))
     if not larger:
         around = around.union(least.select(F.col("n").alias("u"), F.col("least").alias("v")))
-    return around.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    return around.coalesce(tasks).where("u <> v").select(
+        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().coalesce(tasks)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,4 +49,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return now.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
                 now.select("v", "v").distinct())
         mark = print_of
-        now = cut_lineage(_star(_star(now, larger=True), larger=False))
+        tasks = math.ceil(print_of[0] / EDGES_PER_TASK)
+        now = cut_lineage(_star(_star(now.coalesce(tasks), True, tasks), False, tasks))
