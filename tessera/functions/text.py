@@ -23,8 +23,10 @@ def _char_class(chars: str) -> str:
 
 # Every code point that Python's str.isspace() accepts, derived by that rule.
 UNICODE_SPACE_CHARS = "".join(chr(i) for i in range(0x110000) if chr(i).isspace())
+# The same without the newline: white space within a line.
+INLINE_SPACE_CHARS = UNICODE_SPACE_CHARS.replace("\n", "")
 UNICODE_SPACE = _char_class(UNICODE_SPACE_CHARS)
-UNICODE_SPACE_NO_NEWLINE = _char_class(UNICODE_SPACE_CHARS.replace("\n", ""))
+UNICODE_SPACE_NO_NEWLINE = _char_class(INLINE_SPACE_CHARS)
 
 # The white space that separates words in corpus profiling: space, tab,
 # newline, vertical tab, form feed and carriage return.

@@ -104,21 +104,25 @@ def rouge_l_by(pairs: DataFrame, group: str, prediction: str, reference: str) ->
 
 
 def generation_report(replies: DataFrame) -> DataFrame:
-    """Per model: samples, ROUGE-L, chrF++, refusal rate and mean completion length.
+    """Per model: samples, ROUGE-L, chrF++, refusal rate and mean completion length."""
+    return score_completions(with_completions(replies), "model")
 
-    One pass: each reply is parsed and cleaned once, its pair statistics are
-    computed in the same projection, and a single aggregate per model combines
-    them (partial sums before the shuffle).
+
+def score_completions(pairs: DataFrame, *groups: str) -> DataFrame:
+    """The quality of ``completion`` against ``reference``, per group or in one row over all pairs.
+
+    One pass: the statistics of every pair are computed in one projection, and a single
+    aggregate combines them (partial sums before the shuffle).
     """
     n_stats = 3 * (textmetrics.CHAR_ORDER + textmetrics.WORD_ORDER)
-    done = with_completions(replies).select(
-        "model",
+    done = pairs.select(
+        *groups,
         rouge_l_column("completion", "reference").alias("_f"),
         _chrf_stats_udf(or_empty("completion"), or_empty("reference")).alias("_s"),
         is_refusal("completion").cast("double").alias("_refusal"),
         F.length(or_empty("completion")).alias("_chars"),
     )
-    sums = done.groupBy("model").agg(
+    sums = done.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n_samples"),
         F.avg("_f").alias("rouge_l"),
         F.avg("_refusal").alias("refusal_rate"),
@@ -126,7 +130,7 @@ def generation_report(replies: DataFrame) -> DataFrame:
         *(F.sum(F.col("_s")[i]).alias(f"_s{i}") for i in range(n_stats)),
     )
     return sums.select(
-        "model", "n_samples", "rouge_l",
+        *groups, "n_samples", "rouge_l",
         chrf_from_sums([F.col(f"_s{i}") for i in range(n_stats)]).alias("chrf"),
         "refusal_rate", "avg_gen_chars",
     )

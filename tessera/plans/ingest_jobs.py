@@ -41,8 +41,9 @@ def _counts(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
-def _publish(spark: SparkSession, df: DataFrame, root: str, database: str, table: str,
-             declared: StructType) -> str:
+def publish(spark: SparkSession, df: DataFrame, root: str, database: str, table: str,
+            declared: StructType) -> str:
+    """Write a new snapshot of ``table`` and let its catalog table show that one; returns the snapshot's folder."""
     version = write_snapshot(df, posixpath.join(root, table))
     catalog.register_table(spark, database, table, version,
                            database_location=posixpath.join(root, f"{database}.db"),
@@ -64,8 +65,8 @@ def film_ratings_ingest(spark: SparkSession, folder: str, output: str | None = N
         USER, ITEM, F.col(RATING).cast("double").alias(RATING), TS)
     snapshot = latest_per_pair(valid).select(USER, ITEM, RATING, TS)
     q_version = write_snapshot(quarantine, posixpath.join(root, "quarantine", "ratings"))
-    m_version = _publish(spark, movies, root, database, "movies", MOVIES_SCHEMA)
-    r_version = _publish(spark, snapshot, root, database, "ratings", RATINGS_SNAPSHOT_SCHEMA)
+    m_version = publish(spark, movies, root, database, "movies", MOVIES_SCHEMA)
+    r_version = publish(spark, snapshot, root, database, "ratings", RATINGS_SNAPSHOT_SCHEMA)
     n_movies = spark.read.parquet(m_version).count()
     rows = [
         ("movies", movies.count(), n_movies, 0),
@@ -85,7 +86,7 @@ def instruction_corpus_ingest(spark: SparkSession, folder: str, output: str | No
     quarantine = filled.where(broken)
     good = filled.where(~broken)
     q_version = write_snapshot(quarantine, posixpath.join(root, "quarantine", "instructions"))
-    version = _publish(spark, good, root, database, "instructions", INSTRUCTIONS_SCHEMA)
+    version = publish(spark, good, root, database, "instructions", INSTRUCTIONS_SCHEMA)
     return _counts(spark, [("instructions", raw.count(), spark.read.parquet(version).count(),
                             spark.read.parquet(q_version).count())])
 
@@ -95,7 +96,7 @@ def spell_table_ingest(spark: SparkSession, folder: str, output: str | None = No
     """Snapshot the spell cards with re-delivered identical copies written once."""
     root = output or new_work_folder(spark, "spell-ingest")
     raw = read_declared(spark, folder, "spells", SPELLS_SCHEMA)
-    version = _publish(spark, raw.distinct(), root, database, "spells", SPELLS_SCHEMA)
+    version = publish(spark, raw.distinct(), root, database, "spells", SPELLS_SCHEMA)
     return _counts(spark, [("spells", raw.count(), spark.read.parquet(version).count(), 0)])
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import profile, recommend
+from tessera.operators import history, profile, recommend
 from tessera.operators.ratings import quarantine_reason, valid_ratings
 from tessera.session import persist_for_reuse
 from tessera.sources.tables import read_table
@@ -138,6 +138,11 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.regression_metrics(recommend.film_mean_predictions(split))
 
 
+def rating_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid rating with what was known about its user and its film before it was given."""
+    return history.rating_features(persist_for_reuse(load_valid_ratings(spark, folder)))
+
+
 # --- Equivalent SQL (DuckDB dialect) over the raw tables ------------------------------
 
 VALID_RATINGS_SQL = """
@@ -309,3 +314,17 @@ SELECT CASE WHEN rating IS NULL THEN 'rating_null'
             ELSE 'valid' END AS reason,
        COUNT(*) AS n_rows
 FROM ratings GROUP BY 1"""
+
+RATING_FEATURES_SQL = """
+WITH vr AS (
+  SELECT userId, movieId, CAST(arg_max(rating, ("timestamp", rating)) AS DOUBLE) AS rating, MAX("timestamp") AS "timestamp"
+  FROM ratings
+  WHERE rating IS NOT NULL AND rating >= 0.5 AND rating <= 5.0 AND movieId IN (SELECT movieId FROM movies)
+  GROUP BY userId, movieId
+)
+SELECT userId, movieId, rating, "timestamp",
+       COUNT(*) OVER u AS user_n, AVG(rating) OVER u AS user_mean, "timestamp" - MAX("timestamp") OVER u AS user_gap,
+       COUNT(*) OVER f AS film_n, AVG(rating) OVER f AS film_mean
+FROM vr
+WINDOW u AS (PARTITION BY userId ORDER BY "timestamp" RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       f AS (PARTITION BY movieId ORDER BY "timestamp" RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
