@@ -8,6 +8,7 @@ strings inside texts are escaped, so the formatted text can always be read back
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,6 +23,9 @@ MARKS = {"user": ("<s>[INST] ", " [/INST]"), "assistant": (" ", " </s>"), "syste
 #: Texts never hold these two characters unescaped, and every control string holds one of them.
 ESCAPES = [("\\", "\\\\"), ("<", "\\l"), ("[", "\\b")]
 
+#: Characters of a formatted conversation that are read back at once.
+JOINED_CHARS = 1 << 20
+
 
 def field_paths(data_type: T.DataType, prefix: str = "") -> list[str]:
     """The nested field paths of a type with their leaf types, sorted; arrays add ``[]``."""
@@ -47,22 +51,22 @@ LAYOUTS = {
     ("messages[].content:text", "messages[].role:text"): {"list": ("messages", "role", "content")},
     ("conversations[].from:text", "conversations[].value:text"): {"list": ("conversations", "from", "value")},
 }
-MAPPINGS = {fingerprint(list(paths)): mapping for paths, mapping in LAYOUTS.items()}
+MAPPINGS = {fingerprint(list(paths)): (set(paths), mapping) for paths, mapping in LAYOUTS.items()}
 #: Other names that message lists use for the canonical roles.
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 
 
 def select_mapping(schema: T.StructType) -> dict:
-    """The mapping whose fingerprint equals that of the schema's known field paths.
+    """The mapping under whose fingerprint the table's field paths fall.
 
-    Extra columns are ignored; of several layouts that a table holds, the one with most fields is
-    taken.  A table that holds none raises ``ValueError``.
+    Columns that a layout does not name are ignored; of several layouts that a table holds, the one with
+    most fields is taken.  A table that holds none raises ``ValueError``.
     """
     present = set(field_paths(schema))
-    known = sorted((p for p in LAYOUTS if present.issuperset(p)), key=lambda p: (-len(p), p))
-    if not known:
-        raise ValueError(f"no chat layout fits the fields {sorted(present)}")
-    return MAPPINGS[fingerprint(list(known[0]))]
+    for key, (paths, mapping) in sorted(MAPPINGS.items(), key=lambda m: (-len(m[1][0]), m[0])):
+        if fingerprint(list(present & paths)) == key:
+            return mapping
+    raise ValueError(f"no chat layout fits the fields {sorted(present)}")
 
 
 def canonical_turns(df: DataFrame, id_column: str | None = None) -> DataFrame:
@@ -91,10 +95,10 @@ def canonical_turns(df: DataFrame, id_column: str | None = None) -> DataFrame:
 
 
 def format_turns(turns: DataFrame) -> DataFrame:
-    """Add ``opening``, ``body`` and ``closing``: the template text of each turn.
+    """Add ``opening``, ``body`` and ``closing``, the template text of each turn, and ``in_loss``.
 
-    The formatted conversation is these three, turn after turn; the loss mask covers the bodies of
-    assistant turns.  Being per turn, no row ever holds a whole conversation.
+    The formatted conversation is these three, turn after turn.  ``in_loss`` is the loss mask: it tells whether
+    the body counts.  Being per turn, no row ever holds a whole conversation.
     """
     def escape(column):
         for char, code in ESCAPES:
@@ -106,7 +110,7 @@ def format_turns(turns: DataFrame) -> DataFrame:
     for role, (before, after) in MARKS.items():
         opening = F.when(F.col("role") == role, before).otherwise(opening)
         closing = F.when(F.col("role") == role, after).otherwise(closing)
-    return turns.withColumns({"opening": opening, "body": escape(F.col("text")), "closing": closing})
+    return turns.withColumns({"opening": opening, "body": escape(F.col("text")), "closing": closing, "in_loss": F.col("role") == "assistant"})
 
 
 def _unescape(text: str) -> str:
@@ -118,61 +122,90 @@ def _unescape(text: str) -> str:
     return "\\".join(parts)
 
 
-def read_turn(segment: str) -> tuple[str, str]:
-    """Role and text of one formatted turn."""
-    for role, (before, after) in MARKS.items():
-        if segment.startswith(before):
-            return role, _unescape(segment[len(before) : len(segment) - len(after)])
-    name, _, body = segment[2:].partition("|>")
-    return _unescape(name), _unescape(body[: -len("<|/|>")])
+#: A formatted turn.  Roles and bodies hold no mark, since these all contain an escaped character.
+TURN = re.compile("|".join(
+    [f"{re.escape(before)}(?P<{role}>[^<[]*){re.escape(after)}" for role, (before, after) in MARKS.items()]
+    + [r"<\|(?P<name>[^<[|]*)\|>(?P<other>[^<[]*)<\|/\|>"]))
+
+
+def read_turns(text: str) -> Iterator[tuple[str, str]]:
+    """Role and text of every turn of a formatted conversation; anything else raises ``ValueError``."""
+    at = 0
+    while at < len(text):
+        turn = TURN.match(text, at)
+        if turn is None:
+            raise ValueError(f"no turn starts at character {at}")
+        role = turn.lastgroup
+        yield (_unescape(turn["name"]) if role == "other" else role), _unescape(turn[role])
+        at = turn.end()
+
+
+class _Summary:
+    """Running digests of one conversation, read back from its joined text and its loss mask."""
+
+    def __init__(self, conv_id: int | None):
+        self.conv_id, self.turns, self.loss, self.chars = conv_id, 0, 0, 0
+        self.turns_hash, self.loss_hash = hashlib.sha256(), hashlib.sha256()
+        self.pieces: list[str] = []
+        self.spans: list[tuple[int, int]] = []
+        self.size = 0
+
+    def add(self, segment: str, start: int, length: int, in_loss: bool) -> None:
+        if in_loss:
+            self.spans.append((self.size + start, self.size + start + length))
+        self.pieces.append(segment)
+        self.size += len(segment)
+        if self.size >= JOINED_CHARS:
+            self.read()
+
+    def read(self) -> None:
+        text = "".join(self.pieces)
+        for role, said in read_turns(text):
+            self.turns += 1
+            self.turns_hash.update(f"{role}\n{said}\n".encode())
+        for start, end in self.spans:
+            said = _unescape(text[start:end])
+            self.loss += len(said)
+            self.loss_hash.update(said.encode())
+        self.chars += len(text)
+        self.pieces, self.spans, self.size = [], [], 0
+
+    def row(self) -> tuple:
+        self.read()
+        return self.conv_id, self.turns, self.turns_hash.hexdigest(), self.loss, self.loss_hash.hexdigest(), self.chars
 
 
 def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Read formatted turns back, in order, keeping only running digests of one conversation."""
     schema = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
                         ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
-    current: object = _digest_conversations
-    out: list[tuple] = []
-    n = loss = chars = 0
-    turns_hash = loss_hash = hashlib.sha256()
-
-    def row():
-        return current, n, turns_hash.hexdigest(), loss, loss_hash.hexdigest(), chars
-
+    current: _Summary | None = None
     for batch in batches:
-        for conv, segment in zip(batch["conv_id"].to_pylist(), batch["segment"].to_pylist()):
-            if conv != current:
-                if current is not _digest_conversations:
-                    out.append(row())
-                current, n, loss, chars = conv, 0, 0, 0
-                turns_hash, loss_hash = hashlib.sha256(), hashlib.sha256()
-            role, text = read_turn(segment)
-            n += 1
-            chars += len(segment)
-            turns_hash.update(f"{role}\n{text}\n".encode())
-            if role == "assistant":
-                loss += len(text)
-                loss_hash.update(text.encode())
-        if len(out) > 10_000:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
-            out = []
-    if current is not _digest_conversations:
-        out.append(row())
-    if out:
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
+        done = []
+        for conv, *turn in zip(*(column.to_pylist() for column in batch.columns)):
+            if current is None or conv != current.conv_id:
+                if current is not None:
+                    done.append(current.row())
+                current = _Summary(conv)
+            current.add(*turn)
+        if done:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*done), schema)], schema=schema)
+    if current is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(current.row(), schema)], schema=schema)
 
 
 def summarize_formatted(formatted: DataFrame) -> DataFrame:
     """One row per conversation, read back from its formatted text.
 
     Turns are ordered by ``turn``, then role and text, so ties and repeated rows have one defined
-    order; NULL turns come first, and rows with a NULL ``conv_id`` form one conversation.  A
-    conversation streams through its task turn by turn, so its length does not matter for memory.
+    order; NULL turns come first, and rows with a NULL ``conv_id`` form one conversation.  An empty table
+    gives no rows.  A conversation is joined and read in portions of ``JOINED_CHARS``, so its length does not
+    matter for memory.
     """
     return (
-        formatted.select("conv_id", "turn", "role", "text", F.concat("opening", "body", "closing").alias("segment"))
+        formatted.select("conv_id", "turn", "role", "text", F.concat("opening", "body", "closing").alias("segment"),
+                         F.length("opening").alias("start"), F.length("body").alias("length"), "in_loss")
         .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-        .select("conv_id", "segment")
+        .select("conv_id", "segment", "start", "length", "in_loss")
         .mapInArrow(_digest_conversations, "conv_id long, n_turns long, turns_sha256 string, "
                     "loss_chars long, loss_sha256 string, formatted_chars long")
     )

@@ -1,7 +1,10 @@
 """Page, chat, vector and classifier jobs."""
 
+import hashlib
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import chat_format, page_text, quality, toxicity, url_rules, vector_search
 from tests.conftest import data_folder
@@ -77,10 +80,33 @@ def test_formatted_turns_read_back_exactly(spark):
         [(1, i, role, text) for i, (role, text) in enumerate(zip(["user", "assistant", "tool|<x>", "system", None], TRICKY))],
         "conv_id long, turn int, role string, text string")
     formatted = chat_format.format_turns(chat_format.canonical_turns(turns)).orderBy("turn").collect()
-    read = [chat_format.read_turn(r.opening + r.body + r.closing) for r in formatted]
+    read = list(chat_format.read_turns("".join(r.opening + r.body + r.closing for r in formatted)))
+    assert [r.in_loss for r in formatted] == [False, True, False, False, False]
     assert read == [("user", TRICKY[0]), ("assistant", TRICKY[1]), ("tool|<x>", ""), ("system", ""), ("", " plain ")]
 
 
+def test_chat_digests_match_the_raw_turns(spark):
+    table = spark.read.parquet(f"{data_folder('sf0.001')}/conversations.parquet").select("conv_id", "turn", "role", "text")
+    odd = [(-1, i, role, text) for i, text in enumerate(TRICKY) for role in ("assistant", "user")]
+    odd += [(-2, None, None, None), (-2, 1, "assistant", "é" * 600_000), (-2, 1, "assistant", "é" * 600_000), (None, 1, "tool", "[/INST]")]
+    chats = table.union(spark.createDataFrame(odd, table.schema)).withColumn("body", F.lit("clashes"))
+    expected = {}
+    order = lambda r: tuple((v is not None, v) for v in (r.turn, r.role or "", r.text or ""))
+    for r in sorted(chats.collect(), key=order):
+        expected.setdefault(r.conv_id, []).append((r.role or "", r.text or ""))
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    got = {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in chat_format.digest_chats(chats).collect()}
+    loss = {c: "".join(text for role, text in turns if role == "assistant") for c, turns in expected.items()}
+    assert got == {c: (len(turns), sha("".join(f"{role}\n{text}\n" for role, text in turns)), len(loss[c]), sha(loss[c]))
+                   for c, turns in expected.items()}
+    assert chat_format.digest_chats(chats.limit(0)).count() == 0
+
+
+def test_text_outside_turns_is_refused():
+    with pytest.raises(ValueError):
+        list(chat_format.read_turns("<s>[INST] ok [/INST]stray"))
+
+
 def test_layouts_become_the_same_turns(spark):
     layouts = {
         "prompt string, completion string": ("Hi", "Ho"),
