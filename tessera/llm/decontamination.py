@@ -17,8 +17,9 @@ from tessera.sources.tables import read_table
 WINDOW_WORDS = 10
 #: Word characters: digits, a-z and everything beyond ASCII, in text whose A-Z are lower-cased.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: A prefix index of at most so many rows is sent to every task; a larger one is joined by shuffle.
+#: A prefix index of at most so many rows is sent to every task; for a larger one the words of the documents are shuffled.
 BROADCAST_ROWS = 200_000
+_HITS = "array<struct<first:int,words:int>>"
 
 
 def words_of(text):
@@ -48,15 +49,8 @@ def prefix_index(windows: DataFrame) -> DataFrame:
     ).select("rarest.word", "rarest.ahead", "words", "items")
 
 
-def find_benchmark_windows(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """One row per row of ``documents``: its words, how many lie in benchmark windows, and whose.
-
-    Returns ``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` (ascending strings) and ``spans``, the
-    merged hit runs as (first word, words).  NULL texts have no words; repeated rows stay repeated.
-    """
-    index = cut_lineage(prefix_index(item_windows(benchmark, window)))
-    small = index.count() <= BROADCAST_ROWS
-    rows = documents.select(F.col("doc_id"), words_of(F.col("text")).alias("w"), F.xxhash64("text").alias("_text"))
+def _hits_in_place(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """``doc_id, n_words, hits, item_ids`` of every row, with the whole ``index`` in every task."""
     # Each row also sends one NULL word, which matches nothing and keeps rows without a match.
     placed = rows.select("doc_id", "_text", "w", F.posexplode(F.concat("w", F.array(F.lit(None).cast("string")))).alias("at", "word"))
     start = F.col("at") - F.col("ahead")
@@ -64,17 +58,39 @@ def find_benchmark_windows(documents: DataFrame, benchmark: DataFrame, window: i
         (F.col("word") == F.col("_word")) & (start >= 0)
         & (start + F.size("words") <= F.size("w"))
         & (F.slice("w", F.greatest(start, F.lit(0)) + 1, F.size("words")) == F.col("words")))
-    index = index.withColumnRenamed("word", "_word")
-    found = placed.join(F.broadcast(index) if small else index, fits, "left").where(
-        F.col("_word").isNotNull() | F.col("word").isNull())
-    grouped = found.groupBy("doc_id", "_text", F.size("w").alias("n_words")).agg(
+    found = placed.join(F.broadcast(index), fits, "left").where(F.col("_word").isNotNull() | F.col("word").isNull())
+    return found.groupBy("doc_id", "_text", F.size("w").alias("n_words")).agg(
         F.sum(F.col("word").isNull().cast("int")).alias("_copies"),
         F.sort_array(F.collect_set(F.when(F.col("_word").isNotNull(), F.struct(
             start.alias("first"), F.size("words").alias("words"))))).alias("hits"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"),
-    )
-    run = "struct<first:int,words:int>"
-    merged = F.aggregate("hits", F.array().cast(f"array<{run}>"), lambda done, hit: F.when(
+    ).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+
+
+def _hits_by_shuffle(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """The same for an index of any size: single words find candidates, which each text then confirms once."""
+    places = rows.select("_text", F.posexplode("w").alias("at", "_word"))
+    candidates = places.join(index, "_word").where("at >= ahead").groupBy("_text").agg(
+        F.collect_set(F.struct((F.col("at") - F.col("ahead")).alias("first"), "words", "items")).alias("_candidates"))
+    fits = F.filter("_candidates", lambda c: F.slice("w", c["first"] + 1, F.size(c["words"])) == c["words"])
+    found = rows.join(candidates, "_text", "left").select("doc_id", F.size("w").alias("n_words"), fits.alias("_found"))
+    hits = F.array_distinct(F.transform("_found", lambda c: F.struct(c["first"].alias("first"), F.size(c["words"]).alias("words"))))
+    return found.select(
+        "doc_id", "n_words", F.coalesce(F.sort_array(hits), F.array().cast(_HITS)).alias("hits"),
+        F.coalesce(F.sort_array(F.array_distinct(F.flatten("_found.items"))), F.array().cast("array<string>")).alias("item_ids"))
+
+
+def find_benchmark_windows(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """One row per row of ``documents``: its words, how many lie in benchmark windows, and whose.
+
+    Returns ``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` (ascending strings) and ``spans``, the
+    merged hit runs as (first word, words).  NULL texts have no words; repeated rows stay repeated.
+    """
+    index = cut_lineage(prefix_index(item_windows(benchmark, window)))
+    rows = documents.select(F.col("doc_id"), words_of(F.col("text")).alias("w"), F.xxhash64("text").alias("_text"))
+    find = _hits_in_place if index.count() <= BROADCAST_ROWS else _hits_by_shuffle
+    grouped = find(rows, index.withColumnRenamed("word", "_word"))
+    merged = F.aggregate("hits", F.array().cast(_HITS), lambda done, hit: F.when(
         (F.size(done) > 0) & (hit["first"] <= F.element_at(done, -1)["first"] + F.element_at(done, -1)["words"]),
         F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(F.struct(
             F.element_at(done, -1)["first"].alias("first"),
@@ -84,8 +100,7 @@ def find_benchmark_windows(documents: DataFrame, benchmark: DataFrame, window: i
     return grouped.withColumn("spans", merged).select(
         "doc_id", F.col("n_words").cast("long").alias("n_words"),
         F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["words"]).alias("n_hit"),
-        "item_ids", "spans", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_copy"),
-    ).drop("_copy")
+        "item_ids", "spans")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,8 +45,9 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     words = np.ndarray((size - 7,), dtype="<u8", buffer=data, strides=(1,))
     hashes = mix(words[: size - ANCHOR_BYTES + 1] * np.uint64(0x9E3779B97F4A7C15)
                  + words[ANCHOR_BYTES - 8 :] * np.uint64(0xC2B2AE3D27D4EB4F))
-    # Hash above, position below: the smallest value of a window names its anchor.
-    bits = np.uint64(size.bit_length())
+    # Half the hash above, position below: the smallest value of a window names its anchor.  Equal strings
+    # choose the same one, wherever their texts lie.
+    bits = np.uint64(32)
     least = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
     span, width = 1, MATCH_BYTES - ANCHOR_BYTES + 1
     while 2 * span <= width:

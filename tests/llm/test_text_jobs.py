@@ -88,7 +88,9 @@ def test_suffix_levels_remember_every_batch():
             seen.setdefault(text[k : k + 4], owner)
 
 
-def test_benchmark_windows_match_a_scan(spark, documents, rows):
+@pytest.mark.parametrize("broadcast_rows", [200_000, 0])
+def test_benchmark_windows_match_a_scan(spark, documents, rows, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
     long_text = next(t for _, t in rows if t and len(t.split()) == 200)
     items = [(1, " ".join(long_text.split()[20:45]).upper()), (2, "one two!"), (3, None), (4, "..."), (10, "absent " * 12)]
     pattern, windows = re.compile(decontamination.WORD), {}
@@ -111,10 +113,24 @@ def test_benchmark_windows_match_a_scan(spark, documents, rows):
     assert any(hit for _, hit, _ in expected.values())
 
 
-def test_repeated_and_nameless_rows_stay(spark):
+def test_anchors_do_not_depend_on_neighbours():
+    """A string has the same anchors alone and among other texts."""
+    rng = np.random.default_rng(4)
+    own, other = (rng.integers(97, 101, n).astype(np.uint8) for n in (500, 300_000))
+    alone = substring_dedup.anchor_runs(own, np.array([0, len(own)]))
+    among = substring_dedup.anchor_runs(np.concatenate([other, own]), np.array([0, len(other), len(other) + len(own)]))
+    last = among[1] == 1
+    assert alone[0].tolist() == among[0][last].tolist() and alone[2].tolist() == (among[2][last] - len(other)).tolist()
+
+
+@pytest.mark.parametrize("broadcast_rows", [200_000, 0])
+def test_repeated_and_nameless_rows_stay(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
     odd = spark.createDataFrame([(1, "a b c d", 0), (1, "a b c d", 0), (None, "a b c d", 0), (None, None, 0)], DOCS)
     benchmark = spark.createDataFrame([(1, "b c")], "item_id int, text string")
-    assert decontamination.find_benchmark_windows(odd, benchmark).count() == 4
+    found = decontamination.find_benchmark_windows(odd, benchmark).collect()
+    assert sorted((str(r.doc_id), r.n_words, r.n_hit, r.item_ids) for r in found) == [
+        ("1", 4, 2, ["1"]), ("1", 4, 2, ["1"]), ("None", 0, 0, []), ("None", 4, 2, ["1"])]
     assert sorted(map(str, jaccard_join.similar_groups(odd).collect())) == sorted(map(str, [
         "Row(doc_id=1, n_shingles=1, component_id=1)"] * 2 + [
         "Row(doc_id=None, n_shingles=1, component_id=None)", "Row(doc_id=None, n_shingles=0, component_id=None)"]))
