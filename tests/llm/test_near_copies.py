@@ -96,3 +96,15 @@ def test_common_counts_match_set_intersections():
     rng = random.Random(4)
     left, right = ([np.array(sorted(rng.sample(range(3000), rng.randrange(1, 1500))), dtype=np.uint64) for _ in range(n)] for n in (5, 9))
     assert set_links.common_counts(left, right).tolist() == [[len(set(a.tolist()) & set(b.tolist())) for b in right] for a in left]
+
+
+@pytest.mark.parametrize("share", [80, 85])
+def test_similar_sets_meet_by_few_keys(share):
+    rng = np.random.default_rng(6)
+    for n in (60, 150, 400, 1000):
+        tokens = rng.integers(0, 1 << 63, 2 * n).astype(np.uint64)
+        own, apart = tokens[:n], int(n * (100 - share) / (100 + share))
+        other = np.concatenate([own[apart:], tokens[n : n + apart]])
+        keys = [np.unique(set_keys(np.sort(s), share)[1]) for s in (own, other)]
+        assert len(np.intersect1d(*keys))
+        assert share > 80 or len(keys[0]) < n / 2
