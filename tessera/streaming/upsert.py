@@ -2,12 +2,11 @@
 
 The stream is the ratings dump folder read file by file.  Rows are validated
 (rating present and in range, film in the static catalog); invalid rows go to
-a quarantine folder.  Valid rows feed a streaming aggregation keyed by
-(userId, movieId) whose state holds the best (timestamp, rating) seen so far,
-so arrival order never matters.  In update mode each micro-batch emits only
-the keys it changed; ``foreachBatch`` writes them to a folder named by the
-batch id, overwriting on replay, so a restart from the checkpoint neither
-loses nor repeats a change.  The current table is the latest change per key.
+a quarantine folder.  Each micro-batch writes the best (timestamp, rating) of
+its keys to a folder named by the batch id, overwriting on replay, so a restart
+from the checkpoint neither loses nor repeats a change.  The current table is the
+best change per key, so arrival order never matters and the stream itself needs
+no memory of earlier keys.
 
 ``compact`` folds the change sets into a new base version named by the last
 batch it covers; readers take the newest base plus the later change sets, so
@@ -33,7 +32,7 @@ RATINGS_STREAM_SCHEMA = simple_schema(
 
 
 def start_upsert(spark: SparkSession, source: str, movies: DataFrame, target: str,
-                 checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
+                 checkpoint: str, files_per_batch: int = 100, available_now: bool = True):
     """Start the streaming upsert of ``source`` into ``target``; returns the query."""
     reader = spark.readStream.schema(RATINGS_STREAM_SCHEMA).option(
         "maxFilesPerTrigger", files_per_batch)
@@ -48,14 +47,10 @@ def start_upsert(spark: SparkSession, source: str, movies: DataFrame, target: st
         "reason", quarantine_reason(F.col("_known").isNotNull())).drop("_known")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(posixpath.join(target, "changes", f"batch={batch_id}"))
-
-    best = (tagged.where(F.col("reason").isNull())
-            .select(USER, ITEM, F.col(RATING).cast("double").alias(RATING), TS)
-            .groupBy(USER, ITEM).agg(F.max(F.struct(TS, RATING)).alias("_best"))
-            .select(USER, ITEM, F.col(f"_best.{RATING}").alias(RATING),
-                    F.col(f"_best.{TS}").alias(TS)))
-    writer = best.writeStream.outputMode("update").foreachBatch(write_batch).option(
+        latest_per_pair(batch).write.mode("overwrite").parquet(posixpath.join(target, "changes", f"batch={batch_id}"))
+
+    valid = tagged.where(F.col("reason").isNull()).select(USER, ITEM, F.col(RATING).cast("double").alias(RATING), TS)
+    writer = valid.writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", posixpath.join(checkpoint, "upsert"))
     quarantine = tagged.where(F.col("reason").isNotNull()).writeStream.format("parquet").option(
         "path", posixpath.join(target, "quarantine")).option(
