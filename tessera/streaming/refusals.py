@@ -34,7 +34,8 @@ def start_monitor(spark: SparkSession, source: str, target: str, checkpoint: str
     stream = spark.readStream.schema(REPLY_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(f"{source[:-1]}[{source[-1]}]")
 
     def write_table(table: DataFrame, batch: int) -> None:
-        table.coalesce(1).write.mode("overwrite").parquet(posixpath.join(target, f"batch={batch}"))
+        # A shuffle, as coalesce would read the state of all partitions in one task.
+        table.repartition(1).write.mode("overwrite").parquet(posixpath.join(target, f"batch={batch}"))
 
     writer = daily_refusals(stream).writeStream.outputMode("complete").foreachBatch(write_table).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
