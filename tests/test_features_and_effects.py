@@ -2,13 +2,15 @@
 
 import math
 import os
+import time
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions import textmetrics
-from tessera.operators import effects, recommend, run_log
+from tessera.operators import als, effects, recommend, run_log
 from tessera.plans import factor_jobs, publishing_jobs, ratings_jobs, replies_jobs, tuning_jobs
 from tests.conftest import data_folder
 from tests.oracle import assert_same, duck, duck_rows, spark_rows
@@ -111,3 +113,21 @@ def test_supplied_model_is_scored_on_all_answered_texts(spark, tmp_path):
     with pytest.raises(ValueError):
         replies_jobs.supplied_model_evaluation(spark, f"{tmp_path}/none", output=f"{tmp_path}/log-none")
     assert [r.status for r in run_log.logged_runs(spark, f"{tmp_path}/log-none")[0].collect()] == ["FAILED"]
+
+
+def test_longer_fits_leave_no_more_shuffle_files(spark):
+    numbered = als.number_ratings(spark.createDataFrame(
+        [(u, m, float(1 + (u * m) % 5)) for u in range(30) for m in range(12)], "userId long, movieId long, rating double"))
+    numbered.ratings.count()
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    shuffles = lambda: {f.name.split("_")[1] for d in folders for f in Path(str(d)).rglob("shuffle_*.data")}
+
+    def left_by(iterations):
+        before = shuffles()
+        numbered.fit(rank=2, max_iter=iterations)
+        time.sleep(2)  # files are deleted in the background
+        return len(shuffles() - before)
+
+    few, more = left_by(2), left_by(5)
+    assert more < few + 4  # two shuffles per iteration
+    numbered.release()
