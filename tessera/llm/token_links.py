@@ -1,5 +1,8 @@
 """Align the tokens that two tokenizers cut from the same texts, and rate the alignments by corpus counts.
 
+Tokens never reach across a place where both tokenizers cut every text, so each different word between such
+places is aligned once, and a text's groups and links are those of its words.
+
 Both tokenizers cover the same bytes, so their tokens are compared by where they end.  The shorter list
 of ends drives a galloping search in the longer one: equal ends cut the tokens into groups, and the
 difference of neighbouring ranks is the run of tokens that one token overlaps.
@@ -12,14 +15,16 @@ import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.shingles import small_batches, text_chunks
-from tessera.llm.tokens import tokenizer_pair
+from tessera.llm.tokens import piece_hashes, text_codes, tokenizer_pair
 from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
@@ -27,6 +32,8 @@ from tessera.sources.tables import read_table
 PAIRS_PER_SLICE = 4_000_000
 #: Pairs that a task counts before it hands them on.
 PAIRS_PER_TASK = 2_000_000
+#: Links of the words that one worker process remembers; beyond that its memory starts anew.
+REMEMBERED_LINKS = 4_000_000
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
@@ -74,18 +81,17 @@ class Alignment:
     owners: np.ndarray
 
 
-def align_texts(texts: list[str | None], words: str, sentences: str) -> Alignment:
-    """Tokenize a blank and each text both ways and align the tokens.
+def align_texts(texts: list[str], words: str, sentences: str) -> Alignment:
+    """Tokenize texts that start with a blank both ways and align the tokens.
 
-    Texts that are NULL, empty, or not given back exactly by both tokenizers have no tokens.
+    Texts that are not given back exactly by both tokenizers have no tokens.
     """
     both = tokenizer_pair(words, sentences)
-    spaced = [" " + t if t else "" for t in texts]
-    sides = [t.encode_checked(spaced) for t in both]
+    sides = [t.encode_checked(texts) for t in both]
     exact = sides[0][2] & sides[1][2]
     if not exact.all():
-        spaced = [t if ok else "" for t, ok in zip(spaced, exact.tolist())]
-        sides = [t.encode_checked(spaced) for t in both]
+        texts = [t if ok else "" for t, ok in zip(texts, exact.tolist())]
+        sides = [t.encode_checked(texts) for t in both]
     (a, a_offsets, _), (b, b_offsets, _) = sides
     none = np.zeros(0, np.int64)
     if not len(a):
@@ -130,6 +136,116 @@ def group_texts(found: Alignment) -> Iterator[bytes]:
         yield b"".join([names[i] for i in at[start:end]])[:-1]
 
 
+class Numbering:
+    """Numbers for distinct values, in the order in which they first come."""
+
+    def __init__(self, kind: type):
+        self._known, self._numbers = np.zeros(0, kind), np.zeros(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self._known)
+
+    def number(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each of the distinct ``values``, and which of them are new."""
+        at = np.searchsorted(self._known, values)
+        new = np.ones(len(values), bool)
+        inside = np.flatnonzero(at < len(self._known))
+        new[inside] = self._known[at[inside]] != values[inside]
+        numbers = np.empty(len(values), np.int64)
+        numbers[~new] = self._numbers[at[~new]]
+        numbers[new] = len(self) + np.arange(np.count_nonzero(new))
+        order = np.argsort(values[new])
+        self._known = np.insert(self._known, at[new][order], values[new][order])
+        self._numbers = np.insert(self._numbers, at[new][order], numbers[new][order])
+        return numbers, np.flatnonzero(new)
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of the ranges that begin at ``starts``, one after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return np.diff(np.concatenate(([0], np.cumsum(values)))[offsets])
+
+
+class AlignedWords:
+    """The alignments of all different words that this worker process has met."""
+
+    def __init__(self, words: str, sentences: str):
+        self._files = words, sentences
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._pairs = Numbering(np.uint64), Numbering(np.int64)
+        #: Tokens a, tokens b, groups and links of every word.
+        self.sizes = np.zeros((0, 4), np.int64)
+        self.groups = pa.array([], pa.string())
+        #: The different pairs of ids, and by number those that each word links.
+        self.pairs = np.zeros(0, np.int64)
+        self._links, self._starts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def links(self, words: np.ndarray) -> np.ndarray:
+        """The numbers of the pairs that the words link, word by word."""
+        return self._links[_ranges(self._starts[words], self.sizes[words, 3])]
+
+    def _learn(self, words: list[str]) -> None:
+        found = align_texts(words, *self._files)
+        n_groups = np.diff(np.searchsorted(found.a_groups, found.a_offsets, side="right"))
+        n_links = np.bincount(found.owners, minlength=len(words))
+        pairs, at = np.unique(found.pairs, return_inverse=True)
+        numbers, new = self._pairs.number(pairs)
+        self.pairs = np.concatenate([self.pairs, pairs[new]])
+        self._starts = np.concatenate([self._starts, len(self._links) + np.cumsum(n_links) - n_links])
+        self._links = np.concatenate([self._links, numbers[at]])
+        self.sizes = np.concatenate([self.sizes, np.stack([np.diff(found.a_offsets), np.diff(found.b_offsets), n_groups, n_links], axis=1)])
+        self.groups = pa.concat_arrays([self.groups, pa.array([g.decode() for g in group_texts(found)], pa.string())])
+
+    def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words of a blank and each text, and the offsets of the texts in them.
+
+        Texts that are NULL, empty, or not given back exactly by both tokenizers have no words.
+        """
+        whole, codes, offsets = text_codes([" " + t if t else "" for t in texts])
+        if not len(codes):
+            return np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64)
+        if len(self._links) > REMEMBERED_LINKS:
+            self._forget()
+        a_starts, starts = (t.starts(codes, offsets, whole) for t in tokenizer_pair(*self._files))
+        cut = np.zeros(len(codes), bool)
+        cut[a_starts] = True
+        starts = starts[cut[starts]]
+        different = pa.array(piece_hashes(codes, starts)).dictionary_encode()
+        at = different.indices.to_numpy()
+        numbers, new = self._words.number(different.dictionary.to_numpy())
+        if len(new):
+            first = np.empty(len(numbers), np.int64)
+            first[at[::-1]] = np.arange(len(at))[::-1]
+            ends = np.append(starts[1:], len(codes))
+            self._learn([whole[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+        found, bounds = numbers[at], np.searchsorted(starts, offsets)
+        exact = self.sizes[found, 0] > 0
+        if not exact.all():
+            counts = np.diff(bounds)
+            whole_texts = _sums(exact, bounds) == counts
+            found = found[np.repeat(whole_texts, counts)]
+            bounds = np.concatenate(([0], np.cumsum(counts * whole_texts)))
+        return found, bounds
+
+
+@lru_cache(maxsize=1)
+def aligned_words(words: str, sentences: str) -> AlignedWords:
+    """The memory of this worker process; it lasts from task to task."""
+    return AlignedWords(words, sentences)
+
+
+def _distinct(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of an owner and a value, in order."""
+    width = int(values.max(initial=0)) + 1
+    pairs = np.sort(owners * width + values)
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], width)
+
+
 def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
     return distinct, np.bincount(at, weights=np.concatenate(counts), minlength=len(distinct)).astype(np.int64)
@@ -138,6 +254,7 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
 def count_pairs(documents: DataFrame, words: str, sentences: str) -> DataFrame:
     """``pair, n, best``: in how many texts each pair of ids is linked, and whether no pair of its a has more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = aligned_words(words, sentences)
         pairs, counts, size = [], [], 0
 
         def merged() -> pa.RecordBatch:
@@ -145,12 +262,14 @@ def count_pairs(documents: DataFrame, words: str, sentences: str) -> DataFrame:
 
         for batch in batches:
             for first, _, offsets in text_chunks(batch["text"]):
-                found = align_texts(batch["text"].slice(first, len(offsets) - 1).to_pylist(), words, sentences)
+                found, bounds = memory.read(batch["text"].slice(first, len(offsets) - 1).to_pylist())
                 # Each text counts once for a pair.
-                ids, at = np.unique(found.pairs, return_inverse=True)
-                once = np.unique(found.owners * len(ids) + at) % max(len(ids), 1)
-                pairs.append(ids)
-                counts.append(np.bincount(once, minlength=len(ids)))
+                owners, found = _distinct(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), found)
+                _, linked = _distinct(np.repeat(owners, memory.sizes[found, 3]), memory.links(found))
+                n = np.bincount(linked, minlength=len(memory.pairs))
+                ids = np.flatnonzero(n)
+                pairs.append(memory.pairs[ids])
+                counts.append(n[ids])
                 size += len(ids)
                 if size > PAIRS_PER_TASK:
                     last = merged()
@@ -188,30 +307,36 @@ def link_tokens(documents: DataFrame, words: str, sentences: str, pairs_per_slic
         own = counts.where(F.pmod(F.xxhash64("pair"), F.lit(slices)) == number).toArrow().sort_by("pair")
         return context.broadcast(tuple(own[c].to_numpy() for c in ("pair", "n", "best")))
 
-    def rated(found: Alignment, table, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    def rated(memory: AlignedWords, found: np.ndarray, bounds: np.ndarray, table) -> list[np.ndarray]:
         """Links of each text with the highest count, and the sum of counts, as far as the slice knows."""
         pair, n, best = table.value
-        ids, at = np.unique(found.pairs, return_inverse=True)
-        place = np.minimum(np.searchsorted(pair, ids), max(len(pair) - 1, 0))
-        known = pair[place] == ids if len(pair) else np.zeros(len(ids), bool)
-        sums = [np.bincount(found.owners, weights=np.where(known, c[place] if len(pair) else 0, 0)[at], minlength=texts) for c in (best, n)]
-        return sums[0].astype(np.int64), sums[1].astype(np.int64)
+        if not len(pair) or not len(found):
+            return [np.zeros(len(bounds) - 1, np.int64)] * 2
+        place = np.minimum(np.searchsorted(pair, memory.pairs), len(pair) - 1)
+        known = pair[place] == memory.pairs
+        words = np.unique(found)
+        links, ends = memory.links(words), np.concatenate(([0], np.cumsum(memory.sizes[words, 3])))
+        sums = []
+        for values in (best, n):
+            of_word = np.zeros(len(memory.sizes), np.int64)
+            of_word[words] = _sums((values[place] * known).astype(np.int64)[links], ends)
+            sums.append(_sums(of_word[found], bounds))
+        return sums
 
     def add(table, last: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            memory = aligned_words(words, sentences)
             for batch in small_batches(batches):
                 for first, _, offsets in text_chunks(batch["text"]):
                     part = batch.slice(first, len(offsets) - 1)
-                    found = align_texts(part["text"].to_pylist(), words, sentences)
-                    sums = [pa.array(old.to_numpy() + new) for old, new in zip(part.columns[2:], rated(found, table, len(part)))]
+                    found, bounds = memory.read(part["text"].to_pylist())
+                    sums = [pa.array(old.to_numpy() + new) for old, new in zip(part.columns[2:], rated(memory, found, bounds, table))]
                     if not last:
                         yield pa.RecordBatch.from_arrays([*part.columns[:2], *sums], names=part.schema.names)
                         continue
-                    n_groups = np.diff(np.searchsorted(found.a_groups, found.a_offsets, side="right"))
-                    sizes = [np.diff(found.a_offsets), np.diff(found.b_offsets), n_groups, np.bincount(found.owners, minlength=len(part))]
-                    yield pa.RecordBatch.from_arrays(
-                        [part["doc_id"], *map(pa.array, sizes), *sums, pa.array([g.decode() for g in group_texts(found)], pa.string())],
-                        names=["doc_id", *_COUNTS, "groups"])
+                    sizes = [pa.array(_sums(memory.sizes[found, i], bounds)) for i in range(4)]
+                    groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), memory.groups.take(pa.array(found))), ";")
+                    yield pa.RecordBatch.from_arrays([part["doc_id"], *sizes, *sums, groups], names=["doc_id", *_COUNTS, "groups"])
         return run
 
     zero = F.lit(0).cast("long")

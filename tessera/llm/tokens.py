@@ -69,6 +69,22 @@ def piece_starts(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def text_codes(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
+    """The texts in one string, its code points, and the offsets of the texts in them."""
+    offsets = np.concatenate(([0], np.cumsum(np.array([len(t) for t in texts], dtype=np.int64))))
+    whole = "".join(texts)
+    return whole, np.frombuffer(whole.encode("utf-32-le", "surrogatepass"), dtype="<u4"), offsets
+
+
+def piece_hashes(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of every piece between one of ``starts`` and the next."""
+    ends = np.append(starts[1:], len(codes))
+    powers, inverses = base_powers(1 << max(21, len(codes).bit_length()))
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers[: len(codes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
 class PieceTokenizer:
     """Token ids of whole texts, with a memory of the pieces that were tokenized before."""
 
@@ -78,11 +94,11 @@ class PieceTokenizer:
     def __init__(self) -> None:
         self._forget()
 
-    def _starts(self, codes: np.ndarray, offsets: np.ndarray, whole: str) -> np.ndarray:
+    def starts(self, codes: np.ndarray, offsets: np.ndarray, whole: str) -> np.ndarray:
         """Where pieces start that the tokenizer treats independently."""
         raise NotImplementedError
 
-    def _encode(self, piece: str) -> list[int]:
+    def _encode(self, pieces: list[str]) -> list[list[int]]:
         raise NotImplementedError
 
     def _forget(self) -> None:
@@ -96,19 +112,12 @@ class PieceTokenizer:
 
     def encode_checked(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """As ``encode``, and whether the tokens' bytes give each text exactly."""
-        lengths = np.array([len(t) for t in texts], dtype=np.int64)
-        offsets = np.concatenate(([0], np.cumsum(lengths)))
-        if not offsets[-1]:
+        whole, codes, offsets = text_codes(texts)
+        if not len(codes):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64), np.ones(len(texts), bool)
-        whole = "".join(texts)
-        codes = np.frombuffer(whole.encode("utf-32-le", "surrogatepass"), dtype="<u4")
-        starts = self._starts(codes, offsets, whole)
+        starts = self.starts(codes, offsets, whole)
         ends = np.append(starts[1:], len(codes))
-        powers, inverses = base_powers(1 << max(21, len(codes).bit_length()))
-        sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers[: len(codes)], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * inverses[starts])
-        pieces, where, back = np.unique(hashes, return_index=True, return_inverse=True)
+        pieces, where, back = np.unique(piece_hashes(codes, starts), return_index=True, return_inverse=True)
         if len(self._known) > REMEMBERED:
             self._forget()
         at = np.searchsorted(self._known, pieces)
@@ -117,7 +126,7 @@ class PieceTokenizer:
         new[inside] = self._known[at[inside]] != pieces[inside]
         if new.any():
             words = [whole[a:b] for a, b in zip(starts[where[new]].tolist(), ends[where[new]].tolist())]
-            found = [self._encode(word) for word in words]
+            found = self._encode(words)
             differs = [b"".join([self.token_bytes[i] for i in f]) != w.encode("utf-8", "surrogatepass") for f, w in zip(found, words)]
             counts = np.array([len(f) for f in found], dtype=np.int64)
             spans = np.stack([len(self._ids) + np.cumsum(counts) - counts, counts, differs], axis=1)
@@ -160,7 +169,7 @@ class WordTokenizer(PieceTokenizer):
         self._pieces = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         super().__init__()
 
-    def _starts(self, codes: np.ndarray, offsets: np.ndarray, whole: str) -> np.ndarray:
+    def starts(self, codes: np.ndarray, offsets: np.ndarray, whole: str) -> np.ndarray:
         spans = [m.span() for m in re.finditer("|".join(map(re.escape, self._special)), whole)] if self._special else []
         # A string that only the joining of two texts makes up does not count.
         spans = [(a, b) for a, b in spans if not np.any((offsets > a) & (offsets < b))]
@@ -172,8 +181,8 @@ class WordTokenizer(PieceTokenizer):
         at = np.searchsorted(first, starts, side="right") - 1
         return starts[(at < 0) | (starts == first[at]) | (starts >= last[at])]
 
-    def _encode(self, piece: str) -> list[int]:
-        return [self._special[piece]] if piece in self._special else self._pieces.encode_ordinary(piece)
+    def _encode(self, pieces: list[str]) -> list[list[int]]:
+        return [[self._special[p]] if p in self._special else self._pieces.encode_ordinary(p) for p in pieces]
 
 
 class SentenceTokenizer(PieceTokenizer):
@@ -196,16 +205,17 @@ class SentenceTokenizer(PieceTokenizer):
                             for i, p in enumerate(pieces)]
         super().__init__()
 
-    def _starts(self, codes: np.ndarray, offsets: np.ndarray, whole: str) -> np.ndarray:
+    def starts(self, codes: np.ndarray, offsets: np.ndarray, whole: str) -> np.ndarray:
         blank = (codes == 0x20) | (codes == ord(self.BLANK))
         cut = blank.copy()
         cut[1:] &= ~blank[:-1]
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         return np.flatnonzero(cut)
 
-    def _encode(self, piece: str) -> list[int]:
+    def _encode(self, pieces: list[str]) -> list[list[int]]:
         # The model adds no blank to an empty text.
-        return self._model.encode(piece[1:]) or [self._model.piece_to_id(self.BLANK)]
+        blank = [self._model.piece_to_id(self.BLANK)]
+        return [ids or blank for ids in self._model.encode([p[1:] for p in pieces], num_threads=1)]
 
 
 @lru_cache(maxsize=2)

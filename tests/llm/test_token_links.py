@@ -90,3 +90,14 @@ def test_gallop_finds_ranks_from_any_guess():
     values = np.sort(rng.integers(0, ends[-1] + 1, 400))
     guesses = rng.integers(0, len(ends), 400)
     assert (token_links.gallop(values, ends, guesses) == np.searchsorted(ends, values)).all()
+
+
+def test_each_word_is_aligned_once(monkeypatch):
+    aligned = []
+    align = token_links.align_texts
+    monkeypatch.setattr(token_links, "align_texts", lambda words, *files: aligned.extend(words) or align(words, *files))
+    memory = token_links.AlignedWords(WORDS, SENTENCES)
+    first, _ = memory.read(["one two one", None, "two  three"])
+    again, bounds = memory.read(["three two", "one two one", "one a▁b"])
+    assert sorted(aligned) == sorted([" one", " two", "  three", " three", " a", "▁b"])
+    assert bounds.tolist() == [0, 2, 5, 5] and again[2:].tolist() == first[:3].tolist()
