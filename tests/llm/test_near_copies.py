@@ -92,6 +92,25 @@ def test_links_do_not_grow_with_buckets(spark, rows):
     assert many <= 1.1 * few
 
 
+def test_sets_within_reach_share_most_shingles(spark):
+    """Against plain counts, and every shingle leaves its task once, however many sets have it."""
+    rng = random.Random(9)
+    family = list(range(1000, 1040))
+    made = [(c, i, sorted({*rng.sample(family, rng.randrange(1, 40)), *rng.sample(range(9000), rng.randrange(12))})) for c in (1, 2) for i in range(30)]
+    made += [(2, 3, [1, 2, 3]), (2, 90, [4, 5]), (2, 91, [4, 5])]
+    seen = {}
+    for c, i, own in made:
+        again = sum(sum(d == c and s in other for d, _, other in made) > 1 for s in own)
+        seen[c, i, len(own)] = seen.get((c, i, len(own)), 0) + again
+    expected = {(c, i) for (c, i, n), again in seen.items() if 100 * again >= 80 * n}
+    sets = spark.createDataFrame(made, "cluster long, node long, shingles array<long>")
+    found = set_links._within_reach(sets, 80)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert 0 < len(expected) < 62
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "token" in line]
+
+
 def test_common_counts_match_set_intersections():
     rng = random.Random(4)
     left, right = ([np.array(sorted(rng.sample(range(3000), rng.randrange(1, 1500))), dtype=np.uint64) for _ in range(n)] for n in (5, 9))
