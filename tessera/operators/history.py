@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ratings import ITEM, RATING, TS, USER
-from tessera.operators.sequence import running_totals
+from tessera.operators.sequence import HOT_GROUP_ROWS, running_totals, split_by_size
 
 
 def earlier_ratings(ratings: DataFrame, owner: str) -> DataFrame:
@@ -23,15 +23,34 @@ def earlier_ratings(ratings: DataFrame, owner: str) -> DataFrame:
                          F.col("cum__one").alias("second"))
 
 
-def rating_features(ratings: DataFrame) -> DataFrame:
+def _add_earlier(rows: DataFrame, ratings: DataFrame, owner: str, prefix: str, hot_rows: int) -> DataFrame:
+    """Add number, mean and distance of the owner's earlier ratings to ``rows``, which are ``ratings`` with more columns.
+
+    One window per owner gives them; only owners with more than ``hot_rows`` ratings are cut into slices of time.
+    """
+    n, mean, gap = (f"{prefix}_{c}" for c in ("n", "mean", "gap"))
+    ordinary, large = split_by_size(rows, ratings, [owner], hot_rows)
+    parts = []
+    if ordinary is not None:
+        earlier = Window.partitionBy(owner).orderBy(TS).rangeBetween(Window.unboundedPreceding, -1)
+        parts.append(ordinary.select("*", F.count("*").over(earlier).alias(n), F.avg(RATING).over(earlier).alias(mean),
+                                     (F.col(TS) - F.max(TS).over(earlier)).alias(gap)))
+    if large is not None:
+        seconds = earlier_ratings(large.select(owner, TS, RATING), owner)
+        last = seconds.select(owner, (F.col("second") + 1).alias("second"), F.col(TS).alias("_last"))
+        known = seconds.join(last, [owner, "second"], "left").select(
+            owner, TS, F.col("n").alias(n), F.col("mean").alias(mean), (F.col(TS) - F.col("_last")).alias(gap))
+        parts.append(large.join(known, [owner, TS]))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def rating_features(ratings: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Add number and mean of the earlier ratings of user and film, and the time since the user's last one.
 
-    Earlier means a smaller timestamp.  Without earlier ratings the count is 0 and the rest NULL.
+    Earlier means a smaller timestamp.  Without earlier ratings the count is 0 and the rest NULL.  Ratings
+    without user, film or timestamp have no features and drop out.
     """
-    users = earlier_ratings(ratings, USER)
-    last = users.select(USER, (F.col("second") + 1).alias("second"), F.col(TS).alias("_last"))
-    users = users.join(last, [USER, "second"], "left").select(
-        USER, TS, F.col("n").alias("user_n"), F.col("mean").alias("user_mean"), (F.col(TS) - F.col("_last")).alias("user_gap"))
-    films = earlier_ratings(ratings, ITEM).select(ITEM, TS, F.col("n").alias("film_n"), F.col("mean").alias("film_mean"))
-    return ratings.join(users, [USER, TS]).join(films, [ITEM, TS]).select(
+    films = _add_earlier(ratings, ratings, ITEM, "film", hot_rows)
+    both = _add_earlier(films, ratings, USER, "user", hot_rows)
+    return both.dropna(subset=[USER, ITEM, TS]).select(
         USER, ITEM, RATING, TS, "user_n", "user_mean", "user_gap", "film_n", "film_mean")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions import textmetrics
-from tessera.operators import als, effects, recommend, run_log
+from tessera.operators import als, effects, history, recommend, run_log
 from tessera.plans import factor_jobs, publishing_jobs, ratings_jobs, replies_jobs, tuning_jobs
 from tests.conftest import data_folder
 from tests.oracle import assert_same, duck, duck_rows, spark_rows
@@ -21,6 +21,16 @@ def test_rating_features_match_sql(spark, scale):
     assert_same(ratings_jobs.rating_features(spark, data_folder(scale)), duck(data_folder(scale)), ratings_jobs.RATING_FEATURES_SQL)
 
 
+def test_rating_features_shuffle_once_per_side(spark):
+    """Owners of ordinary size need one window; very large ones give the same features through slices."""
+    ratings = ratings_jobs.load_valid_ratings(spark, data_folder("sf0.001")).cache()
+    found = history.rating_features(ratings)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window ") == 2 and "Join" not in plan.split("InMemoryRelation")[0]
+    for hot_rows in (0, 20):
+        assert sorted(history.rating_features(ratings, hot_rows).collect(), key=str) == sorted(found.collect(), key=str)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_merged_catalog_matches_sql(spark, tmp_path, scale):
     merged = publishing_jobs.film_catalog_merge(spark, data_folder(scale), output=str(tmp_path), database=f"merged_{scale[4:]}")
