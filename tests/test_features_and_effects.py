@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 import time
 from pathlib import Path
 
@@ -71,6 +72,18 @@ def test_effects_of_no_ratings(spark):
     assert effects.fit_effects(nothing).effects.count() == 0
 
 
+def test_effects_keep_ratings_with_their_user(spark, monkeypatch):
+    """No step deals the ratings out by user again, and films too many to broadcast give the same effects."""
+    rated = spark.createDataFrame([(u, f, 1.0 + u * f % 5) for u in range(40) for f in range(u % 7 + 2)], "userId long, movieId long, rating double")
+    plans, cut_lineage = [], effects.cut_lineage
+    monkeypatch.setattr(effects, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or cut_lineage(df))
+    fitted = lambda: {(r.side, r.id): r.effect for r in effects.fit_effects(rated).effects.collect()}
+    found = fitted()
+    assert len(plans) > 2 and not any(re.search(r"hashpartitioning\(userId#\w+, \d+\), ENSURE_REQUIREMENTS", plan) for plan in plans)
+    monkeypatch.setattr(effects, "BROADCAST_FILMS", 0)
+    assert fitted() == pytest.approx(found, abs=1e-6)
+
+
 def test_tuning_chooses_by_validation_only(spark, tmp_path):
     folder = data_folder("sf0.001")
     rows = tuning_jobs.recommender_tuning(spark, folder, ranks=(2, 4), regularizations=(0.1, 0.2), output=str(tmp_path)).collect()
