@@ -130,3 +130,18 @@ def test_typed_csv_keeps_order_and_exact_values(spark, tmp_path):
     swapped.write_text("movieId,userId,rating,timestamp\n1,2,4.5,100\n")
     with pytest.raises(Exception, match="(?i)header"):
         csvio.load_typed_csv(spark, str(swapped), RATINGS_SOURCE_SCHEMA, staging=str(tmp_path / "b"))
+
+
+def test_top_k_answers_travel_as_lists(spark, monkeypatch):
+    """No window over single answers, and lists from several blocks of items merge in order, ties included."""
+    users = spark.createDataFrame([(u, [float(u), 1.0]) for u in range(5)], "id long, features array<float>")
+    items = spark.createDataFrame([(i, [float(i % 7), float(i % 3)]) for i in range(60)], "id long, features array<float>")
+    wanted = [(1, 0, 1000), (2, 3, 9), (3, 3, 60), (4, 4, None), (5, 4, 0), (6, 99, 5)]
+    requests = spark.createDataFrame(wanted, "request_id long, userId long, k int")
+    monkeypatch.setattr(factors, "BLOCK_ITEMS", 16)
+    found = factors.requests_top_k(requests, users, items)
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+    for r in found.collect():
+        k = {1: 60, 2: 9, 3: 60, 4: 10}.get(r.request_id, 0)
+        best = sorted((-(r.userId * (i % 7) + i % 3), i) for i in range(60))[:k]
+        assert (r.k_used, r["items"], r.scores) == (k, [i for _, i in best], [-s for s, _ in best])
